@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doorstep.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_M = 6_371_000
+METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 CELLS_PER_DEGREE = 256
 
 
@@ -25,10 +28,21 @@ def distance_m(
     from_lat: ColumnOrName, from_lon: ColumnOrName, to_lat: ColumnOrName, to_lon: ColumnOrName
 ) -> Column:
     """Great-circle metres by the haversine formula; null if a coordinate is null."""
-    north = F.sin(F.radians(as_column(to_lat) - as_column(from_lat)) / 2)
-    east = F.sin(F.radians(as_column(to_lon) - as_column(from_lon)) / 2)
-    chord = north * north + F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat)) * (east * east)
-    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(chord)), F.pi() / 2)
+    north = F.pow(F.sin(F.radians(as_column(to_lat) - as_column(from_lat)) * 0.5), 2)
+    east = F.pow(F.sin(F.radians(as_column(to_lon) - as_column(from_lon)) * 0.5), 2)
+    chord = north + F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat)) * east
+    # Rounding can push antipodes just beyond the domain of the arcsine.
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(chord)), F.lit(math.pi / 2))
+
+
+def short_distance_m(
+    from_lat: ColumnOrName, from_lon: ColumnOrName, to_lat: ColumnOrName, to_lon: ColumnOrName
+) -> Column:
+    """Metres on a locally flat map: much cheaper than :func:`distance_m`, and as good in a town."""
+    north = as_column(to_lat) - as_column(from_lat)
+    east = 180 - F.abs(F.abs(as_column(to_lon) - as_column(from_lon)) - 180)
+    degrees = F.sqrt(F.pow(north, 2) + F.pow(east * F.cos(F.radians(to_lat)), 2))
+    return degrees * METRES_PER_DEGREE
 
 
 def grid_cell(degrees: ColumnOrName, per_degree: int = CELLS_PER_DEGREE) -> Column:

@@ -76,7 +76,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which one key may be hot, to a ``dimension`` with few rows per key.
 
@@ -85,7 +89,14 @@ def lookup_join(
     shuffle, which is not so for a side that was just grouped by the key. Hence the fresh keys.
     """
     fresh_key = {keys[0]: once(keys[0])}
-    return facts.withColumns(fresh_key).join(dimension.withColumns(fresh_key), list(keys), how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    matches = [F.col(key) == F.col(theirs[key]) for key in keys]
+    joined = facts.withColumns(fresh_key).join(
+        dimension.withColumns(fresh_key).withColumnsRenamed(theirs),
+        matches if condition is None else [*matches, condition],
+        how,
+    )
+    return joined.drop(*theirs.values())
 
 
 def repeat_rows(rows: DataFrame, copies: str, spread: bool = False) -> DataFrame:

@@ -10,13 +10,16 @@ from doorstep.functions.geo import cell_column, cell_key, cell_row, grid_cell
 from doorstep.functions.times import MICROS, MINUTE, utc_day, utc_hour
 from doorstep.operators.components import connected_components
 from doorstep.operators.sequences import with_neighbours, with_previous
-from doorstep.operators.shortest_paths import least_costs
+from doorstep.operators.shortest_paths import Tiling, least_costs
 from doorstep.session import cut_lineage
 
 BUSY_COURIERS = 3
 REGULAR_PICKUPS = 5
 LONGEST_HOP_SECONDS = 10 * MINUTE
 
+# A square degree, and a margin wide enough for most towns to be searched in one pass.
+TILING = Tiling(size=256, margin=32)
+
 # A cell and half of its neighbours, as (north, east); the other half reach it from their side.
 _ONWARD = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -98,7 +101,7 @@ def map_travel_times(points: DataFrame, located_trips: DataFrame) -> DataFrame:
         .count()
         .where(F.col("count") >= REGULAR_PICKUPS)
     )
-    return least_costs(observed_hops(points), origins).select(
+    return least_costs(observed_hops(points), origins, TILING).select(
         *_coordinates("cell", "cell"), (F.col("cost") / MICROS).alias("travel_seconds")
     )
 

@@ -197,7 +197,7 @@ def pool_warehouses(timeline: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("pool")
         .agg(F.sum("count").alias("pool_couriers"))
     )
-    return lookup_join(pools, staff, ["pool"]).select(*pools.columns, "pool_couriers")
+    return lookup_join(pools, staff, ["pool"])
 
 
 def warehouse_courier_pools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def simplify_routes(
         .where(_during_trip("event_time"))
         .select("order_id", "event_time", "lat", "lon")
     )
-    return simplify_lines(routes, "order_id", "event_time", "lat", "lon", tolerance)
+    return simplify_lines(routes, ["order_id"], "event_time", "lat", "lon", tolerance)
 
 
 def route_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
