@@ -72,9 +72,17 @@ def with_current_status(pings: DataFrame, events: DataFrame) -> DataFrame:
     return joined.select(*pings.columns, "status", "order_id", "status_time")
 
 
-def track_points(pings: DataFrame) -> DataFrame:
-    """One point per courier and instant of the usable ``pings``: the smallest (lat, lon)."""
-    return first_per_key(pings, ["event_time", "courier_id"], ["lat", "lon"])
+def track_points(pings: DataFrame, *totalled: str) -> DataFrame:
+    """One point per courier and instant of the usable ``pings``: the smallest (lat, lon).
+
+    The columns named by ``totalled`` are summed over the pings of a point.
+    """
+    totals = [F.sum(name).alias(name) for name in totalled]
+    return (
+        pings.groupBy("courier_id", "event_time")
+        .agg(F.min(F.struct("lat", "lon")).alias("position"), *totals)
+        .select("courier_id", "event_time", "position.*", *totalled)
+    )
 
 
 def with_legs(points: DataFrame) -> DataFrame:

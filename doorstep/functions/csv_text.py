@@ -37,8 +37,9 @@ def cells(record: ColumnOrName) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    body = F.replace(F.regexp_replace(cell, _QUOTED_BODY, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), body).otherwise(cell)
+    body = F.replace(F.regexp_extract(cell, _QUOTED_BODY, 1), F.lit('""'), F.lit('"'))
+    after_quote = F.regexp_replace(cell, _QUOTED_BODY, "")
+    return F.when(cell.startswith('"'), F.concat(body, after_quote)).otherwise(cell)
 
 
 def cell_named(header: ColumnOrName, row: ColumnOrName, name: str) -> Column:

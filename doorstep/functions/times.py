@@ -27,11 +27,14 @@ def readable_time(text: ColumnOrName) -> Column:
     """The instant of an ISO-8601 date or time, UTC unless it names a zone; otherwise null.
 
     The shape is checked first because a bare cast also takes ``2025`` or ``12:30`` for a time.
+    Nearly all events are in the wire format, which is recognised without a pattern.
     """
-    text = F.trim(text)
+    raw, text = as_column(text), F.trim(text)
+    on_the_wire = (F.octet_length(raw) == 20) & raw.startswith("2") & raw.endswith("Z")
     return (
-        F.when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), text)
+        F.when(on_the_wire & (F.instr(raw, "T") == 11), raw)
         .when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), text)
         .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
         .try_cast("timestamp")
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.cleaning.gps import POINT_SCHEMA, usable_pings
+from doorstep.cleaning.gps import POINT_SCHEMA, track_points, usable_pings
 from doorstep.feeds import GPS
 from doorstep.functions.columns import once
 from doorstep.functions.geo import valid_position
@@ -57,7 +57,7 @@ class TrackStore:
         new, known = _new_files(self.track, present)
         if new:
             pings = usable_pings(folder.read(new)).withColumn("copies", F.lit(1).cast("bigint"))
-            self.track.merge(pings, _one_row_per_instant, files=known)
+            self.track.merge(pings, lambda both: track_points(both, "copies"), files=known)
         return new
 
     def _set_aside_faults(self, folder: LandingFolder, present: list[str]) -> None:
@@ -77,11 +77,3 @@ def _new_files(table: VersionedTable, present: list[str]) -> tuple[list[str], li
     loaded = table.notes.get("files", [])
     new = sorted(set(present) - set(loaded))
     return new, [*loaded, *new]
-
-
-def _one_row_per_instant(pings: DataFrame) -> DataFrame:
-    return (
-        pings.groupBy("event_time", "courier_id")
-        .agg(F.min(F.struct("lat", "lon")).alias("position"), F.sum("copies").alias("copies"))
-        .select("courier_id", "event_time", "position.*", "copies")
-    )

@@ -1,4 +1,4 @@
-"""Comparing results as multisets of rows."""
+"""Building small inputs, and comparing results as multisets of rows."""
 
 from __future__ import annotations
 
@@ -6,16 +6,35 @@ import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from doorstep.cleaning.sql import statement
 
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the rows, handed over as Arrow so that no Python worker has to start."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def drop_files(folder: str, files: dict[str, str]) -> None:
+    for name, text in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with every time in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -34,6 +53,11 @@ def run_statement(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def exact(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the shared definitions."""
+    return rows_of(run_statement(data_dir, statement(query)))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal in any order. NaN equals NaN, and doubles may differ in their last digits."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
@@ -44,12 +68,28 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 
 def assert_matches_statement(actual: DataFrame, data_dir: str, statement: str) -> None:
-    """Equal to the statement's result in column names, column types and rows."""
+    """Equal to the statement's result, which must have rows, in columns, types and rows."""
     got, wanted = actual.toArrow(), run_statement(data_dir, statement)
+    assert len(wanted), "an empty result proves nothing"
     assert _columns(got) == _columns(wanted), f"{_columns(got)} are not {_columns(wanted)}"
     assert_same_rows(rows_of(got), rows_of(wanted))
 
 
+def assert_settled_clusters(rows: list[tuple]) -> None:
+    """Rows of (group, lat, lon, cluster, centre_lat, centre_lon) are a k-means solution, k = 4."""
+    for group in {row[0] for row in rows}:
+        members = [(row[1:3], row[3], row[4:]) for row in rows if row[0] == group]
+        centres = {(cluster, centre) for _, cluster, centre in members}
+        k = min(4, len({position for position, _, _ in members}))
+        assert sorted(cluster for cluster, _ in centres) == list(range(k))
+        for position, _, own in members:
+            nearest = min(math.dist(position, centre) for _, centre in centres)
+            assert math.dist(position, own) <= nearest + 1e-12
+        for _, centre in centres:
+            positions = [position for position, _, own in members if own == centre]
+            assert math.dist(centre, [fmean(axis) for axis in zip(*positions)]) <= 1e-4
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

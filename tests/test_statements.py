@@ -1,0 +1,30 @@
+"""Every query whose result SQL can state returns what its DuckDB statement returns."""
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+
+import pytest
+
+from doorstep import plans, quality, reports, streaming
+from tests.comparing import assert_matches_statement
+
+
+def stated_queries() -> list:
+    """Each whole statement ``NAME_SQL`` of a package, with that package's function ``name``."""
+    cases = []
+    for package in (plans, quality, reports, streaming):
+        members = {}
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members |= vars(importlib.import_module(module.name))
+        for constant, statement in members.items():
+            if constant.endswith("_SQL") and statement.startswith("WITH"):
+                name = constant.removesuffix("_SQL").lower()
+                cases.append(pytest.param(members[name], statement, id=name))
+    return cases
+
+
+@pytest.mark.parametrize(("query", "statement"), stated_queries())
+def test_query_matches_its_statement(spark, data_dir, query, statement):
+    assert_matches_statement(query(spark, data_dir), data_dir, statement)
