@@ -64,6 +64,21 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
+def repaired_messages(rejected: DataFrame) -> DataFrame:
+    """The events that rejected payloads still hold, each with a ``payload`` that is accepted.
+
+    Single quotes are made standard, a list is taken apart into its objects, and bytes that are not
+    UTF-8 are read as Latin-1. A payload that was cut off is beyond repair: nothing is made up.
+    """
+    text = F.coalesce(
+        F.try_validate_utf8(F.col("payload").cast("string")), F.decode("payload", "ISO-8859-1")
+    )
+    listed = F.when(text.rlike(r"^\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    values = F.from_json(listed, "array<string>", {"allowSingleQuotes": "true"})
+    is_object = object_fields("payload", []).isNotNull()
+    return rejected.withColumn("payload", F.explode(values)).where(is_object)
+
+
 def decode_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     """The feed's typed columns of every ``doc`` that is a JSON object."""
     parsed = documents.withColumn("_fields", once(object_fields("doc", feed.columns)))

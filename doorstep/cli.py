@@ -78,7 +78,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> Any:
 def load_tracks(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Merge newly landed GPS files into the lasting track table."""
     layout = args.config.layout
-    return {"loaded": TrackStore(spark, f"{layout.root}/tracks").load_new_files(layout.landing(GPS))}
+    store = TrackStore(spark, f"{layout.root}/tracks")
+    return {"loaded": store.load_new_files(layout.landing(GPS))}
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> Any:

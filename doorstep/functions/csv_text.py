@@ -27,6 +27,11 @@ def first_record(content: ColumnOrName) -> Column:
     return F.nullif(F.regexp_extract(content, _NEXT_RECORD, 1), F.lit(""))
 
 
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether a line leaves a quoted cell open, so that its record goes on in the next line."""
+    return as_column(line).rlike(rf'^(?:{_CELL},)*+"(?:[^"]++|"")*+\z')
+
+
 def cells(record: ColumnOrName) -> Column:
     """The cells of a record, unquoted but not trimmed."""
     record = as_column(record)

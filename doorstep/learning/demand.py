@@ -102,11 +102,12 @@ def backtest_demand(daily: DataFrame, first_day: date) -> tuple[DataFrame, dict[
         counts = daily.select("warehouse", F.date_add("order_date", shift), "orders")
         compared = compared.join(counts.toDF(*key, name), key, "left").fillna({name: 0})
     compared = cut_lineage(compared)
+
+    def error(guess: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("actual_orders"), 2)))
+
     errors = compared.agg(
-        *[
-            F.sqrt(F.avg(F.pow(F.col(guess) - F.col("actual_orders"), 2))).alias(name)
-            for name, guess in (("model_error", "forecast_orders"), ("baseline_error", "week_before"))
-        ]
+        error("forecast_orders").alias("model_error"), error("week_before").alias("baseline_error")
     ).first()
     log.info("demand, root mean squared error in orders: %s", errors)
     return compared.select(*key, "actual_orders", "forecast_orders"), errors.asDict()

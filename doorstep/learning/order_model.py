@@ -20,11 +20,12 @@ from doorstep.functions.columns import ColumnOrName
 from doorstep.functions.numbers import finite_or_null
 from doorstep.operators.frames import lookup_join
 from doorstep.session import cut_lineage
-from doorstep.sources.curated import CuratedTable
 
 # The entry points learn from the time before this and are judged on the time after.
 DEFAULT_CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 
+EFFECT_SCHEMA = "grouping string, member string, excess double, examples bigint"
+
 
 def tamed(amount: ColumnOrName, ceiling: float) -> Column:
     """An amount on a logarithmic scale, with typing errors kept from dominating; unknown is 0."""
@@ -44,7 +45,7 @@ class OrderModel:
     fitted_type: type[Transformer]
 
     def train(self, examples: DataFrame, estimator: Estimator, path: str) -> bool:
-        """Fit ``label`` and store the model under ``path``; False if there are no examples."""
+        """Fit ``label`` and store the model in the new folder ``path``; False without examples."""
         mean = examples.agg(F.avg("label")).first()[0]
         if mean is None:
             return False
@@ -52,27 +53,27 @@ class OrderModel:
         members = F.create_map(
             *[part for name in self.groups for part in (F.lit(name), F.col(name).cast("string"))]
         )
-        effects = CuratedTable(f"{path}/effects")
-        effects.overwrite(
+        (
             examples.select(F.explode(members).alias("grouping", "member"), "label")
             .groupBy("grouping", "member")
             .agg(F.sum(residual).alias("excess"), F.count("*").alias("examples"))
+            .write.parquet(f"{path}/effects")
         )
         # An example's own label is taken out of its groups, or small groups would look prophetic.
-        featured = self._with_features(examples, effects.read(examples.sparkSession), residual, 1)
+        featured = self._with_features(examples, path, residual, 1)
         fitted = estimator.fit(cut_lineage(featured.select("features", "label")))
-        fitted.write().overwrite().save(f"{path}/regression")
+        fitted.save(f"{path}/regression")
         return True
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the output columns of the model that is stored under ``path``."""
-        effects = CuratedTable(f"{path}/effects").read(rows.sparkSession)
         fitted = self.fitted_type.load(f"{path}/regression")
-        return fitted.transform(self._with_features(rows, effects, F.lit(0), 0))
+        return fitted.transform(self._with_features(rows, path, F.lit(0), 0))
 
     def _with_features(
-        self, rows: DataFrame, effects: DataFrame, own_excess: Column, own_examples: int
+        self, rows: DataFrame, path: str, own_excess: Column, own_examples: int
     ) -> DataFrame:
+        effects = rows.sparkSession.read.schema(EFFECT_SCHEMA).parquet(f"{path}/effects")
         for name, prior in self.groups.items():
             known = effects.where(F.col("grouping") == name).select(
                 F.col("member").try_cast(rows.schema[name].dataType).alias(name),

@@ -7,7 +7,7 @@ shift is scored by how far its own means lie from there, allowing for how few ob
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.cleaning.deliveries import PING_MATCH_SECONDS
@@ -49,29 +49,14 @@ def score_shifts(points: DataFrame, events: DataFrame) -> DataFrame:
     """
     legs = cut_lineage(with_legs(points).drop("previous", "slice"))
     observations = union_all([_observe_legs(legs), _observe_reports(legs, events)])
-    per_slot = observations.groupBy(
-        "courier_id", time_slot("event_time", SHIFT_GAP_SECONDS).alias("slot")
-    ).agg(*[F.sum(F.pow(name, n)).alias(f"{name}_{n}") for name in SIGNALS for n in range(3)])
-    moments = [
-        F.struct(F.lit(name).alias("signal"), *[F.sum(f"{name}_{n}").alias(f"m{n}") for n in range(3)])
-        for name in SIGNALS
-    ]
-    mean = F.col("m1") / F.col("m0")
-    signals = cut_lineage(
-        session_slots(legs, "courier_id", "event_time", SHIFT_GAP_SECONDS)
-        .join(per_slot, ["courier_id", "slot"])
-        .groupBy(_SHIFT)
-        .agg(F.sum("row_count").alias("point_count"), F.array(*moments).alias("moments"))
-        .select(*_SHIFT, "point_count", F.inline("moments"))
-        .withColumns({"mean": mean, "variance": F.col("m2") / F.col("m0") - mean * mean})
-    )
+    signals = cut_lineage(_per_shift_and_signal(observations, legs))
     norms = signals.groupBy("signal").agg(
         F.percentile_approx("mean", [0.25, 0.5, 0.75]).alias("quartiles"),
         F.avg("variance").alias("noise"),
     )
     low, usual, high = (F.col("quartiles")[place] for place in range(3))
     spread = F.greatest((high - low) / QUARTILES_IN_DEVIATIONS, F.lit(SMALLEST_SPREAD))
-    deviation = (F.col("mean") - usual) / F.sqrt(spread * spread + F.col("noise") / F.col("m0"))
+    deviation = (F.col("mean") - usual) / F.sqrt(spread * spread + F.col("noise") / F.col("count"))
     excess = F.greatest(deviation * translated("signal", SIGNALS), F.lit(0))
     return (
         lookup_join(signals, norms, ["signal"])
@@ -85,6 +70,30 @@ def score_shifts(points: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _per_shift_and_signal(observations: DataFrame, points: DataFrame) -> DataFrame:
+    """The ``count``, ``mean`` and ``variance`` of the observations, summed up slot by slot."""
+    slot = time_slot("event_time", SHIFT_GAP_SECONDS).alias("slot")
+    sums = {name: F.array(F.count(name), F.sum(name), F.sum(F.pow(name, 2))) for name in SIGNALS}
+    per_slot = observations.groupBy("courier_id", slot).agg(*[sums[n].alias(n) for n in SIGNALS])
+
+    def summary(name: str) -> Column:
+        count, total, squares = (F.sum(F.col(name)[place]) for place in range(3))
+        return F.struct(
+            F.lit(name).alias("signal"),
+            count.alias("count"),
+            (total / count).alias("mean"),
+            (squares / count - F.pow(total / count, 2)).alias("variance"),
+        )
+
+    return (
+        session_slots(points, "courier_id", "event_time", SHIFT_GAP_SECONDS)
+        .join(per_slot, ["courier_id", "slot"])
+        .groupBy(_SHIFT)
+        .agg(F.sum("row_count").alias("point_count"), F.array(*map(summary, SIGNALS)).alias("all"))
+        .select(*_SHIFT, "point_count", F.inline("all"))
+    )
+
+
 def _observe_legs(legs: DataFrame) -> DataFrame:
     """A real receiver never stands perfectly still and seldom gives a short decimal."""
     metres, speed = F.col("metres"), leg_speed()

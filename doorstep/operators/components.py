@@ -20,7 +20,7 @@ from doorstep.session import cut_lineage
 
 
 def connected_components(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each ``node`` of the undirected edges ``(a, b)``, with its ``component`` and that's ``size``.
+    """Each ``node`` of the undirected edges ``(a, b)``, with its ``component`` and ``size``.
 
     A component is named after its smallest node. An edge from a node to itself keeps a lone node.
     """

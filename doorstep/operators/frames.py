@@ -18,7 +18,10 @@ COPIES_PER_CHUNK = 4_096
 
 
 class Tally:
-    """Counts ``rows``, and any further aggregates, while an action runs on ``frame``."""
+    """Counts ``rows``, and any further aggregates, while ``frame`` is being written.
+
+    No shuffle may follow it: a stage that is run again for a lost executor would count twice.
+    """
 
     def __init__(self, frame: DataFrame, **aggregates: Column):
         aggregates = {"rows": F.count("*"), **aggregates}
@@ -49,7 +52,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def report_frame(spark: SparkSession, rows: Iterable[Iterable[Any]], schema: str) -> DataFrame:
     """The few figures that a job reports, as literals that need no Python worker to be read."""
-    structs = F.array(*[F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows])
+    fields = StructType.fromDDL(schema)
+    structs = F.array(*[F.struct(*map(F.lit, row)).cast(fields) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(structs))
 
 

@@ -50,7 +50,8 @@ def cluster_per_group(
     return (
         lookup_join(rows, settled, [group], "inner")
         .withColumn("cluster", _nearest(F.col(lat), F.col(lon))["cluster"])
-        .select(*rows.columns, "cluster", centre.x.alias("centre_lat"), centre.y.alias("centre_lon"))
+        .withColumns({"centre_lat": centre.x, "centre_lon": centre.y})
+        .drop("centres", "settled")
     )
 
 

@@ -35,9 +35,9 @@ def merge_snapshots(table: VersionedTable, landed: DataFrame) -> int:
     may come late: the versions that reach past it are unfolded into their snapshots and cut anew.
     """
     names = landed.select("file_name").distinct()
-    offered = names.select(F.unix_seconds(file_stamp("file_name"))).collect()
+    offered = dict(names.select("*", F.unix_seconds(file_stamp("file_name"))).collect())
     loaded = table.notes.get("stamps", [])
-    new = sorted({stamp for (stamp,) in offered} - {None, *loaded})
+    new = sorted(set(offered.values()) - {None, *loaded})
     if not new:
         return 0
     anchor = max((stamp for stamp in loaded if stamp < new[0]), default=new[0])
@@ -53,8 +53,9 @@ def merge_snapshots(table: VersionedTable, landed: DataFrame) -> int:
         .where((at >= F.col("valid_from")) & F.coalesce(at < F.col("valid_to"), F.lit(True)))
         .withColumn("since", F.when(F.col("stamp") == anchor, F.col("valid_from")).otherwise(at))
     )
+    new_files = [name for name, stamp in offered.items() if stamp in new]
     arrived = (
-        item_appearances(landed.where(F.unix_seconds(file_stamp("file_name")).isin(new)))
+        item_appearances(landed.where(F.col("file_name").isin(new_files)))
         .withColumn("stamp", F.unix_seconds("snapshot_at"))
         .withColumnRenamed("snapshot_at", "since")
     )

@@ -1,7 +1,8 @@
 """Rebuilding the four curated tables from the landing folders.
 
 Every step overwrites its table from its inputs alone, so a refresh that stopped anywhere is
-completed by running it again. Each returns its row counts by stage, observed during the write.
+completed by running it again. Each returns its row counts by stage. The CSV is parsed only once:
+its rows are kept at hand between being counted and being cleaned.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from doorstep.feeds import GPS, INVENTORY, ORDERS, STATUS, Feed
 from doorstep.functions.geo import valid_position
 from doorstep.operators.frames import Tally
 from doorstep.plans.layout import Layout
-from doorstep.session import side_by_side
+from doorstep.session import cached, side_by_side
 from doorstep.sources.landing import LandingFolder
 
 log = logging.getLogger(__name__)
@@ -54,9 +55,10 @@ def refresh_orders(spark: SparkSession, layout: Layout, infer_types: bool = Fals
     folder = LandingFolder(spark, layout.landing(ORDERS), ORDERS)
     newest = folder.newest()
     rows = folder.read_inferred(newest) if infer_types else folder.read([newest], keep_extra=True)
-    loaded = Tally(rows)
-    written = layout.table(ORDERS).overwrite(clean_orders(loaded.frame))
-    return _reported(orders_loaded=loaded["rows"], orders_written=written)
+    with cached(rows):
+        loaded = rows.count()
+        written = layout.table(ORDERS).overwrite(clean_orders(rows))
+    return _reported(orders_loaded=loaded, orders_written=written)
 
 
 def refresh_inventory(spark: SparkSession, layout: Layout) -> Counts:
@@ -68,12 +70,11 @@ def refresh_inventory(spark: SparkSession, layout: Layout) -> Counts:
 
 def refresh_status(spark: SparkSession, layout: Layout, every_batch: bool = False) -> Counts:
     """Curate the newest status batch, or all of them, against the stored curated orders."""
-    loaded = Tally(_load(spark, layout, STATUS, every_batch))
-    orders = Tally(layout.table(ORDERS).read(spark).select("order_id"))
-    written = layout.table(STATUS).overwrite(clean_status_events(loaded.frame, orders.frame))
-    return _reported(
-        status_loaded=loaded["rows"], orders_written=orders["rows"], status_written=written
-    )
+    orders = layout.table(ORDERS).read(spark)
+    with cached(_load(spark, layout, STATUS, every_batch)) as rows:
+        loaded, curated_orders = side_by_side(spark, rows.count, orders.count)
+        written = layout.table(STATUS).overwrite(clean_status_events(rows, orders))
+    return _reported(status_loaded=loaded, orders_written=curated_orders, status_written=written)
 
 
 def refresh_gps(
@@ -87,16 +88,16 @@ def refresh_gps(
     A ping appears once for every status event of its courier. With ``current_status_only`` it
     appears once, with the status that its courier had at that moment.
     """
-    loaded = Tally(_load(spark, layout, GPS, every_batch), valid=F.count_if(valid_position()))
-    pings = valid_pings(loaded.frame)
     events = layout.table(STATUS).read(spark)
-    if current_status_only:
-        timed = events.where(F.col("ts").isNotNull()).withColumnRenamed("ts", "event_time")
-        curated = with_current_status(pings, timed).drop("order_id", "status_time")
-    else:
-        curated = with_every_status(pings, events)
-    written = layout.table(GPS).overwrite(curated)
-    return _reported(gps_loaded=loaded["rows"], gps_valid=loaded["valid"], gps_written=written)
+    with cached(_load(spark, layout, GPS, every_batch)) as rows:
+        loaded, valid = rows.agg(F.count("*"), F.count_if(valid_position())).first()
+        if current_status_only:
+            timed = events.where(F.col("ts").isNotNull()).withColumnRenamed("ts", "event_time")
+            curated = with_current_status(valid_pings(rows), timed).drop("order_id", "status_time")
+        else:
+            curated = with_every_status(valid_pings(rows), events)
+        written = layout.table(GPS).overwrite(curated)
+    return _reported(gps_loaded=loaded, gps_valid=valid, gps_written=written)
 
 
 def _load(spark: SparkSession, layout: Layout, feed: Feed, every_batch: bool = False) -> DataFrame:

@@ -10,7 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.cleaning.messages import decode_messages, encode_events
+from doorstep.cleaning.messages import (
+    decode_messages,
+    encode_events,
+    rejected_messages,
+    repaired_messages,
+)
 from doorstep.dataset import Dataset
 from doorstep.feeds import EVENT_FEEDS, GPS, STATUS, EventFeed
 from doorstep.functions.times import readable_time, utc_day
@@ -82,6 +87,28 @@ def publish_gps_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, GPS)
 
 
+def republish_dead_letters(dead_letters: DataFrame, topic: Topic) -> int:
+    """Send what can be repaired of rejected deliveries, each message once; return the number."""
+    repaired = Tally(repaired_messages(dead_letters.select("message_id", "payload").distinct()))
+    topic.publish(repaired.frame)
+    log.info("republished %d repaired messages", repaired["rows"])
+    return repaired["rows"]
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the rejected messages of both topics into retry topics, and return those payloads."""
+    data = Dataset(spark, data_dir)
+
+    def retried(feed: EventFeed) -> DataFrame:
+        retry = FileTopic(scratch_folder(spark, f"{feed.name}-retry"))
+        decoded = decode_messages(data.topic(feed).read(spark), feed)
+        republish_dead_letters(rejected_messages(decoded), retry)
+        payload = F.col("payload").cast("string")
+        return retry.read(spark).select(F.lit(feed.name).alias("feed"), payload)
+
+    return union_all(side_by_side(spark, *[partial(retried, feed) for feed in EVENT_FEEDS]))
+
+
 def publish_and_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both event feeds through new topics and reconcile sent with landed messages."""
     data = Dataset(spark, data_dir)

@@ -35,7 +35,7 @@ class TrackStore:
             spark,
             f"{path}/set_aside",
             f"{GPS.schema}, file_name string, reason string",
-            by_day(file_stamp("file_name"), "unstamped"),
+            by_day(file_stamp("file_name")),
         )
 
     def load_new_files(self, landing_folder: str) -> list[str]:
@@ -44,24 +44,21 @@ class TrackStore:
         Only the days that those files have pings for are rewritten, however late they come.
         """
         folder = LandingFolder(self.spark, landing_folder, GPS)
-        present = folder.names()
         loaded, _ = side_by_side(
-            self.spark,
-            lambda: self._merge_pings(folder, present),
-            lambda: self._set_aside_faults(folder, present),
+            self.spark, lambda: self._merge_pings(folder), lambda: self._set_aside_faults(folder)
         )
         log.info("loaded %d new GPS files", len(loaded))
         return loaded
 
-    def _merge_pings(self, folder: LandingFolder, present: list[str]) -> list[str]:
-        new, known = _new_files(self.track, present)
+    def _merge_pings(self, folder: LandingFolder) -> list[str]:
+        new, known = _new_files(self.track, folder)
         if new:
             pings = usable_pings(folder.read(new)).withColumn("copies", F.lit(1).cast("bigint"))
             self.track.merge(pings, lambda both: track_points(both, "copies"), files=known)
         return new
 
-    def _set_aside_faults(self, folder: LandingFolder, present: list[str]) -> None:
-        new, known = _new_files(self.set_aside, present)
+    def _set_aside_faults(self, folder: LandingFolder) -> None:
+        new, known = _new_files(self.set_aside, folder)
         if new:
             reason = (
                 F.when(F.col("courier_id").isNull(), "no_courier")
@@ -72,8 +69,8 @@ class TrackStore:
             self.set_aside.commit(rows.where(F.col("reason").isNotNull()), files=known)
 
 
-def _new_files(table: VersionedTable, present: list[str]) -> tuple[list[str], list[str]]:
+def _new_files(table: VersionedTable, folder: LandingFolder) -> tuple[list[str], list[str]]:
     """The files that ``table`` lacks, and all that it will hold once they are loaded."""
-    loaded = table.notes.get("files", [])
-    new = sorted(set(present) - set(loaded))
-    return new, [*loaded, *new]
+    loaded = set(table.notes.get("files", ()))
+    new = folder.names(lambda name: name not in loaded)
+    return new, sorted([*loaded, *new])

@@ -32,7 +32,10 @@ def find_newest_files(files: DataFrame) -> DataFrame:
     return (
         files.select("path", folder.alias("folder"), file_stamp(name).alias("stamp"))
         .groupBy("folder")
-        .agg(F.count_if(is_csv).alias("csv_count"), F.min(F.when(is_csv, newest_first)).alias("top"))
+        .agg(
+            F.count_if(is_csv).alias("csv_count"),
+            F.min(F.when(is_csv, newest_first)).alias("top"),
+        )
         .select("folder", "csv_count", "top.newest_path", "top.stamp")
     )
 

@@ -44,7 +44,7 @@ def gps_quality_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_fanout(raw_pings: DataFrame, curated_events: DataFrame) -> DataFrame:
-    """How many rows each courier adds to the curated GPS table, from counts and without the join."""
+    """How many rows each courier adds to the curated GPS table, from counts alone."""
     pings = raw_pings.where(valid_position()).groupBy("courier_id").agg(F.count("*").alias("pings"))
     events = curated_events.groupBy("courier_id").agg(F.count("*").alias("status_events"))
     sizes = (

@@ -26,7 +26,14 @@ from doorstep.operators.quantiles import percentile_summary
 LATE_SECONDS = 10 * MINUTE
 
 # The type of a JSON value by its first character; all others start a number.
-JSON_TYPES = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
+JSON_TYPES = {
+    '"': "string",
+    "[": "array",
+    "{": "object",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 
 
 def profile_documents(documents: DataFrame) -> DataFrame:

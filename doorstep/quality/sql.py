@@ -214,3 +214,28 @@ GPS_JUMPS_SQL = statement("""
         lead(speed) OVER (PARTITION BY courier_id ORDER BY event_time) AS speed_out
     FROM legs QUALIFY speed_in > 40 AND speed_out > 40
 """)
+
+_EVENT_ROWS = """(SELECT 'status' AS feed, file_name, courier_id, ts FROM status_rows
+    UNION ALL SELECT 'gps', file_name, courier_id, ts FROM gps_rows)"""
+
+LANDED_BATCH_TIMELINESS_SQL = statement(f"""
+    WITH flushes AS (
+        SELECT DISTINCT feed, file_name, {stamp("file_name")} AS flushed_at FROM {_EVENT_ROWS})
+    SELECT feed, file_name, flushed_at, previous_flush, count(*) AS row_count,
+        count(*) - count(event_time) AS untimed_rows,
+        count(*) FILTER (event_time <= previous_flush) AS late_rows,
+        count(*) FILTER (event_time > flushed_at) AS future_rows
+    FROM (SELECT *, {readable("ts")} AS event_time FROM {_EVENT_ROWS})
+    JOIN (SELECT *, (SELECT max(flushed_at) FROM flushes b
+              WHERE b.feed = a.feed AND b.flushed_at < a.flushed_at) AS previous_flush
+          FROM flushes a) USING (feed, file_name)
+    GROUP BY ALL
+""")
+
+COURIER_ID_VARIANTS_SQL = statement(f"""
+    SELECT courier_id,
+        first(courier_id) OVER (PARTITION BY lower(trim(courier_id, ' '))
+            ORDER BY count(*) DESC, courier_id) AS usual_id,
+        count(*) FILTER (feed = 'status') AS status_rows, count(*) FILTER (feed = 'gps') AS gps_rows
+    FROM {_EVENT_ROWS} GROUP BY courier_id QUALIFY courier_id <> usual_id
+""")

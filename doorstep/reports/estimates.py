@@ -25,7 +25,7 @@ SKETCH_MERGE_GROUPS = 256
 
 
 def estimate_active_couriers(pings: DataFrame) -> DataFrame:
-    """Distinct couriers per day and per trailing week. A week is the union of its daily sketches."""
+    """Distinct couriers per day, and per trailing week as the union of its daily sketches."""
     days = pings.groupBy(utc_day("event_time").alias("day")).agg(
         F.count("*").alias("pings"),
         F.hll_sketch_agg("courier_id", DISTINCT_SKETCH_BITS).alias("couriers"),

@@ -177,6 +177,13 @@ ORIGIN_DESTINATION_FLOWS_SQL = statement(f"""
     FROM located_trips WHERE straight_m IS NOT NULL GROUP BY ALL
 """)
 
+WAREHOUSE_LOCATIONS_SQL = statement("""
+    SELECT warehouse, count(*) AS pickups, quantile_disc(pickup_lat, 0.5) AS lat,
+        quantile_disc(pickup_lon, 0.5) AS lon
+    FROM located_trips JOIN items USING (item_id)
+    WHERE warehouse IS NOT NULL AND pickup_lat IS NOT NULL GROUP BY warehouse
+""")
+
 DELIVERY_ROUTES_SQL = statement("""
     SELECT order_id, t.courier_id, count(event_time) AS point_count,
         coalesce(sum(length) FILTER (good AND from_time >= picked_up_at), 0) AS distance_m,
@@ -228,6 +235,17 @@ COURIER_SHIFTS_SQL = statement("""
     GROUP BY ALL
 """)
 
+COURIER_UTILISATION_SQL = statement("""
+    SELECT courier_id, minute::DATE AS work_date, count(DISTINCT minute) AS worked_minutes,
+        count(DISTINCT minute) FILTER (busy) AS busy_minutes,
+        busy_minutes / worked_minutes AS utilisation
+    FROM (SELECT courier_id, date_trunc('minute', event_time) AS minute, false AS busy FROM pings
+          UNION ALL
+          SELECT courier_id, unnest(generate_series(date_trunc('minute', picked_up_at),
+              delivered_at, INTERVAL 1 MINUTE)), true FROM trips)
+    GROUP BY courier_id, work_date
+""")
+
 COURIER_STOPS_SQL = statement(f"""
     SELECT courier_id, min(event_time) AS started_at, max(event_time) AS ended_at,
         count(*) AS point_count, arg_min(lat, event_time) AS lat, arg_min(lon, event_time) AS lon

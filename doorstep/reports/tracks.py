@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.cleaning.gps import is_good_leg, valid_pings, with_current_status, with_legs
-from doorstep.cleaning.status import of_known_orders, timed_events
+from doorstep.cleaning.status import of_known_orders
 from doorstep.dataset import Dataset
-from doorstep.feeds import GPS, STATUS
+from doorstep.feeds import GPS
 from doorstep.functions.columns import sum_or_zero
 from doorstep.functions.geo import zero_position
 from doorstep.functions.times import MINUTE, seconds_between, slots_between, time_slot, utc_day
-from doorstep.operators.frames import lookup_join
+from doorstep.operators.frames import lookup_join, union_all
 from doorstep.operators.proximity import close_pairs
 from doorstep.operators.sequences import session_slots
 
@@ -26,7 +26,7 @@ CONTACT_SECONDS = 60
 def gps_status_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid ping with the one status that its courier had at that moment."""
     data = Dataset(spark, data_dir)
-    events = of_known_orders(timed_events(data.landed(STATUS)), data.orders)
+    events = of_known_orders(data.events, data.orders)
     return with_current_status(valid_pings(data.landed(GPS).drop("file_name")), events)
 
 
@@ -83,7 +83,35 @@ def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working shifts of all couriers."""
     data = Dataset(spark, data_dir)
     instants = data.pings.select("courier_id", "event_time").distinct()
-    return cut_shifts(instants, timed_events(data.landed(STATUS)))
+    return cut_shifts(instants, data.events)
+
+
+def measure_utilisation(pings: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per courier and day, the minutes at work and the share of them spent carrying an order.
+
+    A minute is worked if it has a ping or is part of a trip. Overlapping trips count once.
+    """
+    online = pings.select("courier_id", time_slot("event_time", MINUTE).alias("minute"))
+    carrying = trips.select(
+        "courier_id",
+        F.explode(slots_between("picked_up_at", "delivered_at", MINUTE)).alias("minute"),
+        F.lit(True).alias("busy"),
+    )
+    work_date = utc_day(F.timestamp_seconds(F.col("minute") * MINUTE))
+    return (
+        union_all([online, carrying])
+        .groupBy("courier_id", "minute")
+        .agg(F.bool_or("busy").alias("busy"))
+        .groupBy("courier_id", work_date.alias("work_date"))
+        .agg(F.count("*").alias("worked_minutes"), F.count("busy").alias("busy_minutes"))
+        .withColumn("utilisation", F.col("busy_minutes") / F.col("worked_minutes"))
+    )
+
+
+def courier_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their working time couriers spend on deliveries."""
+    data = Dataset(spark, data_dir)
+    return measure_utilisation(data.pings, data.trips)
 
 
 def find_stops(points: DataFrame) -> DataFrame:
@@ -147,8 +175,9 @@ def resample_by_minute(points: DataFrame) -> DataFrame:
     leg_start = F.when(is_good_leg(), F.col("previous.event_time")).otherwise(F.col("event_time"))
     interpolated = F.col("minute_at") != F.col("event_time")
     share = seconds_between("previous.event_time", "minute_at") / F.col("seconds")
+    previous = F.col("previous")
     position = [
-        F.when(interpolated, F.col("previous")[axis] + (F.col(axis) - F.col("previous")[axis]) * share)
+        F.when(interpolated, previous[axis] + (F.col(axis) - previous[axis]) * share)
         .otherwise(F.col(axis))
         .alias(axis)
         for axis in ("lat", "lon")

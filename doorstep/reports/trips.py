@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.cleaning.gps import is_good_leg
+from doorstep.cleaning.inventory import with_item
 from doorstep.dataset import Dataset
 from doorstep.functions.columns import sum_or_zero
 from doorstep.functions.geo import distance_m, grid_cell
 from doorstep.functions.times import MINUTE, plus_seconds, seconds_between, slots_between, time_slot
 from doorstep.operators.polylines import simplify_lines
 from doorstep.operators.proximity import nearest_others, search_radii
+from doorstep.operators.quantiles import percentile_summary
 from doorstep.operators.sequences import with_following
 
 BLOCK_SECONDS = 4 * MINUTE
@@ -48,6 +50,30 @@ def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_flows(Dataset(spark, data_dir).located_trips)
 
 
+def locate_warehouses(located_trips: DataFrame, items: DataFrame) -> DataFrame:
+    """Where each warehouse is, which no feed says: the median position of its pickups."""
+    pickups = with_item(located_trips, items, "warehouse")
+    medians = percentile_summary(
+        pickups.unpivot("warehouse", ["pickup_lat", "pickup_lon"], "axis", "degrees").dropna(),
+        ["warehouse", "axis"],
+        "degrees",
+        percents={"median": 50},
+        sums={"pickups": F.lit(1)},
+    )
+    return medians.groupBy("warehouse", "pickups").agg(
+        *[
+            F.max(F.when(F.col("axis") == f"pickup_{axis}", F.col("median"))).alias(axis)
+            for axis in ("lat", "lon")
+        ]
+    )
+
+
+def warehouse_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position of every warehouse that couriers pick up from."""
+    data = Dataset(spark, data_dir)
+    return locate_warehouses(data.located_trips, data.items)
+
+
 def _trip_blocks(trips: DataFrame) -> DataFrame:
     """One row per trip and block of time that it touches: 61 at most."""
     blocks = slots_between("picked_up_at", "delivered_at", BLOCK_SECONDS)

@@ -11,14 +11,18 @@ import csv
 import io
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import compress
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.feeds import Feed
+from doorstep.functions.csv_text import ends_inside_quotes
 from doorstep.functions.numbers import typed_value
 from doorstep.functions.times import STAMP_PATTERN
 from doorstep.operators.frames import Tally, empty_frame, union_all
@@ -30,6 +34,8 @@ STAMP_LAYOUT = "%Y%m%d_%H%M%S"
 
 # Quoted line breaks make a CSV file unsplittable, so the part files are kept to a task's worth.
 ROWS_PER_PART = 2_000_000
+LARGE_FILE_BYTES = 128 * 2**20
+CONCURRENT_LOOKUPS = 16
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
 
@@ -62,6 +68,12 @@ class Snapshot:
     record_count: int
 
 
+class _Shape(NamedTuple):
+    header: tuple[str, ...]
+    flat: bool
+    splittable: bool
+
+
 class LandingFolder:
     """The folder in which one feed lands."""
 
@@ -70,9 +82,10 @@ class LandingFolder:
         self.feed = feed
         self._folder = Folder(spark, path)
 
-    def names(self, ending: str = "") -> list[str]:
-        """All finished snapshots, or those whose name has ``ending`` just before the suffix."""
-        return [name for name in self._candidates(ending) if self._is_finished(name)]
+    def names(self, wanted: Callable[[str], bool] | None = None) -> list[str]:
+        """All finished snapshots, or those with a ``wanted`` name; others are not looked into."""
+        candidates = list(filter(wanted, self._candidates()))
+        return list(compress(candidates, _look_up(self._is_finished, candidates)))
 
     def newest(self) -> str:
         """The name with the greatest stamp; unstamped ones rank lowest, ties go to the smallest."""
@@ -104,17 +117,16 @@ class LandingFolder:
         are null; with ``keep_extra``, further columns follow as text. Snapshots that share a
         header share one scan.
         """
-        layouts = defaultdict(list)
-        for name in names:
-            flat = self._folder.is_file(name)
-            if header := self._header(name, flat):
-                layouts[header, flat].append(name)
+        groups = defaultdict(list)
+        for name, shape in zip(names, _look_up(self._shape, names)):
+            if shape.header:
+                groups[shape].append(name)
         scans = [
-            self._scan(group, header, flat, keep_extra, with_file_name)
-            for (header, flat), group in layouts.items()
+            self._scan(group, shape, keep_extra, with_file_name) for shape, group in groups.items()
         ]
         if not scans:
-            return empty_frame(self.spark, self.feed.schema + ", file_name string" * with_file_name)
+            nothing = empty_frame(self.spark, f"{self.feed.schema}, file_name string")
+            return nothing if with_file_name else nothing.drop("file_name")
         return union_all(scans)
 
     def read_inferred(self, name: str) -> DataFrame:
@@ -127,12 +139,21 @@ class LandingFolder:
             inferSchema=True,
         )
 
-    def _candidates(self, ending: str = "") -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(ending + SUFFIX)]
+    def _candidates(self) -> list[str]:
+        return [name for name in self._folder.names() if name.endswith(SUFFIX)]
 
     def _is_finished(self, name: str) -> bool:
         return self._folder.is_file(name) or self._folder.exists(f"{name}/{MARKER}")
 
+    def _shape(self, name: str) -> _Shape:
+        """A large flat file is searched for quoted line breaks, and split if it has none."""
+        flat = self._folder.is_file(name)
+        splittable = flat and self._folder.size(name) > LARGE_FILE_BYTES
+        if splittable:
+            lines = self.spark.read.text(literal_path(self._folder.path_of(name)), lineSep="\n")
+            splittable = lines.where(ends_inside_quotes("value")).isEmpty()
+        return _Shape(self._header(name, flat), flat, splittable)
+
     def _header(self, name: str, flat: bool) -> tuple[str, ...]:
         """A snapshot's first record; the part files of a directory all repeat it."""
         files = [name] if flat else [f"{name}/{part}" for part in self._folder.names(name)]
@@ -147,14 +168,10 @@ class LandingFolder:
         return ()
 
     def _scan(
-        self,
-        names: Sequence[str],
-        header: Sequence[str],
-        flat: bool,
-        keep_extra: bool,
-        with_file_name: bool,
+        self, names: Sequence[str], shape: _Shape, keep_extra: bool, with_file_name: bool
     ) -> DataFrame:
-        rows = self.spark.read.options(**_DIALECT, multiLine=True).csv(
+        header, flat, splittable = shape
+        rows = self.spark.read.options(**_DIALECT, multiLine=not splittable).csv(
             [literal_path(self._folder.path_of(name)) for name in names],
             schema=", ".join(f"cell_{position} string" for position in range(len(header))),
         )
@@ -178,6 +195,12 @@ class LandingFolder:
         return rows.select(*columns)
 
 
+def _look_up(question: Callable[[str], Any], names: Sequence[str]) -> list[Any]:
+    """Ask about many snapshots at once, since every request to an object store takes a while."""
+    with ThreadPoolExecutor(CONCURRENT_LOOKUPS) as pool:
+        return list(pool.map(question, names))
+
+
 def _typed(cell: Column, kind: str, flat: bool) -> Column:
     """Spark wrote the doubles in a directory itself, so there NaN and infinity are real values."""
     return cell.try_cast(kind) if kind == "double" and not flat else typed_value(cell, kind)

@@ -33,6 +33,9 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._locate(name))
 
+    def size(self, name: str) -> int:
+        return self._files.getFileStatus(self._locate(name)).getLen()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark would read: those not starting with ``_`` or ``.``."""
         if not self.exists(subfolder):

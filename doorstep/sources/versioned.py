@@ -25,14 +25,15 @@ from doorstep.operators.frames import empty_frame
 from doorstep.sources.storage import Folder, literal_path
 
 WHOLE_TABLE = "all"
+TIMELESS = "timeless"
 
 # A partition that has been appended to this often is rewritten into a single folder.
 MAX_FOLDERS_PER_PARTITION = 32
 
 
-def by_day(time: ColumnOrName, otherwise: str = "open") -> Column:
-    """Partition by the UTC day of a time; rows without one share the partition ``otherwise``."""
-    return F.coalesce(utc_day(time).cast("string"), F.lit(otherwise))
+def by_day(time: ColumnOrName) -> Column:
+    """Partition by the UTC day of a time; rows without one share a partition after all days."""
+    return F.coalesce(utc_day(time).cast("string"), F.lit(TIMELESS))
 
 
 def by_id_block(key: str, partitions: int = 1_024) -> Column:

@@ -20,7 +20,7 @@ from doorstep.functions.times import (
 from doorstep.operators.frames import first_per_key, union_all
 from doorstep.session import cached, scratch_folder
 from doorstep.sources.topics import Topic
-from doorstep.sources.versioned import VersionedTable, by_day
+from doorstep.sources.versioned import TIMELESS, VersionedTable, by_day
 from doorstep.streaming.runner import (
     DRAIN,
     Pace,
@@ -110,7 +110,8 @@ def watch_signal_loss(
 
     The gaps are all the state there is: a ping can only split the gap that it falls into. For that
     purpose the table also holds the endless gaps before a courier's first ping and after the last.
-    Every batch looks over the latter, so a courier who sends nothing more is still reported.
+    Every batch looks over the latter, so a courier who sends nothing more is still reported. Other
+    days are rewritten only if one of their gaps was split.
     """
     gaps = VersionedTable(
         spark,
@@ -122,14 +123,18 @@ def watch_signal_loss(
     def update(decoded: DataFrame, _: str) -> None:
         pings = usable_pings(decoded)
         first_day = pings.agg(utc_day(F.min("event_time"))).first()[0] if gaps.partitions else None
-        touched = gaps.days_from(first_day) if first_day else {"open"}
+        exposed = gaps.read(gaps.days_from(first_day) if first_day else ()).drop("reported")
+        exposed = exposed.join(pings.select("courier_id").distinct(), "courier_id", "left_semi")
         clock = stream_clock(gaps, decoded)
         reported = F.col("lost_at").isNotNull() & (
             F.col("resumed_at").isNotNull()
             | has_passed(plus_seconds("lost_at", silence_seconds), clock)
         )
-        remaining = split_gaps(gaps.read(touched).drop("reported"), pings, silence_seconds)
-        gaps.commit(remaining.withColumn("reported", reported), replacing=touched, clock=clock)
+        with cached(split_gaps(exposed, pings, silence_seconds)) as remaining:
+            broken, new = exposed.subtract(remaining), remaining.subtract(exposed)
+            touched = gaps.touched_by(broken) | {TIMELESS}
+            current = gaps.read(touched).drop("reported").subtract(broken).unionByName(new)
+            gaps.commit(current.withColumn("reported", reported), replacing=touched, clock=clock)
 
     consume(decoded_stream(spark, topic, GPS), update, folder, pace)
     return gaps.read().where("reported").drop("reported")

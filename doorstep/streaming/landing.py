@@ -38,6 +38,7 @@ def land_events(
     """Write one CSV batch for each flush that has accepted messages, and return those batches.
 
     Without a ``pace`` the feed's own timing applies. Repeats and late events land like any other.
+    Each flush gets a later stamp than the one before, so the last is always the newest.
     """
     folder = LandingFolder(spark, landing_folder, feed)
     dead_letters = dead_letter_table(spark, consumer_folder)
@@ -47,14 +48,16 @@ def land_events(
         deliveries, rejected = decoded.agg(F.count("*"), F.count("rejection")).first()
         if rejected:
             dead_letters.append_once(rejected_messages(decoded), batch)
-        # Only the batch that a stop interrupted can have landed before, under an earlier stamp.
-        latest = flushes[-1].name if flushes else next(iter(folder.names(batch)), "")
-        if deliveries > rejected and batch not in latest:
-            at = datetime.now(UTC)
-            if flushes:
-                at = max(at, stamp_of(latest) + timedelta(seconds=1))
-            flushes.append(folder.write(accepted_rows(decoded, feed), at, f"_{batch}"))
-            log.info("landed %d rows in %s", flushes[-1].record_count, flushes[-1].path)
+        if deliveries == rejected:
+            return
+        at = datetime.now(UTC)
+        if flushes:
+            at = max(at, stamp_of(flushes[-1].name) + timedelta(seconds=1))
+        elif folder.names(lambda name: batch in name):
+            log.info("batch %s had already landed before the last stop", batch)
+            return
+        flushes.append(folder.write(accepted_rows(decoded, feed), at, f"_{batch}"))
+        log.info("landed %d rows in %s", flushes[-1].record_count, flushes[-1].path)
 
     pace = pace or Pace(feed.flush_seconds, feed.run_seconds, stop_when_drained=True)
     consume(decoded_stream(spark, topic, feed), flush, consumer_folder, pace)

@@ -44,7 +44,7 @@ def pair_events_with_pings(
         around = _either_side(rows, F.coalesce("event_time", "ping_time"), 2 * PING_MATCH_SECONDS)
         days = pairs.touched_by(around.toDF("event_time"))
         stored = pairs.read(days)
-        revived = join_nearby_pings(stored.select(EVENT_KEY).distinct(), new_pings, "left_semi")
+        revived = join_nearby_pings(stored.select(EVENT_KEY), new_pings.distinct(), "left_semi")
         with cached(new_events.unionByName(revived).distinct()) as affected:
             candidates = pings.read(pings.touched_by(around.toDF("ping_time")))
             matched = join_nearby_pings(affected, candidates, "inner")
@@ -81,7 +81,9 @@ def join_nearby_pings(events: DataFrame, pings: DataFrame, how: str) -> DataFram
 
 
 def _either_side(rows: DataFrame, time: Column, seconds: int) -> DataFrame:
-    return rows.select(F.explode(F.array(plus_seconds(time, -seconds), plus_seconds(time, seconds))))
+    """The instants ``seconds`` before and after each row, which tell the days it can affect."""
+    ends = F.array(plus_seconds(time, -seconds), plus_seconds(time, seconds))
+    return rows.select(F.explode(ends))
 
 
 def _without(rows: DataFrame, events: DataFrame) -> DataFrame:

@@ -75,10 +75,19 @@ def _run_for_a_while(query: StreamingQuery, pace: Pace) -> None:
             idle = not (status["isTriggerActive"] or status["isDataAvailable"])
             if pace.stop_when_drained and idle and status["message"].startswith("Waiting"):
                 break
+        # A batch that is under way may finish; stopping it would only mean doing it again.
+        finished = _last_batch(query)
+        while query.status["isTriggerActive"] and _last_batch(query) == finished:
+            query.awaitTermination(POLL_SECONDS)
     finally:
         query.stop()
 
 
+def _last_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress and progress["batchId"]
+
+
 def stream_clock(table: VersionedTable, messages: DataFrame) -> int | None:
     """The greatest publish time so far in epoch microseconds, continuing the table's ``clock``.
 

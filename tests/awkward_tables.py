@@ -33,7 +33,7 @@ SHARED_COURIER = "C0"
 TOWNS = [(10.0, 179.9995), (89.9995, 30.0), (0.0002, -0.0002), (-33.9, -70.7)]
 ORDER_IDS = [9_000_000_000 + number * 300_007 for number in range(120)]
 ITEM_IDS = [7_000_000_000 + number for number in range(30)]
-ODD_TEXTS = ['say "hi"', "a,b", "two\nlines", "dos\r\nline", "cr\r", "back\\", " pad ", "\t", "🚲", ""]
+ODD_TEXTS = ['say "hi"', "a,b", "a\nb", "a\r\nb", "cr\r", "back\\", " pad ", "\t", "🚲", ""]
 ORDER_SPELLINGS = [
     *["delivered", " Complete ", "pending", "In Progress", "processing"] * 3,
     *["CANCELED", "cancelled", "completed", "\tpending", " TEST", "test", "", None],
@@ -176,16 +176,19 @@ class _Maker(random.Random):
             if isinstance(value, float) and not math.isfinite(value):
                 fields[name] = str(value)
             elif isinstance(value, int | float):
-                fields[name] = self.rarely(value, str(value), float(value), value + 0.5, "n/a", True)
+                odd = [str(value), float(value), value + 0.5, "n/a", True]
+                fields[name] = self.rarely(value, *odd)
         extras = [{"shelf": {"_id": 1, "ts": "x", "item_id": 1.5}}, {"tags": ["a"]}, {"a.b": None}]
         entries = list({**fields, **self.choice([{}, {}, {"NAME": "x"}, *extras])}.items())
         self.shuffle(entries)
-        return json.dumps(dict(entries), indent=self.rarely(None, 1), ensure_ascii=self.random() < 0.5)
+        indent = self.rarely(None, 1)
+        return json.dumps(dict(entries), indent=indent, ensure_ascii=self.random() < 0.5)
 
     def documents(self) -> pa.Table:
         texts = [self.json_text(INVENTORY, row) for row in self.inventory(50)]
         docs = [f'{{"_id": "{number}",{text[1:]}' for number, text in enumerate(texts)]
-        docs += ["{}", '{"": 1, "item_id": 7000000099.0}', "[1]", "null", "{broken", '{"a": 1} x', ""]
+        docs += ["{}", '{"": 1, "item_id": 7000000099.0}']
+        docs += ["[1]", "null", "{broken", '{"a": 1} x', ""]
         return pa.table({"doc_id": [str(number) for number in range(len(docs))], "doc": docs})
 
     def messages(self, feed: Feed, rows: list[dict]) -> pa.Table:
@@ -207,7 +210,8 @@ class _Maker(random.Random):
         files = []
         for number in range(120):
             feed = self.choice(FEEDS)
-            name = f"{number % 7}_{self.choice(stamps)}_{number}{self.rarely('.csv', '.CSV', '.bak')}"
+            name = f"{number % 7}_{self.choice(stamps)}_{number}"
+            name += self.rarely(".csv", ".CSV", ".bak")
             content = self.csv_text(feed, self.sample(landed[feed.name], self.randrange(6)))
             files.append((self.choice(folders) + name, feed.name, START, content))
         files += [("notes/readme.txt", "gps", START, "x"), ("other/a.csv", "other", START, "x")]

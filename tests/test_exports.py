@@ -100,6 +100,23 @@ def test_published_pings_have_six_decimals(awkward_session, awkward_dir):
     assert_same_rows(messages, exact(awkward_dir, expected))
 
 
+def test_dead_letters_are_repaired_where_nothing_must_be_guessed(spark, folder):
+    # These broken payloads are made up for the test.
+    broken = [b"{'a': 1}", b' [{"a": 2}, 3, {"a": [4]}]', b'{"a": "caf\xe9"}']
+    broken += [b'{"a": 5', b"6", b""]
+    deliveries = frame(spark, list(enumerate(broken)) * 2, "message_id bigint, payload binary")
+    retry = FileTopic(folder)
+    assert replay.republish_dead_letters(deliveries, retry) == 4
+    values = [json.loads(payload)["a"] for _, _, payload in rows_of(retry.read(spark))]
+    assert sorted(values, key=str) == [1, 2, [4], "café"]
+
+
+def test_replayed_dead_letters_are_all_objects(spark, data_dir):
+    payloads = rows_of(replay.dead_letter_replay(spark, data_dir))
+    assert {feed for feed, _ in payloads} == {"status", "gps"}
+    assert all(isinstance(json.loads(payload), dict) for _, payload in payloads)
+
+
 def test_a_failed_publisher_stops_only_its_own_consumer(spark, folder):
     class ClosedTopic(FileTopic):
         def publish(self, payloads):
@@ -172,4 +189,5 @@ class TestCommandLine:
 def test_a_query_is_run_by_its_name(spark, sample_dir, folder, capsys):
     name = "quality.files.newest_file_per_folder"
     main(["query", name, "--data", sample_dir, "--output", f"{folder}/result"])
-    assert json.loads(capsys.readouterr().out)["rows"] == spark.read.load(f"{folder}/result").count()
+    stored = spark.read.parquet(f"{folder}/result")
+    assert json.loads(capsys.readouterr().out) == {"rows": stored.count()}

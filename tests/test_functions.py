@@ -105,7 +105,8 @@ def test_distances(spark):
 def test_short_distances_agree_with_great_circles(spark):
     pairs = [(60.0, 179.999, 60.001, -179.999), (-33.0, -70.0, -33.002, -70.003)]
     rows = frame(spark, pairs, "a double, b double, c double, d double")
-    for short, exact in rows_of(rows.select(geo.short_distance_m(*"abcd"), geo.distance_m(*"abcd"))):
+    distances = rows.select(geo.short_distance_m(*"abcd"), geo.distance_m(*"abcd"))
+    for short, exact in rows_of(distances):
         assert short == pytest.approx(exact, abs=0.01)
 
 
@@ -128,7 +129,7 @@ def test_json_is_accepted_exactly_when_python_accepts_it(check):
     rng = random.Random(1)
     whole = '{"a": -1.5e3, "b": [true, null, {"c": "x\\"\\u00e9"}], "d": {}}'
     texts = ['{"a":NaN}', '{"a":1,}', "{'a':1}", '{"a":01}', '{"a":1}]', '{"a":1},{"_seal":1}]']
-    texts += ["", " ", "null", '""', "[]", "17", "{} {}", "{},{}", "﻿{}", '{"a":1,"a":2}']
+    texts += ["", " ", "null", '""', "[]", "17", "{} {}", "{},{}", "\ufeff{}", '{"a":1,"a":2}']
     for _ in range(1_500):
         cut = rng.randrange(len(whole))
         patch = rng.choice(["", *"{}[]\",:\\ \n\t0.e-'/"])

@@ -45,8 +45,8 @@ def test_delivery_times_beat_the_median_without_seeing_the_future(data, folder):
     assert delivery_time.train_delivery_times(past, f"{folder}/past")
     unlabelled = described.where(F.col("order_ts") >= DEFAULT_CUTOFF).drop("actual_seconds")
     later = delivery_time.predict_delivery_times(unlabelled.drop("delivered_at"), f"{folder}/past")
-    columns = ["order_id", "predicted_seconds"]
-    assert dict(rows_of(later.select(columns))) == pytest.approx(dict(rows_of(scored.select(columns))))
+    expected = {order_id: guess for order_id, _, guess in rows_of(scored)}
+    assert dict(rows_of(later.select("order_id", "predicted_seconds"))) == pytest.approx(expected)
 
 
 def test_cancellations_are_ranked_and_calibrated(data, folder):
@@ -134,6 +134,7 @@ def test_delivery_areas_are_settled(spark, data_dir):
 
 
 BLOCK_M = 600
+CORNERS = {complex(north, east) for north in range(5) for east in range(5)}
 
 
 def ride(rng: random.Random, pings: int = 60):
@@ -148,8 +149,7 @@ def ride(rng: random.Random, pings: int = 60):
         if along > BLOCK_M:
             corner, along = corner + heading, along - BLOCK_M
             turns = [heading, heading * 1j, heading * -1j]
-            inside = [t for t in turns if 0 <= (corner + t).real <= 4 and 0 <= (corner + t).imag <= 4]
-            heading = rng.choice(inside)
+            heading = rng.choice([turn for turn in turns if corner + turn in CORNERS])
         yield (corner * BLOCK_M + heading * along) * cmath.rect(1, math.radians(30)), step
 
 
@@ -177,7 +177,7 @@ def fleet() -> dict[tuple, tuple]:
     }
 
 
-def test_matching_finds_the_streets_and_the_way_round_corners(awkward_session, fleet):
+def test_matching_finds_the_streets_and_the_way_around_corners(awkward_session, fleet):
     noon = utc("2025-03-01 12:00")
     strays = [
         ("lost", noon, 90.0, 180.0),

@@ -165,7 +165,10 @@ def test_every_batch_and_only_the_current_status(spark, folder):
 @pytest.mark.parametrize(
     ("emptied", "changes"),
     [
-        ("orders", {"orders_loaded": 0, "orders_written": 0, "status_written": 0, "gps_written": 4}),
+        (
+            "orders",
+            {"orders_loaded": 0, "orders_written": 0, "status_written": 0, "gps_written": 4},
+        ),
         ("status", {"status_loaded": 0, "status_written": 0, "gps_written": 4}),
         ("gps", {"gps_loaded": 0, "gps_valid": 0, "gps_written": 0}),
     ],

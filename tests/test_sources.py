@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
 from doorstep.feeds import GPS, INVENTORY, ORDERS, STATUS
+from doorstep.session import session_options
 from doorstep.sources import versioned
 from doorstep.sources.curated import CuratedTable, write_by_day
 from doorstep.sources.databases import ConnectorCollection, JdbcTable, JsonLinesCollection
@@ -44,7 +45,8 @@ def test_a_folder_without_snapshots_is_an_error(spark, folder):
 
 
 def test_snapshots_keep_every_value(spark, folder):
-    notes = ['"', 'a""b', "a,b", "a\nb", "a\r\nb", "a\r", "\n\n", "\\", '\\"', " x ", "\t", "#", "\0"]
+    notes = ['"', 'a""b', "a,b", "a\nb", "a\r\nb", "a\r", "\n\n"]
+    notes += ["\\", '\\"', " x ", "\t", "#", "\0"]
     prices = [1.005, math.nan, -math.inf, 1e-300, 1.7976931348623157e308]
     rows = [(2**63 - 1, -1, None, 1, 0.1, " A ", None, note) for note in [*notes, "é" * 300_000]]
     rows += [(1, 1, 1, 1, price, "x", "y", None) for price in prices] + [(None,) * 8] * 2
@@ -64,7 +66,8 @@ def test_two_snapshots_of_one_second_are_both_kept(spark, folder):
 
 def test_foreign_files_are_bound_by_their_own_headers(spark, folder):
     files = {
-        "a b+.csv": '﻿stock_level,x,item_id,name\r\n12.0,,1,"a ""b"",\r\nc"\r\n\r\nn/a,,2\r\n',
+        "a b+.csv": "\ufeffstock_level,x,item_id,name\r\n"
+        '12.0,,1,"a ""b"",\r\nc"\r\n\r\nn/a,,2\r\n',
         "b[1].csv": "\nitem_id,item_id,warehouse\n3,4, W \r\n5,6,W,surplus",
         "c.csv": "",
         "d.csv": ",".join(["long" * 3_000, "item_id"]) + "\nx,7\n",
@@ -83,6 +86,18 @@ def test_foreign_files_are_bound_by_their_own_headers(spark, folder):
     )
 
 
+@pytest.mark.parametrize("name", ['a "b", c', "two\nlines"])
+def test_a_large_flat_file_is_split_unless_a_cell_spans_lines(spark, folder, monkeypatch, name):
+    monkeypatch.setattr("doorstep.sources.landing.LARGE_FILE_BYTES", 1_000)
+    cell = name.replace('"', '""')
+    drop_files(folder, {"a.csv": "item_id,name\r\n" + f'1,"{cell}"\r\n2,5" nail\r\n' * 200})
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        items = LandingFolder(spark, folder, INVENTORY).read(["a.csv"])
+        rows = rows_of(items.select("item_id", "name", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == [(1, name), (2, '5" nail')] * 200
+    assert (len({row[2] for row in rows}) > 1) == ("\n" not in name)
+
+
 def test_a_drop_area_is_read_at_any_depth(spark, folder):
     drop_files(folder, {"a/b/x.csv": "lon,courier_id\n2,C\n", "y.csv.bak": "lon\n3\n"})
     records = bound_records(read_drop_area(spark, folder, GPS), GPS)
@@ -103,7 +118,8 @@ def test_overwriting_leaves_nothing_of_the_old_table(spark, folder):
 def test_only_the_chosen_days_are_replaced(spark, folder):
     first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
     schema = "event_date date, value string"
-    write_by_day(frame(spark, [(day, "old") for day in (first, second, third, None)], schema), folder)
+    old = frame(spark, [(day, "old") for day in (first, second, third, None)], schema)
+    write_by_day(old, folder)
     new = frame(spark, [(first, "new"), (third, "new")], schema)
     stored = write_by_day(new, folder, [first, second])
     assert_same_rows(stored, [(first, "new"), (third, "old"), (None, "old")])

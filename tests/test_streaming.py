@@ -9,14 +9,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from doorstep.cleaning.orders import clean_orders
 from doorstep.dataset import Dataset
 from doorstep.feeds import GPS, INVENTORY, STATUS
 from doorstep.sources.landing import LandingFolder
 from doorstep.sources.topics import MESSAGE_SCHEMA, FileTopic
-from doorstep.streaming import couriers, orders, sql
+from doorstep.streaming import couriers, landing, orders, sql
 from doorstep.streaming.landing import dead_letter_table, land_events
 from doorstep.streaming.pairing import pair_events_with_pings
 from doorstep.streaming.runner import DRAIN, Pace
@@ -153,10 +152,10 @@ class TestLanding:
 
     @pytest.fixture
     def landed_ids(self, spark, folder):
-        landing = LandingFolder(spark, f"{folder}/csv", STATUS)
-        return lambda: sorted(row[0] for row in rows_of(landing.read(landing.names())))
+        batches = LandingFolder(spark, f"{folder}/csv", STATUS)
+        return lambda: sorted(row[0] for row in rows_of(batches.read(batches.names())))
 
-    def test_one_batch_per_flush_with_accepted_messages(self, spark, folder, send, land, landed_ids):
+    def test_one_batch_per_flush_that_has_rows(self, spark, folder, send, land, landed_ids):
         send(b'{"order_id": 1}', b'{"order_id": 1}', b"\xff")
         send(b"[]")
         send(b'{"order_id": "2"}')
@@ -194,9 +193,17 @@ class TestLanding:
         latecomer.join()
         assert landed_ids() == [1, 2]
 
-    def test_by_default_a_drained_topic_ends_the_run_early(self, send, land, landed_ids):
+    def test_a_drained_topic_can_end_the_run_early(self, send, land, landed_ids):
         send(b'{"order_id": 1}')
         started = time.monotonic()
-        land(None)
-        assert time.monotonic() - started < STATUS.flush_seconds
+        land(Pace(flush_seconds=0.5, run_seconds=120, stop_when_drained=True))
+        assert time.monotonic() - started < 30
         assert landed_ids() == [1]
+
+    def test_each_feed_has_its_own_default_pace(self, spark, topic, send, folder, monkeypatch):
+        paces = []
+        monkeypatch.setattr(landing, "consume", lambda *arguments: paces.append(arguments[-1]))
+        send(b"{}")
+        for feed in (STATUS, GPS):
+            land_events(spark, topic, feed, f"{folder}/csv", folder)
+        assert paces == [Pace(30, 120, True), Pace(10, 30, True)]
