@@ -78,11 +78,12 @@ def _per_shift_and_signal(observations: DataFrame, points: DataFrame) -> DataFra
 
     def summary(name: str) -> Column:
         count, total, squares = (F.sum(F.col(name)[place]) for place in range(3))
+        mean = F.try_divide(total, count)
         return F.struct(
             F.lit(name).alias("signal"),
-            count.alias("count"),
-            (total / count).alias("mean"),
-            (squares / count - F.pow(total / count, 2)).alias("variance"),
+            F.nullifzero(count).alias("count"),
+            mean.alias("mean"),
+            (F.try_divide(squares, count) - mean * mean).alias("variance"),
         )
 
     return (

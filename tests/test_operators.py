@@ -86,7 +86,10 @@ def test_neighbours_are_found_across_any_gap(spark):
 
 def test_running_total_treats_null_as_a_key(spark, rng):
     rows = [(rng.choice(["a", "a", None]), place, rng.randrange(-5, 9)) for place in range(200)]
-    expected = [(*row, sum(r[2] for r in rows if r[0] == row[0] and r[1] <= row[1])) for row in rows]
+    expected = [
+        (key, place, value, sum(v for k, _, v in rows[: place + 1] if k == key))
+        for key, place, value in rows
+    ]
     place = F.col("place")
     given = frame(spark, rows, "key string, place int, value int")
     totals = with_running_total(given, "key", [place], F.floor(place / 16), "value", "total")
@@ -177,8 +180,9 @@ def test_least_costs_cross_many_tiles(spark, grid):
 def test_route_costs_respect_their_limits(spark, grid, rng):
     edges, edge_rows = grid
     cells = list(product(range(-6, 7), repeat=2))
-    wanted = [(*a, *b, rng.randrange(25)) for a in rng.sample(cells, 15) for b in rng.sample(cells, 40)]
-    best = {source: relaxed(edges, [source]) for source in {route[:2] for route in wanted}}
+    sources = rng.sample(cells, 15)
+    wanted = [(*a, *b, rng.randrange(25)) for a in sources for b in rng.sample(cells, 40)]
+    best = {source: relaxed(edges, [source]) for source in sources}
     costed = [(*route[:4], best[route[:2]].get(route[2:4], math.inf), route[4]) for route in wanted]
     routes = frame(spark, wanted, "a int, b int, c int, d int, limit bigint").select(
         cell_key("a", "b").alias("source"), cell_key("c", "d").alias("target"), "limit"
