@@ -7,6 +7,8 @@ which after such a start rarely takes more than the one pass that confirms it.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,26 +44,29 @@ def cluster_per_group(
     moving = cut_lineage(_seed_centres(positions, group, k, summary_cells))
     settled = moving.where(F.lit(False)).withColumn("settled", F.lit(True))
     while True:
-        state = cut_lineage(_lloyd_pass(positions, moving, group, tolerance).unionByName(settled))
-        settled, moving = state.where("settled"), state.where("NOT settled").drop("settled")
+        assigned = _assign(positions, moving, group, "x", "y", k)
+        state = cut_lineage(_lloyd_pass(assigned, group, tolerance).unionByName(settled))
+        settled, moving = state.where("settled"), state.where("NOT settled")
         if moving.isEmpty():
-            break
-    centre = F.col("centres")[F.col("cluster")]
-    return (
-        lookup_join(rows, settled, [group], "inner")
-        .withColumn("cluster", _nearest(F.col(lat), F.col(lon))["cluster"])
-        .withColumns({"centre_lat": centre.x, "centre_lon": centre.y})
-        .drop("centres", "settled")
-    )
+            return _assign(rows, settled, group, lat, lon, k).drop("centres", "gap")
 
 
-def _nearest(x: Column, y: Column) -> Column:
-    """The ``gap`` to the nearest of ``centres``, and that centre's ``cluster`` number."""
+def _assign(rows: DataFrame, centres: DataFrame, group: str, x: str, y: str, k: int) -> DataFrame:
+    """Add the nearest of the group's ``centres``, its ``cluster`` and the squared ``gap`` to it."""
 
-    def measured(centre: Column, number: Column) -> Column:
-        return F.struct(F.hypot(centre.x - x, centre.y - y).alias("gap"), number.alias("cluster"))
+    def option(number: int) -> Column:
+        centre = F.get("centres", number)
+        gap = F.pow(centre.x - F.col(x), 2) + F.pow(centre.y - F.col(y), 2)
+        return F.struct(
+            F.coalesce(gap, F.lit(math.inf)).alias("gap"),
+            F.lit(number).alias("cluster"),
+            centre.x.alias("centre_lat"),
+            centre.y.alias("centre_lon"),
+        )
 
-    return F.array_min(F.transform("centres", measured))
+    nearest = F.array_min(F.array(*map(option, range(k))))
+    joined = lookup_join(rows, centres.select(group, "centres"), [group], "inner")
+    return joined.select("*", F.inline(F.array(nearest)))
 
 
 def _weighted_mean(axis: str) -> Column:
@@ -126,29 +131,33 @@ def _weighted_kmeans(places: np.ndarray, weights: np.ndarray, k: int) -> np.ndar
     return min(solutions, key=lambda solution: solution[0])[1]
 
 
-def _lloyd_pass(positions: DataFrame, moving: DataFrame, group: str, tolerance: float) -> DataFrame:
+def _lloyd_pass(assigned: DataFrame, group: str, tolerance: float) -> DataFrame:
     """Move each centre to the mean of its positions, unless the whole group is already settled.
 
     A centre that attracts nothing moves to the position farthest from its own centre.
     """
-    outlier = F.struct("nearest.gap", F.struct("x", "y").alias("position"))
-    clusters = (
-        lookup_join(positions, moving, [group], "inner")
-        .withColumn("nearest", _nearest(F.col("x"), F.col("y")))
-        .groupBy(group, "nearest.cluster")
-        .agg(_weighted_mean("x"), _weighted_mean("y"), F.max(outlier).alias("outlier"))
-        .groupBy(group)
+    centre = F.struct(F.first("centre_lat").alias("x"), F.first("centre_lon").alias("y"))
+    mean = F.struct(_weighted_mean("x"), _weighted_mean("y"))
+    outlier = F.struct(*[F.max_by(axis, "gap").alias(axis) for axis in "xy"])
+    move = F.hypot(F.col("centre.x") - F.col("mean.x"), F.col("centre.y") - F.col("mean.y"))
+    idle_centres = (F.col("wanted") - F.count("*")).cast("int")
+    settled = (idle_centres == 0) & (F.max(move) <= tolerance)
+    restarted = F.array_repeat(F.max_by("outlier", "gap"), idle_centres)
+    moved = F.concat(F.collect_list("mean"), restarted)
+    # Settled centres keep their order, which decides the cluster of a position halfway between two.
+    kept = F.sort_array(F.collect_list(F.struct("cluster", "centre")))["centre"]
+    return (
+        assigned.groupBy(group, F.size("centres").alias("wanted"), "cluster")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("x", "y")))).alias("at"),
-            F.max("outlier")["position"].alias("spare"),
+            centre.alias("centre"),
+            mean.alias("mean"),
+            outlier.alias("outlier"),
+            F.max("gap").alias("gap"),
         )
-    )
-    means = F.transform("centres", lambda _, number: F.try_element_at("at", number))
-    moves = F.zip_with("centres", means, lambda old, new: F.hypot(old.x - new.x, old.y - new.y))
-    settled = F.coalesce(F.forall(moves, lambda move: move <= tolerance), F.lit(False))
-    moved = F.transform(means, lambda mean: F.coalesce(mean, "spare"))
-    return moving.join(clusters, group).select(
-        group,
-        F.when(settled, F.col("centres")).otherwise(moved).alias("centres"),
-        settled.alias("settled"),
+        .groupBy(group, "wanted")
+        .agg(
+            F.when(settled, kept).otherwise(F.sort_array(moved)).alias("centres"),
+            settled.alias("settled"),
+        )
+        .drop("wanted")
     )
