@@ -62,6 +62,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def widened(scan: DataFrame) -> DataFrame:
+    """A scan, dealt out to more tasks if it has too few splits to keep the cores busy.
+
+    Worth it before parsing or writing JSON. A large input has enough splits and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], places: int, rank: str
 ) -> DataFrame:

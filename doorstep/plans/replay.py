@@ -19,7 +19,7 @@ from doorstep.cleaning.messages import (
 from doorstep.dataset import Dataset
 from doorstep.feeds import EVENT_FEEDS, GPS, STATUS, EventFeed
 from doorstep.functions.times import readable_time, utc_day
-from doorstep.operators.frames import Tally, union_all
+from doorstep.operators.frames import Tally, union_all, widened
 from doorstep.plans.layout import Layout
 from doorstep.session import scratch_folder, side_by_side
 from doorstep.sources.landing import LandingFolder
@@ -72,7 +72,7 @@ def replay_feeds(spark: SparkSession, replays: Sequence[Replay], layout: Layout)
 
 def _published(spark: SparkSession, data_dir: str, feed: EventFeed) -> DataFrame:
     topic = FileTopic(scratch_folder(spark, f"{feed.name}-topic"))
-    publish_events(Dataset(spark, data_dir).landed(feed), feed, topic)
+    publish_events(widened(Dataset(spark, data_dir).landed(feed)), feed, topic)
     messages = decode_messages(topic.read(spark), feed)
     return messages.select(F.col("payload").cast("string"), *feed.columns)
 
@@ -114,7 +114,7 @@ def publish_and_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     root = scratch_folder(spark, "replay")
     replays = [
-        Replay(feed, data.landed(feed), FileTopic(f"{root}/topics/{feed.name}"))
+        Replay(feed, widened(data.landed(feed)), FileTopic(f"{root}/topics/{feed.name}"))
         for feed in EVENT_FEEDS
     ]
     return replay_feeds(spark, replays, Layout(root))

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.operators.frames import widened
 from doorstep.sources.storage import literal_path
 
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, payload binary"
@@ -59,7 +60,7 @@ class FileTopic:
         ).write.parquet(self.path, mode="append")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(literal_path(self.path))
+        return widened(spark.read.schema(MESSAGE_SCHEMA).parquet(literal_path(self.path)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return parquet_stream(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)

@@ -36,8 +36,12 @@ DRAIN = Pace(flush_seconds=0, run_seconds=0)
 
 
 def decoded_stream(spark: SparkSession, topic: Topic, feed: Feed) -> DataFrame:
-    """The topic's messages with the feed's columns. Only rejected ones keep their payload."""
-    decoded = decode_messages(topic.stream(spark), feed)
+    """The topic's messages with the feed's columns. Only rejected ones keep their payload.
+
+    A flush comes from a few files or broker partitions of any size, and decoding costs far more
+    than moving the bytes, so the messages are first dealt out evenly.
+    """
+    decoded = decode_messages(topic.stream(spark).hint("rebalance", "message_id"), feed)
     return decoded.withColumn("payload", F.when(F.col("rejection").isNotNull(), F.col("payload")))
 
 
