@@ -14,7 +14,7 @@ from doorstep.functions.statuses import life_cycle_step
 from doorstep.functions.times import readable_time, seconds_between
 from doorstep.operators.asof import asof_join
 from doorstep.operators.frames import first_per_key, lookup_join, repeat_rows
-from doorstep.operators.sequences import with_previous
+from doorstep.operators.sequences import session_slots, with_previous
 from doorstep.session import task_count
 
 POINT_SCHEMA = "courier_id string, event_time timestamp, lat double, lon double"
@@ -23,6 +23,13 @@ POINT_SCHEMA = "courier_id string, event_time timestamp, lat double, lon double"
 MAX_LEG_SECONDS = 300
 MAX_SPEED = 40
 
+# A courier who moves no farther than this between two pings stands still.
+STILL_METRES = 30
+
+# A longer silence ends a shift.
+SHIFT_GAP_SECONDS = 1_800
+SHIFT = ["courier_id", "shift_start", "shift_end", "point_count"]
+
 
 def valid_pings(raw: DataFrame) -> DataFrame:
     """The pings that lie on the globe, with ``event_time`` for ``ts``; it is null if unreadable."""
@@ -99,6 +106,12 @@ def with_legs(points: DataFrame) -> DataFrame:
     )
 
 
+def shift_slots(points: DataFrame) -> DataFrame:
+    """The half hours in which a courier has points, each with the ``SHIFT`` it belongs to."""
+    slots = session_slots(points, "courier_id", "event_time", SHIFT_GAP_SECONDS)
+    return slots.toDF("courier_id", "slot", *SHIFT[1:])
+
+
 def is_good_leg() -> Column:
     """Whether the leg given by ``seconds`` and ``metres`` is neither a gap nor a jump."""
     return (F.col("seconds") <= MAX_LEG_SECONDS) & (leg_speed() <= MAX_SPEED)

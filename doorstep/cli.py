@@ -10,50 +10,71 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from pkgutil import resolve_name
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.deployment import Deployment, DeploymentError
-from doorstep.feeds import EVENT_FEEDS, FEEDS, GPS, INVENTORY, ORDERS
+from doorstep.feeds import EVENT_FEEDS, FEEDS, GPS, INVENTORY, ORDERS, STATUS, EventFeed, Feed
 from doorstep.operators.frames import Tally
 from doorstep.plans.end_to_end import Sources, run_from_sources
 from doorstep.plans.exports import export_sources
+from doorstep.plans.item_versions import history_table, merge_snapshots
+from doorstep.plans.layout import Layout
 from doorstep.plans.refresh import refresh_all
 from doorstep.plans.replay import publish_events
+from doorstep.plans.status_history import backfill_status_history
 from doorstep.plans.track_load import TrackStore
 from doorstep.session import build_session
 from doorstep.sources.landing import LandingFolder
+from doorstep.streaming import couriers, orders, pairing
 from doorstep.streaming.landing import land_events
 from doorstep.streaming.runner import Pace
 
 EVENT_FEED_NAMED = {feed.name: feed for feed in EVENT_FEEDS}
 
+# Each live table with the job that keeps it and the feeds that it reads.
+LIVE_TABLES = {
+    "curated-status": (orders.curate_status_stream, [STATUS]),
+    "order-states": (orders.track_order_states, [STATUS]),
+    "overdue": (orders.watch_overdue_deliveries, [STATUS]),
+    "positions": (couriers.track_courier_positions, [GPS]),
+    "fleet-windows": (couriers.count_fleet_windows, [GPS]),
+    "signal-loss": (couriers.watch_signal_loss, [GPS]),
+    "pairs": (pairing.pair_events_with_pings, [STATUS, GPS]),
+}
+
 
 def export(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Export the order table and the item collection as stamped CSV snapshots."""
-    orders, inventory = (
+    sources = [
         args.config.source(feed) if args.only in (None, feed.name) else None
         for feed in (ORDERS, INVENTORY)
-    )
-    reports = export_sources(spark, args.config.layout, orders, inventory)
+    ]
+    reports = export_sources(spark, args.config.layout, *sources)
     return [report.summary() for report in reports]
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Consume an event topic into stamped CSV batches."""
     feed, layout = EVENT_FEED_NAMED[args.feed], args.config.layout
-    pace = Pace(
-        feed.flush_seconds if args.flush_seconds is None else args.flush_seconds,
-        feed.run_seconds if args.run_seconds is None else args.run_seconds,
-        args.stop_when_drained,
-    )
-    topic = args.config.source(feed)
+    topic, pace = args.config.source(feed), _pace(args, feed)
     batches = land_events(spark, topic, feed, layout.landing(feed), layout.consumer(feed), pace)
     return [asdict(batch) for batch in batches]
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Keep a live table current from the event topics."""
+    job, feeds = LIVE_TABLES[args.table]
+    inputs = [args.config.source(feed) for feed in feeds]
+    if job is orders.curate_status_stream:
+        inputs.append(args.config.layout.table(ORDERS).read(spark))
+    folder = f"{args.config.layout.root}/live/{args.table}"
+    return {"rows": job(spark, *inputs, folder, _pace(args, feeds[0])).count()}
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Send the events in a folder of CSV files to their topic."""
     feed = EVENT_FEED_NAMED[args.feed]
@@ -82,6 +103,26 @@ def load_tracks(spark: SparkSession, args: argparse.Namespace) -> Any:
     return {"loaded": store.load_new_files(layout.landing(GPS))}
 
 
+def backfill_status(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Rebuild the status history from every landed batch."""
+    layout = args.config.layout
+    history, set_aside = backfill_status_history(
+        _all_landed(spark, layout, STATUS),
+        layout.table(ORDERS).read(spark),
+        f"{layout.root}/history/status",
+        f"{layout.root}/history/status_set_aside",
+        args.day,
+    )
+    return {"events": history.count(), "set_aside": set_aside.count()}
+
+
+def version_inventory(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Merge newly landed inventory snapshots into the history of the items."""
+    layout = args.config.layout
+    table = history_table(spark, f"{layout.root}/history/inventory")
+    return {"snapshots": merge_snapshots(table, _all_landed(spark, layout, INVENTORY))}
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Run a report, check or model over a folder of raw tables and store its result."""
     result = Tally(args.name(spark, args.data))
@@ -89,6 +130,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> Any:
     return {"rows": result["rows"]}
 
 
+def _all_landed(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
+    folder = LandingFolder(spark, layout.landing(feed), feed)
+    return folder.read(folder.names(), with_file_name=True)
+
+
+def _pace(args: argparse.Namespace, feed: EventFeed) -> Pace:
+    return Pace(
+        feed.flush_seconds if args.flush_seconds is None else args.flush_seconds,
+        feed.run_seconds if args.run_seconds is None else args.run_seconds,
+        args.stop_when_drained,
+    )
+
+
 def _deployment(path: str) -> Deployment:
     try:
         return Deployment.load(path)
@@ -118,11 +172,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(export).add_argument("--only", choices=[ORDERS.name, INVENTORY.name])
 
-    options = command(land)
-    options.add_argument("feed", choices=EVENT_FEED_NAMED)
-    options.add_argument("--flush-seconds", type=float, help="default: the feed's own")
-    options.add_argument("--run-seconds", type=float, help="0 only drains; inf never stops")
-    options.add_argument("--stop-when-drained", action="store_true")
+    for job, subject, choices in ((land, "feed", EVENT_FEED_NAMED), (watch, "table", LIVE_TABLES)):
+        options = command(job)
+        options.add_argument(subject, choices=choices)
+        options.add_argument("--flush-seconds", type=float, help="default: the feed's own")
+        options.add_argument("--run-seconds", type=float, help="0 only drains; inf never stops")
+        options.add_argument("--stop-when-drained", action="store_true")
 
     options = command(publish)
     options.add_argument("feed", choices=EVENT_FEED_NAMED)
@@ -135,6 +190,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(run)
     command(load_tracks)
+    command(version_inventory)
+    command(backfill_status).add_argument(
+        "--day", type=date.fromisoformat, action="append", help="only this day; may be repeated"
+    )
 
     options = command(query, deployed=False)
     options.add_argument("name", type=_entry_point, help="such as reports.sales.revenue_rollup")

@@ -11,15 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.cleaning.deliveries import PING_MATCH_SECONDS
-from doorstep.cleaning.gps import MAX_SPEED, leg_speed, with_legs
+from doorstep.cleaning.gps import (
+    MAX_SPEED,
+    SHIFT,
+    SHIFT_GAP_SECONDS,
+    STILL_METRES,
+    leg_speed,
+    shift_slots,
+    with_legs,
+)
 from doorstep.dataset import Dataset
 from doorstep.functions.columns import translated
 from doorstep.functions.geo import cell_key, grid_cell, zero_position
 from doorstep.functions.times import time_slot
 from doorstep.operators.asof import nearest_join
 from doorstep.operators.frames import lookup_join, union_all
-from doorstep.operators.sequences import session_slots
-from doorstep.reports.tracks import SHIFT_GAP_SECONDS, STILL_METRES
 from doorstep.session import cut_lineage
 
 # Each signal with its weight, which is negative if it is a low value that points to a fake. Honest
@@ -39,8 +45,6 @@ SMALLEST_SPREAD = 0.05
 QUARTILES_IN_DEVIATIONS = 1.349
 SUSPECT_SCORE = 8
 
-_SHIFT = ["courier_id", "session_start", "session_end"]
-
 
 def score_shifts(points: DataFrame, events: DataFrame) -> DataFrame:
     """Each shift with its ``spoof_score``, in standard deviations, and the ``main_signal`` for it.
@@ -60,13 +64,12 @@ def score_shifts(points: DataFrame, events: DataFrame) -> DataFrame:
     excess = F.greatest(deviation * translated("signal", SIGNALS), F.lit(0))
     return (
         lookup_join(signals, norms, ["signal"])
-        .groupBy(*_SHIFT, "point_count")
+        .groupBy(SHIFT)
         .agg(
             F.sqrt(F.sum(excess * excess)).alias("spoof_score"),
             F.max_by("signal", F.nullif(excess, F.lit(0))).alias("main_signal"),
         )
         .withColumn("suspected", F.col("spoof_score") >= SUSPECT_SCORE)
-        .withColumnsRenamed({"session_start": "shift_start", "session_end": "shift_end"})
     )
 
 
@@ -87,11 +90,11 @@ def _per_shift_and_signal(observations: DataFrame, points: DataFrame) -> DataFra
         )
 
     return (
-        session_slots(points, "courier_id", "event_time", SHIFT_GAP_SECONDS)
+        shift_slots(points)
         .join(per_slot, ["courier_id", "slot"])
-        .groupBy(_SHIFT)
-        .agg(F.sum("row_count").alias("point_count"), F.array(*map(summary, SIGNALS)).alias("all"))
-        .select(*_SHIFT, "point_count", F.inline("all"))
+        .groupBy(SHIFT)
+        .agg(F.array(*map(summary, SIGNALS)).alias("all"))
+        .select(*SHIFT, F.inline("all"))
     )
 
 

@@ -14,7 +14,7 @@ from doorstep.functions.times import plus_seconds, seconds_between, slots_betwee
 from doorstep.operators.frames import union_all
 from doorstep.operators.sequences import SLICE_SECONDS
 
-PROBES_PER_LANE = 1_000_000
+PROBES_PER_LANE = 250_000
 MAX_CROWDED_SLICES = 10_000
 
 

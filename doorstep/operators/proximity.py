@@ -7,17 +7,15 @@ surface, so looking one radius ahead on each axis misses nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions.columns import once
 from doorstep.functions.geo import EARTH_RADIUS_M, distance_m
 from doorstep.functions.times import plus_seconds, seconds_between, slots_between, time_slot
 from doorstep.operators.frames import top_per_key, union_all
 from doorstep.session import cut_lineage
 
-CUBE = ["cube_x", "cube_y", "cube_z"]
-BUCKET = [*CUBE, "slot"]
-
 SIGHTING_SLOT_SECONDS = 120
 
 # A search starts with a smaller radius if a bucket of the full one holds more rows than this.
@@ -26,19 +24,28 @@ RADIUS_STEP = 8
 SMALLEST_RADIUS_M = 5
 
 
-def with_cubes(rows: DataFrame, lat: str, lon: str, side_m: float, reach_m: float = 0) -> DataFrame:
-    """Add the cube that holds each row, or a copy of the row for every cube within ``reach_m``."""
+def with_buckets(
+    rows: DataFrame, lat: str, lon: str, slot: Column, side_m: float, reach_m: float = 0
+) -> DataFrame:
+    """Add the ``bucket`` of each row's cube and ``slot``, or one for every cube within ``reach_m``.
+
+    A bucket is one number, which sorts fast, made of the low bits of four. Buckets far apart may
+    share it, so a join must still check distance and time; neighbouring ones never do.
+    """
     ring = F.cos(F.radians(lat))
-    axes = (ring * F.cos(F.radians(lon)), ring * F.sin(F.radians(lon)), F.sin(F.radians(lat)))
-    scale = EARTH_RADIUS_M / side_m
-    rows = rows.withColumns({name: axis * scale for name, axis in zip(CUBE, axes)})
-    if not reach_m:
-        return rows.withColumns({name: F.floor(name) for name in CUBE})
+    axes = {
+        "_x": ring * F.cos(F.radians(lon)),
+        "_y": ring * F.sin(F.radians(lon)),
+        "_z": F.sin(F.radians(lat)),
+    }
+    rows = rows.withColumns({name: axis * (EARTH_RADIUS_M / side_m) for name, axis in axes.items()})
     reach = (reach_m + 0.001) / side_m
-    for name in CUBE:
+    for name in axes:
         span = F.sequence(F.floor(F.col(name) - reach), F.floor(F.col(name) + reach))
-        rows = rows.withColumn(name, F.explode(span))
-    return rows
+        rows = rows.withColumn(name, F.explode(span) if reach_m else F.floor(name))
+    parts = ["_slot", *axes]
+    bucket = " | ".join(f"shiftleft({name} & 65535, {16 * n})" for n, name in enumerate(parts))
+    return rows.withColumn("_slot", slot).withColumn("bucket", once(F.expr(bucket))).drop(*parts)
 
 
 def close_pairs(points: DataFrame, key: str, metres: float, seconds: int) -> DataFrame:
@@ -49,27 +56,23 @@ def close_pairs(points: DataFrame, key: str, metres: float, seconds: int) -> Dat
     """
     side, slot = 6 * metres, 3 * seconds
     ahead = slots_between("event_time", plus_seconds("event_time", seconds), slot)
-    earlier = with_cubes(points, "lat", "lon", side, metres).withColumn("slot", F.explode(ahead))
-    later = (
-        with_cubes(points, "lat", "lon", side)
-        .withColumn("slot", time_slot("event_time", slot))
-        .withColumnsRenamed({name: f"other_{name}" for name in points.columns})
-    )
+    earlier = with_buckets(points, "lat", "lon", F.explode(ahead), side, metres)
+    later = with_buckets(points, "lat", "lon", time_slot("event_time", slot), side)
+    later = later.withColumnsRenamed({name: f"other_{name}" for name in points.columns})
     wait = seconds_between("event_time", "other_event_time")
     own, other = F.col(key), F.col(f"other_{key}")
     return (
-        earlier.join(later, BUCKET)
+        earlier.join(later, "bucket")
         .where((own != other) & wait.between(0, seconds) & ((wait > 0) | (own < other)))
         .where(distance_m("lat", "lon", "other_lat", "other_lon") <= metres)
-        .drop(*BUCKET)
+        .drop("bucket")
     )
 
 
 def search_radii(points: DataFrame, metres: float) -> list[float]:
     """Growing radii up to ``metres``, the first small enough for the densest place and time."""
-    buckets = with_cubes(points, "lat", "lon", 2 * metres).groupBy(
-        *CUBE, time_slot("event_time", SIGHTING_SLOT_SECONDS)
-    )
+    slot = time_slot("event_time", SIGHTING_SLOT_SECONDS)
+    buckets = with_buckets(points, "lat", "lon", slot, 2 * metres).groupBy("bucket")
     crowd = buckets.count().agg(F.max("count")).first()[0] or 0
     radii = [metres]
     while crowd > CROWDED_BUCKET and radii[0] / RADIUS_STEP >= SMALLEST_RADIUS_M:
@@ -88,16 +91,15 @@ def nearest_others(
     inclusive. Probes that find enough within one radius are done; only the others search the next,
     so a probe in a crowd is compared with its neighbours and not with the whole town.
     """
-    slots = slots_between("event_time", "until", SIGHTING_SLOT_SECONDS)
-    slotted = sightings.withColumn("slot", F.explode(slots))
-    probes = probes.withColumn("slot", time_slot("probe_time", SIGHTING_SLOT_SECONDS))
+    held_slots = F.explode(slots_between("event_time", "until", SIGHTING_SLOT_SECONDS))
+    probe_slot = time_slot("probe_time", SIGHTING_SLOT_SECONDS)
     if len(radii) > 1:
-        slotted, probes = cut_lineage(slotted), cut_lineage(probes)
+        sightings, probes = cut_lineage(sightings), cut_lineage(probes)
 
     def search(searching: DataFrame, radius: float) -> DataFrame:
         candidates = (
-            with_cubes(searching, "probe_lat", "probe_lon", 2 * radius, radius)
-            .join(with_cubes(slotted, "lat", "lon", 2 * radius), BUCKET)
+            with_buckets(searching, "probe_lat", "probe_lon", probe_slot, 2 * radius, radius)
+            .join(with_buckets(sightings, "lat", "lon", held_slots, 2 * radius), "bucket")
             .where(F.col("probe_time").between(F.col("event_time"), F.col("until")))
             .where(F.col(key) != F.col("probe_key"))
             .withColumn("distance_m", distance_m("probe_lat", "probe_lon", "lat", "lon"))

@@ -117,27 +117,22 @@ def session_slots(rows: DataFrame, key: str, time: str, gap: int) -> DataFrame:
     """Cut each key's times into sessions at every gap of more than ``gap`` seconds.
 
     No such gap fits into a slot that is ``gap`` seconds long, so rows are counted per slot and
-    only slots are sorted. The result has one row per key and ``slot``, with its ``row_count`` and
-    its ``session_start`` and ``session_end``. A session has rows in every slot that it spans.
+    only slots are sorted. The result has one row per key and ``slot``, with ``session_start``,
+    ``session_end`` and ``session_rows``. A session has rows in every slot that it spans.
     """
     in_order = Window.partitionBy(key).orderBy("slot")
-    backwards = Window.partitionBy(key).orderBy(F.desc("slot"))
+    session = Window.partitionBy(key, "session_start")
     continues = seconds_between(F.lag("last").over(in_order), "first") <= gap
-    goes_on = seconds_between("last", F.lead("first").over(in_order)) <= gap
     return (
         rows.groupBy(key, time_slot(time, gap).alias("slot"))
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("row_count"))
-        .withColumns(
-            {
-                "opens": F.when(continues, None).otherwise(F.col("first")),
-                "closes": F.when(goes_on, None).otherwise(F.col("last")),
-            }
-        )
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
+        .withColumn("session_start", F.max("opens").over(in_order))
         .select(
             key,
             "slot",
-            "row_count",
-            F.max("opens").over(in_order).alias("session_start"),
-            F.min("closes").over(backwards).alias("session_end"),
+            "session_start",
+            F.max("last").over(session).alias("session_end"),
+            F.sum("rows").over(session).alias("session_rows"),
         )
     )

@@ -34,6 +34,7 @@ def merge_snapshots(table: VersionedTable, landed: DataFrame) -> int:
     A version is a run of consecutive snapshots that hold the item with equal values. A snapshot
     may come late: the versions that reach past it are unfolded into their snapshots and cut anew.
     """
+    # One name and stamp for each file: no more than a listing of the landing folder.
     names = landed.select("file_name").distinct()
     offered = dict(names.select("*", F.unix_seconds(file_stamp("file_name"))).collect())
     loaded = table.notes.get("stamps", [])

@@ -155,7 +155,7 @@ def count_transitions(events: DataFrame) -> DataFrame:
     repeating = [F.col("status"), F.col("reports") - 1, F.lit(0.0)]
     allowed = [f"{start} {end}" for start, ends in ALLOWED_STEPS.items() for end in ends]
     return (
-        with_neighbours(moments, "order_id", "event_time", ["step", "status"])
+        with_neighbours(moments, "order_id", "event_time", ["step", "status", "reports"])
         .select(
             "order_id",
             F.col("status").alias("to_status"),

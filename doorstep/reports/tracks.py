@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.cleaning.gps import is_good_leg, valid_pings, with_current_status, with_legs
+from doorstep.cleaning.gps import (
+    SHIFT,
+    SHIFT_GAP_SECONDS,
+    STILL_METRES,
+    is_good_leg,
+    shift_slots,
+    valid_pings,
+    with_current_status,
+    with_legs,
+)
 from doorstep.cleaning.status import of_known_orders
 from doorstep.dataset import Dataset
 from doorstep.feeds import GPS
 from doorstep.functions.columns import sum_or_zero
 from doorstep.functions.geo import zero_position
 from doorstep.functions.times import MINUTE, seconds_between, slots_between, time_slot, utc_day
-from doorstep.operators.frames import lookup_join, union_all
+from doorstep.operators.frames import union_all
 from doorstep.operators.proximity import close_pairs
-from doorstep.operators.sequences import session_slots
 
-SHIFT_GAP_SECONDS = 30 * MINUTE
-STILL_METRES = 30
 SHORTEST_STOP_SECONDS = 5 * MINUTE
 CONTACT_METRES = 50
 CONTACT_SECONDS = 60
@@ -59,23 +65,15 @@ def courier_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_shifts(points: DataFrame, events: DataFrame) -> DataFrame:
     """One row per working shift, which half an hour of silence ends, with its delivered orders."""
-    shift = ["courier_id", "session_start", "session_end"]
-    slots = session_slots(points, "courier_id", "event_time", SHIFT_GAP_SECONDS)
     handovers = events.where(F.col("status") == "delivered").withColumn(
         "slot", time_slot("event_time", SHIFT_GAP_SECONDS)
     )
-    delivered = (
-        lookup_join(handovers, slots, ["courier_id", "slot"], "inner")
-        .where(F.col("event_time").between(F.col("session_start"), F.col("session_end")))
-        .groupBy(shift)
-        .agg(F.count_distinct("order_id").alias("delivered"))
-    )
+    in_shift = F.col("event_time").between(F.col("shift_start"), F.col("shift_end"))
     return (
-        slots.groupBy(shift)
-        .agg(F.sum("row_count").alias("point_count"))
-        .join(delivered, shift, "left")
-        .fillna({"delivered": 0})
-        .withColumnsRenamed({"session_start": "shift_start", "session_end": "shift_end"})
+        shift_slots(points)
+        .join(handovers, ["courier_id", "slot"], "left")
+        .groupBy(SHIFT)
+        .agg(F.count_distinct(F.when(in_shift, F.col("order_id"))).alias("delivered"))
     )
 
 

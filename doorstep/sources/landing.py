@@ -20,8 +20,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from doorstep.feeds import Feed
+from doorstep.functions.columns import named
 from doorstep.functions.csv_text import ends_inside_quotes
 from doorstep.functions.numbers import typed_value
 from doorstep.functions.times import STAMP_PATTERN
@@ -37,13 +39,15 @@ ROWS_PER_PART = 2_000_000
 LARGE_FILE_BYTES = 128 * 2**20
 CONCURRENT_LOOKUPS = 16
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
+# Quotes are doubled and nothing else is special; by default Spark would swallow NUL characters.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"}
 
 
 def snapshot_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of CSV with a header, doubled quotes and untrimmed cells."""
     return rows.write.options(
         **_DIALECT,
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_PART,
@@ -131,13 +135,8 @@ class LandingFolder:
 
     def read_inferred(self, name: str) -> DataFrame:
         """One snapshot with the types that its values suggest, at the price of a second pass."""
-        return self.spark.read.options(timeZone="UTC", preferDate=False).csv(
-            literal_path(self._folder.path_of(name)),
-            header=True,
-            escape='"',
-            multiLine=True,
-            inferSchema=True,
-        )
+        reader = self.spark.read.options(**_DIALECT, multiLine=True, preferDate=False)
+        return reader.csv(literal_path(self._folder.path_of(name)), inferSchema=True)
 
     def _candidates(self) -> list[str]:
         return [name for name in self._folder.names() if name.endswith(SUFFIX)]
@@ -171,11 +170,11 @@ class LandingFolder:
         self, names: Sequence[str], shape: _Shape, keep_extra: bool, with_file_name: bool
     ) -> DataFrame:
         header, flat, splittable = shape
-        rows = self.spark.read.options(**_DIALECT, multiLine=not splittable).csv(
+        rows = self.spark.read.options(**_DIALECT, lineSep="\n", multiLine=not splittable).csv(
             [literal_path(self._folder.path_of(name)) for name in names],
-            schema=", ".join(f"cell_{position} string" for position in range(len(header))),
+            schema=_text_schema(header),
         )
-        cells = [F.col(name) for name in rows.columns]
+        cells = [named(name) for name in rows.columns]
         if flat:
             # Other writers may end some or all lines in CRLF, which leaves a CR on the last cell.
             rows = rows.where(~cells[0].eqNullSafe("\r"))
@@ -201,6 +200,13 @@ def _look_up(question: Callable[[str], Any], names: Sequence[str]) -> list[Any]:
         return list(pool.map(question, names))
 
 
+def _text_schema(header: Sequence[str]) -> StructType:
+    """A text column for each header cell; they are numbered if Spark cannot take the names."""
+    usable = {name.lower() for name in header if name and not name.startswith("_")}
+    names = header if len(usable) == len(header) else map(str, range(len(header)))
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _typed(cell: Column, kind: str, flat: bool) -> Column:
     """Spark wrote the doubles in a directory itself, so there NaN and infinity are real values."""
     return cell.try_cast(kind) if kind == "double" and not flat else typed_value(cell, kind)

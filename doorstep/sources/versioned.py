@@ -48,25 +48,34 @@ class Version:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    schema: dict[str, Any] | None = None
 
 
 class VersionedTable:
-    """A table at ``path``, split by the text that the ``partition`` expression gives each row."""
+    """A table at ``path``, split by the text that the ``partition`` expression gives each row.
+
+    A reader needs only the path: ``VersionedTable(spark, path).read()``.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str | None = None,
         partition: Column | None = None,
     ):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = partition
         self._data = Folder(spark, f"{path}/data")
         self._log = Folder(spark, f"{path}/versions")
         published = self._log.names()
         self._head = self._load(published[-1]) if published else Version()
+        if schema:
+            self.schema = StructType.fromDDL(schema)
+        elif published:
+            self.schema = StructType.fromJson(self._head.schema)
+        else:
+            raise FileNotFoundError(f"there is no table at {path}")
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -78,7 +87,7 @@ class VersionedTable:
         return set(self._head.folders)
 
     def touched_by(self, rows: DataFrame) -> set[str]:
-        """The stored partitions in which any of ``rows`` belongs."""
+        """The stored partitions in which any of ``rows`` belongs; only their labels are fetched."""
         if self._partition is None or not self.partitions:
             return self.partitions
         labels = rows.select(self._partition).distinct().collect()
@@ -114,7 +123,8 @@ class VersionedTable:
         written = self._write(rows)
         for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, ()), folder]
-        version = Version(self._head.number + 1, folders, {**self.notes, **notes})
+        notes = {**self.notes, **notes}
+        version = Version(self._head.number + 1, folders, notes, self.schema.jsonValue())
         self._log.create(f"{version.number:012d}.json", json.dumps(asdict(version)).encode())
         self._head = version
         return set(written)

@@ -34,11 +34,11 @@ DELIVERY_DEADLINE_SECONDS = 20 * MINUTE
 
 def curate_status_stream(
     spark: SparkSession, topic: Topic, orders: DataFrame, folder: str, pace: Pace = DRAIN
-) -> tuple[DataFrame, DataFrame]:
-    """Append each real event of the curated ``orders`` once; return the events and the rest.
+) -> DataFrame:
+    """Append each real event of the curated ``orders`` once.
 
-    The rest are the deliveries that were set aside: rejected, of an unknown order or without a
-    time, each with that ``reason``.
+    Deliveries that are rejected, of an unknown order or without a time go to the table
+    ``set_aside``, each with that ``reason``.
     """
     events = VersionedTable(spark, f"{folder}/events", EVENT_SCHEMA, by_day("event_time"))
     set_aside = VersionedTable(
@@ -63,7 +63,7 @@ def curate_status_stream(
 
     with cached(orders.select("order_id")) as order_ids:
         consume(decoded_stream(spark, topic, STATUS), append, folder, pace)
-    return events.read(), set_aside.read()
+    return events.read()
 
 
 def track_order_states(
@@ -163,8 +163,7 @@ def stream_curated_status(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     folder = scratch_folder(spark, "curated-status")
     orders = clean_orders(data.live_orders)
-    events, _ = curate_status_stream(spark, data.topic(STATUS), orders, folder)
-    return events
+    return curate_status_stream(spark, data.topic(STATUS), orders, folder)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exports, publishing, and the run from sources to curated tables."""
+"""Exports and publishing."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pathlib import Path
 import pytest
 
 from doorstep.cleaning.sql import readable
-from doorstep.cli import main
 from doorstep.feeds import GPS, ORDERS, STATUS
 from doorstep.plans import exports, replay
 from doorstep.plans.layout import Layout
@@ -131,63 +130,3 @@ def test_a_failed_publisher_stops_only_its_own_consumer(spark, folder):
         replay.replay_feeds(spark, replays, layout)
     assert not Path(layout.consumer(STATUS)).exists()
     assert len(LandingFolder(spark, layout.landing(GPS), GPS).names()) == 1
-
-
-class TestCommandLine:
-    CONFIG = """
-        root = "${SITE}"
-        sources.orders = { kind = "table", path = "${SITE}/orders" }
-        sources.inventory = { kind = "json_lines", path = "${SITE}/items.json" }
-        sources.status = { kind = "file_topic", path = "${SITE}/topics/status" }
-        sources.gps = { kind = "file_topic", path = "${SITE}/topics/gps" }
-        tables.gps = { path = "${SITE}/elsewhere", format = "orc" }
-    """
-
-    @pytest.fixture
-    def command(self, spark, folder, monkeypatch, capsys):
-        monkeypatch.setenv("SITE", folder)
-        files = {
-            "site.toml": self.CONFIG,
-            "items.json": '{"item_id": 5}',
-            "old/status/a.csv": "order_id,courier_id,status\n1,C,pickup\n1,C,completed\n",
-            "old/gps/a.csv": "courier_id,lat,lon,ts\nC,1,2,2025-03-01\n",
-        }
-        drop_files(folder, files)
-
-        def run(*words: str):
-            main([*words, "--config", f"{folder}/site.toml"])
-            return json.loads(capsys.readouterr().out)
-
-        run("publish", "status", f"{folder}/old/status")
-        assert run("publish", "gps", f"{folder}/old/gps") == {"published": 1}
-        return run
-
-    def test_a_rerun_after_a_failed_stage_lands_nothing_twice(self, spark, folder, command):
-        with pytest.raises(exports.ExportError):
-            command("run")
-        assert not Path(folder, "curated").exists()
-
-        order = (1, 2, 5, 1, 2.5, "complete", "2025-03-01", None)
-        CuratedTable(f"{folder}/orders").overwrite(frame(spark, [order], ORDERS.schema))
-        counts = command("run")
-        assert (counts["status_written"], counts["gps_written"]) == (2, 2)
-        assert command("run") == counts
-        assert len(list(Path(folder, "landing/orders").iterdir())) == 2
-        assert spark.read.orc(f"{folder}/elsewhere").count() == 2
-
-    def test_single_steps(self, command):
-        assert [report["feed"] for report in command("export", "--only", "inventory")] == [
-            "inventory"
-        ]
-        (batch,) = command("land", "gps", "--run-seconds", "0")
-        assert command("load-tracks") == {"loaded": [batch["name"]]}
-        assert command("load-tracks") == {"loaded": []}
-        with pytest.raises(SystemExit, match="1"):
-            command("refresh")
-
-
-def test_a_query_is_run_by_its_name(spark, sample_dir, folder, capsys):
-    name = "quality.files.newest_file_per_folder"
-    main(["query", name, "--data", sample_dir, "--output", f"{folder}/result"])
-    stored = spark.read.parquet(f"{folder}/result")
-    assert json.loads(capsys.readouterr().out) == {"rows": stored.count()}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,16 @@ def test_snapshots_keep_every_value(spark, folder):
     assert_same_rows(landing.read([landing.newest()]), rows)
 
 
+def test_snapshots_keep_random_texts_across_read_buffers(spark, folder):
+    rng = random.Random(4)
+    alphabet = '",\\\r\n \t#\0aé\ufeff'
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 12))) for _ in range(100_001)]
+    rows = [(text, 1.0, None, other) for text, other in pairwise(texts)]
+    landing = LandingFolder(spark, folder, GPS)
+    snapshot = landing.write(frame(spark, rows, GPS.schema).coalesce(1))
+    assert rows_of(landing.read([snapshot.name])) == rows
+
+
 def test_two_snapshots_of_one_second_are_both_kept(spark, folder):
     landing = LandingFolder(spark, folder, STATUS)
     for order_id in (1, 2):

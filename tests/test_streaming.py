@@ -15,6 +15,7 @@ from doorstep.dataset import Dataset
 from doorstep.feeds import GPS, INVENTORY, STATUS
 from doorstep.sources.landing import LandingFolder
 from doorstep.sources.topics import MESSAGE_SCHEMA, FileTopic
+from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming import couriers, landing, orders, sql
 from doorstep.streaming.landing import dead_letter_table, land_events
 from doorstep.streaming.pairing import pair_events_with_pings
@@ -32,7 +33,7 @@ def on_topic(job, feed):
 
 def curated(live: Dataset, whole: Dataset, folder: str):
     known = clean_orders(whole.live_orders)
-    return orders.curate_status_stream(live.spark, live.topic(STATUS), known, folder)[0]
+    return orders.curate_status_stream(live.spark, live.topic(STATUS), known, folder)
 
 
 def paired(live: Dataset, _, folder: str):
@@ -92,7 +93,7 @@ def test_shuffled_pieces_and_a_stop_midway(
     ],
     ids=["gaps", "pairs", "notices"],
 )
-def test_pieces_in_order_leave_old_days_closed(spark, sample_dir, folder, job, statement):
+def test_pieces_in_order_of_arrival(spark, sample_dir, folder, job, statement):
     live, whole = Dataset(spark, f"{folder}/live"), Dataset(spark, sample_dir)
     arrival = {
         "status_messages": "publish_time",
@@ -123,6 +124,18 @@ def send(spark, topic):
     return write
 
 
+def test_unusable_deliveries_are_set_aside_with_their_reason(spark, topic, send, folder):
+    event = b'{"order_id": 1, "status": "pickup", "ts": "2025-03-01T10:00:00Z"}'
+    respelled = b'{"order_id": "1", "status": "COLLECTED", "ts": "2025-03-01T12:00:00+02:00"}'
+    send(event, b'{"order_id": 2}')
+    send(event, respelled, b'{"order_id": 1}', b"")
+    known = frame(spark, [(1,)], "order_id bigint")
+    events = orders.curate_status_stream(spark, topic, known, folder)
+    assert rows_of(events) == [(1, None, "picked_up", utc("2025-03-01 10:00"))]
+    reasons = VersionedTable(spark, f"{folder}/set_aside").read().select("reason")
+    assert_same_rows(reasons, [("unknown_order",), ("unreadable_time",), ("empty",)])
+
+
 def test_an_alert_is_raised_by_silence_and_withdrawn_by_a_late_event(spark, topic, send, folder):
     def alerts() -> list[tuple]:
         return rows_of(orders.watch_overdue_deliveries(spark, topic, folder))
