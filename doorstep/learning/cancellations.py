@@ -79,11 +79,11 @@ def backtest_cancellations(
         coming = coming.withColumn("cancel_probability", F.lit(None).cast("double"))
     scored = cut_lineage(coming.select("order_id", "cancelled", "cancel_probability"))
 
-    judged = scored.dropna().withColumn("label", F.col("cancelled").cast("double"))
-    predicted, observed = judged.agg(F.avg("cancel_probability"), F.avg("label")).first()
+    decided = scored.dropna().withColumn("label", F.col("cancelled").cast("double"))
+    predicted, observed = decided.agg(F.avg("cancel_probability"), F.avg("label")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability")
     quality = {
-        "area_under_roc": None if observed in (None, 0, 1) else evaluator.evaluate(judged),
+        "area_under_roc": None if observed in (None, 0, 1) else evaluator.evaluate(decided),
         "predicted_share": predicted,
         "cancelled_share": observed,
     }

@@ -21,7 +21,7 @@ from doorstep.functions.numbers import finite_or_null
 from doorstep.operators.frames import lookup_join
 from doorstep.session import cut_lineage
 
-# The entry points learn from the time before this and are judged on the time after.
+# The entry points learn from the time before this and are measured on the time after.
 DEFAULT_CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 
 EFFECT_SCHEMA = "grouping string, member string, excess double, examples bigint"

@@ -98,8 +98,8 @@ def lookup_join(
     """Join ``facts``, in which one key may be hot, to a ``dimension`` with few rows per key.
 
     Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the hot
-    partitions of the facts. It can only split a join that reads both sides straight from a
-    shuffle, which is not so for a side that was just grouped by the key. Hence the fresh keys.
+    partitions of the facts. It will not split a join that shares its shuffle with a grouping by
+    the same key, before or after it. So the key is made a fresh column on all three sides.
     """
     fresh_key = {keys[0]: once(keys[0])}
     theirs = {key: f"_their_{key}" for key in keys}
@@ -109,7 +109,7 @@ def lookup_join(
         matches if condition is None else [*matches, condition],
         how,
     )
-    return joined.drop(*theirs.values())
+    return joined.drop(*theirs.values()).withColumns(fresh_key)
 
 
 def repeat_rows(rows: DataFrame, copies: str, spread: bool = False) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.dataset import Dataset
-from doorstep.feeds import FEEDS, GPS, INVENTORY, STATUS, EventFeed
+from doorstep.feeds import FEEDS, GPS, INVENTORY, ORDERS, STATUS, EventFeed
 from doorstep.operators.frames import union_all
-from doorstep.plans.exports import export_sources
+from doorstep.plans.exports import export_orders, export_sources
 from doorstep.plans.layout import Layout
-from doorstep.plans.refresh import Counts, refresh_all
+from doorstep.plans.refresh import Counts, refresh_all, refresh_orders
 from doorstep.session import scratch_folder, side_by_side
 from doorstep.sources.databases import Source
 from doorstep.sources.topics import Topic
@@ -63,6 +63,14 @@ def summarize_curated(spark: SparkSession, layout: Layout) -> DataFrame:
     return labelled.groupBy("table_name", "label").agg(F.count("*").alias("row_count"))
 
 
+def orders_inferred_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the order table and curate it with inferred types, as if its schema were unknown."""
+    layout = Layout(scratch_folder(spark, "inferred-orders"))
+    export_orders(spark, Dataset(spark, data_dir).source("orders_source"), layout)
+    refresh_orders(spark, layout, infer_types=True)
+    return layout.table(ORDERS).read(spark)
+
+
 def sources_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything into empty folders and summarise the curated tables."""
     data = Dataset(spark, data_dir)

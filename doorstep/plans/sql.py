@@ -22,6 +22,8 @@ PUBLISH_AND_LAND_EVENTS_SQL = statement(f"""
     GROUP BY ALL
 """)
 
+ORDERS_INFERRED_REFRESH_SQL = statement("SELECT * FROM live_orders")
+
 SOURCES_TO_CURATED_SQL = statement(f"""
     WITH live_status AS {cleaned_status("live_status_rows", "live_orders")}
     SELECT table_name, label, count(*) AS row_count

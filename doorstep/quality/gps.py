@@ -13,6 +13,7 @@ from doorstep.functions.columns import sum_or_zero
 from doorstep.functions.geo import distance_m, valid_position, zero_position
 from doorstep.functions.times import readable_time, seconds_between
 from doorstep.operators.sequences import with_neighbours
+from doorstep.session import cut_lineage
 
 
 def count_faults(raw: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def predict_fanout(raw_pings: DataFrame, curated_events: DataFrame) -> DataFrame
     """How many rows each courier adds to the curated GPS table, from counts alone."""
     pings = raw_pings.where(valid_position()).groupBy("courier_id").agg(F.count("*").alias("pings"))
     events = curated_events.groupBy("courier_id").agg(F.count("*").alias("status_events"))
-    sizes = (
+    sizes = cut_lineage(
         pings.join(events, "courier_id", "left")
         .fillna({"status_events": 0})
         .withColumn("output_rows", F.col("pings") * F.greatest("status_events", F.lit(1)))

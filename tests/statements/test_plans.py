@@ -16,6 +16,7 @@ from tests.comparing import assert_matches_statement
 
 STATEMENTS = {
     compaction.compact_gps_files: sql.COMPACT_GPS_FILES_SQL,
+    end_to_end.orders_inferred_refresh: sql.ORDERS_INFERRED_REFRESH_SQL,
     end_to_end.sources_to_curated: sql.SOURCES_TO_CURATED_SQL,
     exports.inventory_export: sql.INVENTORY_EXPORT_SQL,
     exports.orders_export: sql.ORDERS_EXPORT_SQL,

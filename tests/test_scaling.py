@@ -66,7 +66,7 @@ def test_joins_by_time_and_place_are_equi_joins_in_the_jvm(spark, sample_dir, pl
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "Python", "Arrow"))
 
 
-def test_a_lookup_splits_a_hot_key(awkward_session, plan_of):
+def test_a_lookup_between_groupings_still_splits_a_hot_key(awkward_session, plan_of):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -76,9 +76,9 @@ def test_a_lookup_splits_a_hot_key(awkward_session, plan_of):
     facts = numbers.withColumn("key", F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0))
     dimension = awkward_session.range(500).groupBy(F.col("id").alias("key")).count()
     with session_options(awkward_session, small_limits):
-        joined = lookup_join(facts, dimension, ["key"])
-        assert len(joined.collect()) == 20_000
-        assert "skew=true" in plan_of(joined)
+        regrouped = lookup_join(facts, dimension, ["key"]).groupBy("key").sum("id", "count")
+        assert len(regrouped.collect()) == 400
+        assert "skew=true" in plan_of(regrouped)
 
 
 @pytest.fixture
