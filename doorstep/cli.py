@@ -14,15 +14,14 @@ from datetime import date
 from pkgutil import resolve_name
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from doorstep.deployment import Deployment, DeploymentError
-from doorstep.feeds import EVENT_FEEDS, FEEDS, GPS, INVENTORY, ORDERS, STATUS, EventFeed, Feed
+from doorstep.feeds import EVENT_FEEDS, FEEDS, GPS, INVENTORY, ORDERS, STATUS, EventFeed
 from doorstep.operators.frames import Tally
 from doorstep.plans.end_to_end import Sources, run_from_sources
 from doorstep.plans.exports import export_sources
-from doorstep.plans.item_versions import history_table, merge_snapshots
-from doorstep.plans.layout import Layout
+from doorstep.plans.item_versions import history_table, merge_landing_folder
 from doorstep.plans.refresh import refresh_all
 from doorstep.plans.replay import publish_events
 from doorstep.plans.status_history import backfill_status_history
@@ -106,8 +105,9 @@ def load_tracks(spark: SparkSession, args: argparse.Namespace) -> Any:
 def backfill_status(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Rebuild the status history from every landed batch."""
     layout = args.config.layout
+    folder = LandingFolder(spark, layout.landing(STATUS), STATUS)
     history, set_aside = backfill_status_history(
-        _all_landed(spark, layout, STATUS),
+        folder.read(folder.names(), with_file_name=True),
         layout.table(ORDERS).read(spark),
         f"{layout.root}/history/status",
         f"{layout.root}/history/status_set_aside",
@@ -120,7 +120,7 @@ def version_inventory(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Merge newly landed inventory snapshots into the history of the items."""
     layout = args.config.layout
     table = history_table(spark, f"{layout.root}/history/inventory")
-    return {"snapshots": merge_snapshots(table, _all_landed(spark, layout, INVENTORY))}
+    return {"snapshots": merge_landing_folder(table, layout.landing(INVENTORY))}
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> Any:
@@ -130,11 +130,6 @@ def query(spark: SparkSession, args: argparse.Namespace) -> Any:
     return {"rows": result["rows"]}
 
 
-def _all_landed(spark: SparkSession, layout: Layout, feed: Feed) -> DataFrame:
-    folder = LandingFolder(spark, layout.landing(feed), feed)
-    return folder.read(folder.names(), with_file_name=True)
-
-
 def _pace(args: argparse.Namespace, feed: EventFeed) -> Pace:
     return Pace(
         feed.flush_seconds if args.flush_seconds is None else args.flush_seconds,

@@ -12,6 +12,7 @@ from doorstep.dataset import Dataset
 from doorstep.feeds import INVENTORY
 from doorstep.functions.times import file_stamp
 from doorstep.session import scratch_folder
+from doorstep.sources.landing import LandingFolder, stamp_of
 from doorstep.sources.versioned import VersionedTable, by_day
 
 TRACKED = ["name", "category", "warehouse", "stock_level"]
@@ -28,6 +29,14 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
     )
 
 
+def merge_landing_folder(table: VersionedTable, landing_folder: str) -> int:
+    """Merge the new snapshots of an inventory landing folder, without opening the old ones."""
+    folder = LandingFolder(table.spark, landing_folder, INVENTORY)
+    skipped = {None, *(datetime.fromtimestamp(at, UTC) for at in table.notes.get("stamps", ()))}
+    new = folder.names(lambda name: stamp_of(name) not in skipped)
+    return merge_snapshots(table, folder.read(new, with_file_name=True))
+
+
 def merge_snapshots(table: VersionedTable, landed: DataFrame) -> int:
     """Merge the snapshots of ``landed`` whose stamps are new to ``table``; return their number.
 

@@ -12,7 +12,7 @@ from doorstep.feeds import GPS
 from doorstep.functions.columns import once
 from doorstep.functions.geo import valid_position
 from doorstep.functions.times import file_stamp, readable_time
-from doorstep.session import side_by_side
+from doorstep.session import cached, side_by_side
 from doorstep.sources.landing import LandingFolder
 from doorstep.sources.versioned import VersionedTable, by_day
 
@@ -54,7 +54,8 @@ class TrackStore:
         new, known = _new_files(self.track, folder)
         if new:
             pings = usable_pings(folder.read(new)).withColumn("copies", F.lit(1).cast("bigint"))
-            self.track.merge(pings, lambda both: track_points(both, "copies"), files=known)
+            with cached(pings):
+                self.track.merge(pings, lambda both: track_points(both, "copies"), files=known)
         return new
 
     def _set_aside_faults(self, folder: LandingFolder) -> None:

@@ -83,6 +83,25 @@ def test_with_nothing_to_learn_from_there_is_no_prediction(data, folder):
     assert errors == {"model_error": None, "baseline_error": None}
 
 
+def test_a_single_example_is_enough_to_predict_from(spark, folder):
+    described = frame(
+        spark,
+        [
+            (1, utc("2025-03-01"), utc("2025-03-01"), "W", 12, 0.7, 900.0, True),
+            (2, utc("2025-03-30"), None, None, 3, 0.0, None, None),
+        ],
+        "order_id bigint, order_ts timestamp, delivered_at timestamp, warehouse string, hour int,"
+        " size double, actual_seconds double, cancelled boolean",
+    ).withColumns(
+        dict.fromkeys(["category", "customer_id", "item_id"], F.col("order_id"))
+        | dict.fromkeys(["value", "unvalued", "sold_out", "stock_unknown"], F.lit(0.0))
+    )
+    times, _ = delivery_time.backtest_delivery_times(described, f"{folder}/times")
+    assert_same_rows(times, [(2, None, 900.0)])
+    risks, _ = cancellations.backtest_cancellations(described, f"{folder}/risks")
+    assert_same_rows(risks, [(2, None, 1.0)])
+
+
 def test_demand_beats_last_week_without_seeing_the_future(data):
     daily = cut_lineage(demand.count_daily_orders(data.orders, data.items))
     first_day = DEFAULT_CUTOFF.date()
