@@ -24,7 +24,7 @@ from doorstep.session import cut_lineage
 # The entry points learn from the time before this and are measured on the time after.
 DEFAULT_CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 
-EFFECT_SCHEMA = "grouping string, member string, excess double, examples bigint"
+EFFECT_SCHEMA = "member string, excess double, examples bigint"
 
 
 def tamed(amount: ColumnOrName, ceiling: float) -> Column:
@@ -57,7 +57,7 @@ class OrderModel:
             examples.select(F.explode(members).alias("grouping", "member"), "label")
             .groupBy("grouping", "member")
             .agg(F.sum(residual).alias("excess"), F.count("*").alias("examples"))
-            .write.parquet(f"{path}/effects")
+            .write.parquet(f"{path}/effects", partitionBy="grouping")
         )
         # An example's own label is taken out of its groups, or small groups would look prophetic.
         featured = self._with_features(examples, path, residual, 1)
@@ -73,9 +73,10 @@ class OrderModel:
     def _with_features(
         self, rows: DataFrame, path: str, own_excess: Column, own_examples: int
     ) -> DataFrame:
-        effects = rows.sparkSession.read.schema(EFFECT_SCHEMA).parquet(f"{path}/effects")
+        """Each grouping is read on its own, so that Spark sees which of them are small."""
+        reader = rows.sparkSession.read.schema(EFFECT_SCHEMA)
         for name, prior in self.groups.items():
-            known = effects.where(F.col("grouping") == name).select(
+            known = reader.parquet(f"{path}/effects/grouping={name}").select(
                 F.col("member").try_cast(rows.schema[name].dataType).alias(name),
                 "excess",
                 "examples",

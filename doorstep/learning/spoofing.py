@@ -62,8 +62,9 @@ def score_shifts(points: DataFrame, events: DataFrame) -> DataFrame:
     spread = F.greatest((high - low) / QUARTILES_IN_DEVIATIONS, F.lit(SMALLEST_SPREAD))
     deviation = (F.col("mean") - usual) / F.sqrt(spread * spread + F.col("noise") / F.col("count"))
     excess = F.greatest(deviation * translated("signal", SIGNALS), F.lit(0))
+    # There is one row of norms for each of the fixed signals.
     return (
-        lookup_join(signals, norms, ["signal"])
+        signals.join(F.broadcast(norms), "signal")
         .groupBy(SHIFT)
         .agg(
             F.sqrt(F.sum(excess * excess)).alias("spoof_score"),

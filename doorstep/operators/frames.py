@@ -63,12 +63,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def widened(scan: DataFrame) -> DataFrame:
-    """A scan, dealt out to more tasks if it has too few splits to keep the cores busy.
+    """A scan, dealt out to more tasks if it has too few files to keep the cores busy.
 
-    Worth it before parsing or writing JSON. A large input has enough splits and is not shuffled.
+    Worth it before parsing or writing JSON. A large input has enough files and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.hint("rebalance") if len(scan.inputFiles()) * 2 <= cores else scan
 
 
 def top_per_key(

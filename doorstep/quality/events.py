@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.dataset import Dataset
 from doorstep.feeds import EVENT_FEEDS
+from doorstep.functions.columns import sum_or_zero
 from doorstep.functions.times import file_stamp, readable_time
 from doorstep.operators.frames import lookup_join, union_all
 
@@ -32,16 +33,17 @@ def measure_timeliness(rows: DataFrame) -> DataFrame:
         .withColumn("previous_flush", F.max("flushed_at").over(earlier))
     )
     at = F.col("event_time")
-    timed = rows.select("feed", "file_name", readable_time("ts").alias("event_time"))
+    kinds = {
+        "row_count": F.lit(True),
+        "untimed_rows": at.isNull(),
+        "late_rows": at <= F.col("previous_flush"),
+        "future_rows": at > F.col("flushed_at"),
+    }
+    instants = rows.groupBy("feed", "file_name", readable_time("ts").alias("event_time")).count()
     return (
-        lookup_join(timed, flushes, ["feed", "file_name"])
+        lookup_join(instants, flushes, ["feed", "file_name"])
         .groupBy(flushes.columns)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(at.isNull()).alias("untimed_rows"),
-            F.count_if(at <= F.col("previous_flush")).alias("late_rows"),
-            F.count_if(at > F.col("flushed_at")).alias("future_rows"),
-        )
+        .agg(*[sum_or_zero(F.when(kinds[name], F.col("count"))).alias(name) for name in kinds])
     )
 
 

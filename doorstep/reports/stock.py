@@ -9,7 +9,7 @@ from doorstep.cleaning.inventory import with_item, with_item_when_ordered
 from doorstep.dataset import Dataset
 from doorstep.feeds import INVENTORY
 from doorstep.functions.columns import sum_or_zero
-from doorstep.functions.times import DAY, HOUR, plus_seconds, seconds_between, time_slot
+from doorstep.functions.times import DAY, MINUTE, plus_seconds, seconds_between, time_slot
 from doorstep.operators.sequences import with_running_total
 
 STALE_AFTER_DAYS = 7
@@ -43,12 +43,15 @@ def stock_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_stock(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Serve each item's pending orders from its stock, oldest first and undated ones last."""
+    """Serve each item's pending orders from its stock, oldest first and undated ones last.
+
+    The queue of a popular item is summed minute by minute, and its undated end by blocks of ids.
+    """
     pending = orders.where(
         (F.col("status") == "pending") & F.col("order_id").isNotNull() & (F.col("quantity") > 0)
     ).select("order_id", "item_id", "quantity", "order_ts")
     undated = F.col("order_ts").isNull()
-    block = F.coalesce(time_slot("order_ts", HOUR), F.shiftright("order_id", 16))
+    block = F.coalesce(time_slot("order_ts", MINUTE), F.shiftright("order_id", 16))
     queued = with_running_total(
         pending,
         "item_id",
