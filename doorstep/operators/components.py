@@ -8,6 +8,7 @@ constant share of its nodes each time, and a hub is spread over tasks like any o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,19 +19,24 @@ from pyspark.sql import functions as F
 from doorstep.operators.frames import lookup_join
 from doorstep.session import cut_lineage
 
+# Later passes get no more tasks than their edges need, since fewer tasks leave fewer links.
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each ``node`` of the undirected edges ``(a, b)``, with its ``component`` and ``size``.
 
     A component is named after its smallest node. An edge from a node to itself keeps a lone node.
     """
-    mappings = []
+    mappings, tasks = [], partitions
     while True:
-        labels = cut_lineage(_contract(edges, len(mappings), partitions))
+        labels = cut_lineage(_contract(edges, len(mappings), tasks))
         mappings.append(labels.where(F.col("label") == F.col("root")).select("node", "root"))
         links = labels.where(F.col("label") != F.col("root"))
-        if links.isEmpty():
+        remaining = links.count()
+        if not remaining:
             break
+        tasks = partitions or math.ceil(remaining / EDGES_PER_TASK)
         edges = links.select(F.col("label").alias("a"), F.col("root").alias("b")).distinct()
 
     roots = mappings.pop()
@@ -46,7 +52,10 @@ def _contract(edges: DataFrame, seed: int, partitions: int | None) -> DataFrame:
     """Each node's labels, at most one from each task, and the ``root`` chosen among them."""
     kind = edges.schema["a"].dataType.simpleString()
     # Ranges keep neighbouring nodes together, so most of a component collapses in the first pass.
-    ranged = edges.repartitionByRange(*([partitions] if partitions else []), "a", "b")
+    if partitions == 1:
+        ranged = edges.repartition(1)
+    else:
+        ranged = edges.repartitionByRange(*([partitions] if partitions else []), "a", "b")
     labels = ranged.select(
         "a", "b", *[F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in "ab"]
     ).mapInArrow(_label_locally, f"node {kind}, label {kind}")

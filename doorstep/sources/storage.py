@@ -24,6 +24,11 @@ class Folder:
             spark._jsparkSession.sessionState().newHadoopConf()
         )
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know the default file system."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
