@@ -74,13 +74,16 @@ def _label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     ranks[indices] = np.concatenate([batch[f"{end}_rank"] for end in "ab" for batch in batches])
     by_rank = np.argsort(ranks)
     a, b = np.split(np.argsort(by_rank)[indices], 2)
-
-    parent = np.arange(len(by_rank))
-    while len(a):
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-        apart = parent[a] != parent[b]
-        a, b = parent[a[apart]], parent[b[apart]]
+    parent = unite(np.arange(len(by_rank)), a, b)
     nodes = ends.dictionary.take(by_rank)
     yield pa.record_batch({"node": nodes, "label": nodes.take(parent)})
+
+
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest node connected to each node, once the edges ``(a, b)`` join the ``roots``."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
