@@ -51,7 +51,7 @@ class HashArrays:
         """Store a shard's sorted keys. It appears whole, however often its task is attempted."""
         examples, numbers = distinct(row_hashes(values))
         numbers, rows = _narrowed(numbers), _narrowed(values[:, examples].T)
-        header = [len(keys), len(rows), self.width, self.check_bytes, numbers.itemsize, rows.itemsize]
+        header = [len(keys), *rows.shape, self.check_bytes, numbers.itemsize, rows.itemsize]
         high, check = (keys >> 32).astype("<u4"), keys.astype(f"<u{self.check_bytes}")
         files, folder = FileSystem.from_uri(self.uri)
         files.create_dir(folder)

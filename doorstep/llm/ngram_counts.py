@@ -63,8 +63,8 @@ class Exchange:
         reach = self.fan_out**hop
         addresses = shard_of(counts.keys, self.shards) % reach + sender // reach * reach
         # In the order of the first word, its differences are small and compress well.
-        first_word = counts.words[0] >> max(0, int(counts.words[0].max(initial=0)).bit_length() - 32)
-        order = np.argsort(addresses << 32 | first_word)
+        surplus_bits = max(0, int(counts.words[0].max(initial=0)).bit_length() - 32)
+        order = np.argsort(addresses << 32 | counts.words[0] >> surplus_bits)
         addresses = addresses[order]
         firsts = run_starts(addresses)
         planes, sizes = [], []

@@ -106,7 +106,7 @@ def _paths(suspects: DataFrame, window: int) -> DataFrame:
     leads_on &= F.lead("weight").over(along).eqNullSafe(handed_on)
     last_edge = F.when(F.col("is_last"), position).otherwise(F.lead(position).over(along))
     paths = (
-        walks.select("text_id", position, (~follows).alias("is_first"), (~leads_on).alias("is_last"))
+        walks.withColumns({"is_first": ~follows, "is_last": ~leads_on})
         .where(F.col("is_first") | F.col("is_last"))
         .withColumn("path", F.struct(position.alias("start"), (last_edge + window).alias("end")))
         .where("is_first")

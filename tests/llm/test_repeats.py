@@ -47,8 +47,8 @@ def test_sample_documents(spark, sample_dir):
 
 
 def test_a_repeat_needs_a_whole_window_and_the_layout_stays(spark):
-    rows = [(1, "one\ttwo  a b\nc three\nfour"), (2, "a  b c"), (3, "x a b y A B C"), (4, "z a b c ")]
-    result = remove_repeats(documents(spark, rows), window=3)
+    texts = ["one\ttwo  a b\nc three\nfour", "a  b c", "x a b y A B C", "z a b c "]
+    result = remove_repeats(documents(spark, list(enumerate(texts, 1))), window=3)
     assert sorted(rows_of(result.select("doc_id", "kept_text", "removed"))) == [
         (1, "one\ttwo  three\nfour", [{"start": 2, "end": 5}]),
         (2, "", [{"start": 0, "end": 3}]),
