@@ -28,7 +28,7 @@ def latest_order_rows(raw: DataFrame) -> DataFrame:
     declared = [name for name in ORDERS.columns if name in raw.columns and name != "order_ts"]
     further = [name for name in raw.columns if name not in ORDERS.columns]
     ties = [named(name).asc_nulls_last() for name in (*declared, "order_ts", *further)]
-    timed = raw.withColumn("_placed_at", _placed_at(raw))
+    timed = raw.withColumn("_placed_at", readable_time("order_ts"))
     latest = first_per_key(timed, ["order_id"], [F.desc_nulls_last("_placed_at"), *ties])
     return latest.drop("_placed_at")
 
@@ -45,7 +45,7 @@ def curate_orders(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {
             "status": mapped_status("status", ORDER_STATUSES),
-            "order_ts": _placed_at(raw),
+            "order_ts": readable_time("order_ts"),
             "total_order_value": F.col("quantity") * F.col("price").try_cast(PRICE_TYPE),
         }
     )
@@ -67,9 +67,3 @@ def dropped_order_rows(raw: DataFrame) -> DataFrame:
     )
     refused = survivors.withColumn("reason", drop_reason()).where(F.col("reason").isNotNull())
     return repeat_rows(duplicates, "_copies", spread=True).unionByName(refused)
-
-
-def _placed_at(raw: DataFrame) -> Column:
-    if dict(raw.dtypes)["order_ts"] == "timestamp":
-        return F.col("order_ts")
-    return readable_time(F.col("order_ts").cast("string"))

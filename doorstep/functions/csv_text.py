@@ -29,7 +29,8 @@ def first_record(content: ColumnOrName) -> Column:
 
 def ends_inside_quotes(line: ColumnOrName) -> Column:
     """Whether a line leaves a quoted cell open, so that its record goes on in the next line."""
-    return as_column(line).rlike(rf'^(?:{_CELL},)*+"(?:[^"]++|"")*+\z')
+    line = as_column(line)
+    return line.contains('"') & line.rlike(rf'^(?:{_CELL},)*+"(?:[^"]++|"")*+\z')
 
 
 def cells(record: ColumnOrName) -> Column:

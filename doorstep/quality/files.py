@@ -9,14 +9,12 @@ from doorstep.dataset import Dataset
 from doorstep.feeds import FEEDS, INVENTORY, ORDERS, Feed
 from doorstep.functions import csv_text
 from doorstep.functions.columns import once, translated
-from doorstep.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, typed_value
+from doorstep.functions.inference import cell_width, common_type
+from doorstep.functions.numbers import typed_value
 from doorstep.functions.times import file_stamp, readable_time
 from doorstep.sources.dropped_files import bound_records, csv_files_of
 from doorstep.sources.landing import SUFFIX
 
-# The types that a column can be inferred as, narrowest first. Each number type holds those before.
-INFERRED_TYPES = ["int", "bigint", "double", "timestamp", "string"]
-
 
 def find_newest_files(files: DataFrame) -> DataFrame:
     """Per folder, the number of CSV files and the newest of them by the stamp in its own name."""
@@ -68,28 +66,16 @@ def csv_declared_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_column_types(files: DataFrame, feed: Feed) -> DataFrame:
     """Per file and header cell, the narrowest type that fits all of the column's filled cells."""
     cell = F.col("cell")
-    whole = F.when(cell.rlike(WHOLE_NUMBER), cell).try_cast("bigint")
-    width = INFERRED_TYPES.index
-    narrowest = (
-        F.when((F.col("line") == 0) | (cell == ""), None)
-        .when(whole.between(-(2**31), 2**31 - 1), width("int"))
-        .when(whole.isNotNull(), width("bigint"))
-        .when(cell.rlike(DECIMAL_NUMBER), width("double"))
-        .when(readable_time(cell).isNotNull(), width("timestamp"))
-        .otherwise(width("string"))
-    )
-    compatible = (F.max("width") <= width("double")) | (F.min("width") == F.max("width"))
-    common = F.when(compatible, F.get(F.lit(INFERRED_TYPES), F.max("width"))).otherwise("string")
     return (
         csv_files_of(files, feed)
         .select("path", F.posexplode(csv_text.records("content")).alias("line", "record"))
         .select("path", "line", F.posexplode(csv_text.cells("record")).alias("index", "cell"))
-        .withColumn("width", narrowest)
+        .withColumn("width", F.when(F.col("line") > 0, cell_width(cell)))
         .groupBy("path", (F.col("index") + 1).alias("position"))
         .agg(
             F.max(F.when(F.col("line") == 0, cell)).alias("column_name"),
             F.count("width").alias("filled_cells"),
-            common.alias("inferred_type"),
+            common_type("width").alias("inferred_type"),
         )
         .where(F.col("column_name").isNotNull())
     )

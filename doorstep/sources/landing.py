@@ -3,6 +3,10 @@
 A snapshot is either a flat ``<name>.csv`` file from another writer or a ``<name>.csv`` directory
 of part files, which executors write and read in parallel. A directory counts only once it holds
 its ``_SUCCESS`` marker, so an unfinished snapshot is never taken for the newest.
+
+A feed lands thousands of batches a day, too many to look into one by one. So a finished snapshot
+that starts with the feed's columns is also noted in the subfolder ``_declared``, and two listings
+tell all that is needed to read any number of those.
 """
 
 from __future__ import annotations
@@ -11,12 +15,11 @@ import csv
 import io
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
-from itertools import compress
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +27,27 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from doorstep.feeds import Feed
 from doorstep.functions.columns import named
-from doorstep.functions.csv_text import ends_inside_quotes
+from doorstep.functions.csv_text import cell_named
+from doorstep.functions.inference import cell_width, common_type, inferred_value
 from doorstep.functions.numbers import typed_value
 from doorstep.functions.times import STAMP_PATTERN
 from doorstep.operators.frames import Tally, empty_frame, union_all
+from doorstep.session import session_options
+from doorstep.sources.flat_files import FlatFiles
 from doorstep.sources.storage import Folder, literal_path
 
 SUFFIX = ".csv"
 MARKER = "_SUCCESS"
+DECLARED = "_declared"
 STAMP_LAYOUT = "%Y%m%d_%H%M%S"
 
 # Quoted line breaks make a CSV file unsplittable, so the part files are kept to a task's worth.
 ROWS_PER_PART = 2_000_000
-LARGE_FILE_BYTES = 128 * 2**20
 CONCURRENT_LOOKUPS = 16
 
+# Spark's CSV reader takes this many columns unless it is told of more.
+USUAL_COLUMNS = 20_480
+
 # Quotes are doubled and nothing else is special; by default Spark would swallow NUL characters.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"}
 
@@ -72,12 +81,6 @@ class Snapshot:
     record_count: int
 
 
-class _Shape(NamedTuple):
-    header: tuple[str, ...]
-    flat: bool
-    splittable: bool
-
-
 class LandingFolder:
     """The folder in which one feed lands."""
 
@@ -85,31 +88,49 @@ class LandingFolder:
         self.spark = spark
         self.feed = feed
         self._folder = Folder(spark, path)
+        self._declared = Folder(spark, self._folder.path_of(DECLARED))
 
     def names(self, wanted: Callable[[str], bool] | None = None) -> list[str]:
         """All finished snapshots, or those with a ``wanted`` name; others are not looked into."""
-        candidates = list(filter(wanted, self._candidates()))
-        return list(compress(candidates, _look_up(self._is_finished, candidates)))
+        is_directory, declared = self._candidates(), set(self._declared.names())
+        candidates = list(filter(wanted, is_directory))
+        doubtful = [name for name in candidates if is_directory[name] and name not in declared]
+        finished = dict(zip(doubtful, _look_up(self._is_marked, doubtful)))
+        return [name for name in candidates if finished.get(name, True)]
+
+    def newest_first(self) -> Iterator[str]:
+        """The finished snapshots by falling stamp and then by name; unstamped ones come last."""
+        is_directory, lowest = self._candidates(), datetime.min.replace(tzinfo=UTC)
+        ranked = sorted(is_directory, key=lambda name: stamp_of(name) or lowest, reverse=True)
+        return (name for name in ranked if not is_directory[name] or self._is_marked(name))
 
     def newest(self) -> str:
-        """The name with the greatest stamp; unstamped ones rank lowest, ties go to the smallest."""
-        lowest = datetime.min.replace(tzinfo=UTC)
-        ranked = sorted(self._candidates(), key=lambda name: stamp_of(name) or lowest, reverse=True)
-        for name in ranked:
-            if self._is_finished(name):
-                return name
+        for name in self.newest_first():
+            return name
         raise FileNotFoundError(f"no finished CSV snapshot in {self._folder.path}")
 
+    def latest_stamp(self) -> datetime | None:
+        """The greatest stamp that is taken, also by an unfinished snapshot."""
+        return max(filter(None, map(stamp_of, self._candidates())), default=None)
+
     def write(self, rows: DataFrame, at: datetime | None = None, tag: str = "") -> Snapshot:
         """Write ``<prefix>_<stamp><tag>.csv``, under the first second from ``at`` that is free."""
         at = (at or datetime.now(UTC)).astimezone(UTC)
         while self._folder.exists(name := f"{self.feed.prefix}_{at:{STAMP_LAYOUT}}{tag}{SUFFIX}"):
             at += timedelta(seconds=1)
-        path = self._folder.path_of(name)
-        written = Tally(rows)
-        snapshot_writer(written.frame).csv(path)
-        if not self._is_finished(name):
+        path, columns = self._folder.path_of(name), rows.columns
+        # Names that differ only in case are different columns, which Spark refuses by default.
+        clashing = len({column.lower() for column in columns}) < len(columns)
+        with session_options(
+            rows.sparkSession, {"spark.sql.caseSensitive": "true"} if clashing else {}
+        ):
+            written = Tally(rows)
+            snapshot_writer(written.frame).csv(path)
+        if not self._is_marked(name):
             self._folder.create(f"{name}/{MARKER}")
+        declared = list(self.feed.columns)
+        if columns[: len(declared)] == declared and len(columns) <= USUAL_COLUMNS:
+            self._declared.create(name)
         return Snapshot(name, path, written["rows"])
 
     def read(
@@ -118,47 +139,58 @@ class LandingFolder:
         """The named snapshots under the feed's declared types.
 
         Each snapshot's own header binds its columns by name. Missing columns and unparsable cells
-        are null; with ``keep_extra``, further columns follow as text. Snapshots that share a
-        header share one scan.
+        are null; with ``keep_extra``, further columns follow as text. All flat files share one
+        scan, and so do the directories that share a header.
         """
-        groups = defaultdict(list)
-        for name, shape in zip(names, _look_up(self._shape, names)):
-            if shape.header:
-                groups[shape].append(name)
+        is_directory = self._candidates()
+        declared = set() if keep_extra else set(self._declared.names())
+        flat = [name for name in names if not is_directory.get(name)]
+        directories = [name for name in names if is_directory.get(name)]
+        unknown = [name for name in directories if name not in declared]
+        headers, groups = dict(zip(unknown, _look_up(self._header, unknown))), defaultdict(list)
+        for name in directories:
+            if header := headers.get(name, tuple(self.feed.columns)):
+                groups[header].append(name)
         scans = [
-            self._scan(group, shape, keep_extra, with_file_name) for shape, group in groups.items()
+            self._scan_directories(group, header, keep_extra, with_file_name)
+            for header, group in groups.items()
         ]
+        if flat:
+            scans.append(self._scan_flat_files(flat, keep_extra, with_file_name))
         if not scans:
             nothing = empty_frame(self.spark, f"{self.feed.schema}, file_name string")
             return nothing if with_file_name else nothing.drop("file_name")
         return union_all(scans)
 
     def read_inferred(self, name: str) -> DataFrame:
-        """One snapshot with the types that its values suggest, at the price of a second pass."""
-        reader = self.spark.read.options(**_DIALECT, multiLine=True, preferDate=False)
-        return reader.csv(literal_path(self._folder.path_of(name)), inferSchema=True)
-
-    def _candidates(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(SUFFIX)]
-
-    def _is_finished(self, name: str) -> bool:
-        return self._folder.is_file(name) or self._folder.exists(f"{name}/{MARKER}")
-
-    def _shape(self, name: str) -> _Shape:
-        """A large flat file is searched for quoted line breaks, and split if it has none."""
-        flat = self._folder.is_file(name)
-        splittable = flat and self._folder.size(name) > LARGE_FILE_BYTES
-        if splittable:
-            lines = self.spark.read.text(literal_path(self._folder.path_of(name)), lineSep="\n")
-            splittable = lines.where(ends_inside_quotes("value")).isEmpty()
-        return _Shape(self._header(name, flat), flat, splittable)
-
-    def _header(self, name: str, flat: bool) -> tuple[str, ...]:
-        """A snapshot's first record; the part files of a directory all repeat it."""
-        files = [name] if flat else [f"{name}/{part}" for part in self._folder.names(name)]
-        size = 4_096
-        while files:
-            start = self._folder.read(files[0], size)
+        """One snapshot with the types that its values suggest, at the price of a second pass.
+
+        Further columns get the narrowest type that fits all their cells. The feed's own columns
+        keep their meaning whatever a cell holds: bad cells are null, text stays text, and only
+        the width of the integers follows the values.
+        """
+        integers = [column for column, kind in self.feed.columns.items() if kind.endswith("int")]
+        wide = replace(self.feed, columns=self.feed.columns | dict.fromkeys(integers, "bigint"))
+        rows = LandingFolder(self.spark, self._folder.path, wide).read([name], keep_extra=True)
+        further = rows.columns[len(wide.columns) :]
+        cells = {column: named(column).cast("string") for column in (*integers, *further)}
+        if not cells:
+            return rows
+        kinds = rows.agg(*[common_type(cell_width(cell)) for cell in cells.values()]).first()
+        return rows.withColumns(dict(zip(cells, map(inferred_value, cells.values(), kinds))))
+
+    def _candidates(self) -> dict[str, bool]:
+        entries = self._folder.entries()
+        return {name: entries[name] for name in entries if name.endswith(SUFFIX)}
+
+    def _is_marked(self, name: str) -> bool:
+        return self._folder.exists(f"{name}/{MARKER}")
+
+    def _header(self, name: str) -> tuple[str, ...]:
+        """A directory's first record, which all its part files repeat."""
+        parts, size = self._folder.names(name), 4_096
+        while parts:
+            start = self._folder.read(f"{name}/{parts[0]}", size)
             text = io.StringIO(start.decode("utf-8-sig", "replace"), newline="")
             header = next(filter(None, csv.reader(text)), ())
             if text.read(1) or len(start) < size:
@@ -166,32 +198,41 @@ class LandingFolder:
             size *= 16
         return ()
 
-    def _scan(
-        self, names: Sequence[str], shape: _Shape, keep_extra: bool, with_file_name: bool
+    def _kinds(self, further: Sequence[str]) -> Mapping[str, str]:
+        declared = self.feed.columns
+        return {**declared, **{name: "string" for name in further if name and name not in declared}}
+
+    def _scan_directories(
+        self, names: Sequence[str], header: tuple[str, ...], keep_extra: bool, with_file_name: bool
     ) -> DataFrame:
-        header, flat, splittable = shape
-        rows = self.spark.read.options(**_DIALECT, lineSep="\n", multiLine=not splittable).csv(
+        reader = self.spark.read.options(**_DIALECT, lineSep="\n", multiLine=True)
+        rows = reader.csv(
             [literal_path(self._folder.path_of(name)) for name in names],
             schema=_text_schema(header),
+            maxColumns=max(USUAL_COLUMNS, len(header)),
         )
-        cells = [named(name) for name in rows.columns]
-        if flat:
-            # Other writers may end some or all lines in CRLF, which leaves a CR on the last cell.
-            rows = rows.where(~cells[0].eqNullSafe("\r"))
-            cells = [F.rtrim(cell, F.lit("\r")) for cell in cells]
-        kinds = dict(self.feed.columns)
-        if keep_extra:
-            kinds |= {name: "string" for name in header if name and name not in kinds}
+        cells = dict(zip(reversed(header), map(named, reversed(rows.columns))))
         absent = F.lit(None).cast("string")
         columns = [
-            _typed(cells[header.index(name)] if name in header else absent, kind, flat).alias(name)
-            for name, kind in kinds.items()
+            _typed(cells.get(name, absent), kind).alias(name)
+            for name, kind in self._kinds(header if keep_extra else ()).items()
+        ]
+        return rows.select(*columns, *[_name_in("_metadata.file_path", -2)] * with_file_name)
+
+    def _scan_flat_files(
+        self, names: Sequence[str], keep_extra: bool, with_file_name: bool
+    ) -> DataFrame:
+        files = FlatFiles(self.spark, [self._folder.path_of(name) for name in names])
+        columns = [
+            typed_value(cell_named("header", "cells", name), kind).alias(name)
+            for name, kind in self._kinds(files.column_names() if keep_extra else ()).items()
         ]
-        if with_file_name:
-            encoded = F.element_at(F.split("_metadata.file_path", "/"), -1 if flat else -2)
-            name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-            columns.append(name.alias("file_name"))
-        return rows.select(*columns)
+        return files.records.select(*columns, *[_name_in("path", -1)] * with_file_name)
+
+
+def _name_in(url: str, place: int) -> Column:
+    encoded = F.element_at(F.split(url, "/"), place)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _look_up(question: Callable[[str], Any], names: Sequence[str]) -> list[Any]:
@@ -207,6 +248,6 @@ def _text_schema(header: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _typed(cell: Column, kind: str, flat: bool) -> Column:
+def _typed(cell: Column, kind: str) -> Column:
     """Spark wrote the doubles in a directory itself, so there NaN and infinity are real values."""
-    return cell.try_cast(kind) if kind == "double" and not flat else typed_value(cell, kind)
+    return cell.try_cast(kind) if kind == "double" else typed_value(cell, kind)

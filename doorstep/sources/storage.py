@@ -35,24 +35,25 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._files.isFile(self._locate(name))
-
-    def size(self, name: str) -> int:
-        return self._files.getFileStatus(self._locate(name)).getLen()
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark would read: those not starting with ``_`` or ``.``."""
+        return list(self.entries(subfolder))
+
+    def entries(self, subfolder: str = "") -> dict[str, bool]:
+        """For each of the :meth:`names`, whether it is a folder."""
         if not self.exists(subfolder):
-            return []
+            return {}
         entries = self._files.listStatus(self._locate(subfolder))
         if not len(entries):
-            return []
+            return {}
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # As one text, "{folder/a,folder/b}", a long listing costs one call instead of many.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")
-        return sorted(name for name in names if name and name[0] not in "_.")
+        as_text = self._java("org.apache.commons.lang3.ArrayUtils").toString
+        names = f",{as_text(paths)[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+        kinds = [kind == "true" for kind in re.findall(r"; isDirectory=(\w+)", as_text(entries))]
+        if len(kinds) != len(names):
+            kinds = [entry.isDirectory() for entry in entries]
+        return {name: kind for name, kind in sorted(zip(names, kinds)) if name[0] not in "_."}
 
     def read(self, name: str, limit: int | None = None) -> bytes:
         """A file's bytes, or its first ``limit`` bytes."""

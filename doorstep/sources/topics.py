@@ -7,16 +7,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegralType
 
 from doorstep.operators.frames import widened
 from doorstep.sources.storage import literal_path
 
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, payload binary"
 
-# A backlog is worked off in batches of about this much Parquet for each core of the cluster.
+# A backlog is worked off in batches of about this size for each core of the cluster.
 BATCH_BYTES_PER_CORE = 128 * 2**20
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topic(Protocol):
@@ -82,7 +85,9 @@ class KafkaTopic:
         return kafka_messages(spark.read.load(format="kafka", **self._subscription()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return kafka_messages(spark.readStream.load(format="kafka", **self._subscription()))
+        batch = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": str(batch), **self._subscription()}
+        return kafka_messages(spark.readStream.load(format="kafka", **options))
 
     def _subscription(self) -> dict[str, str]:
         return self._options(subscribe=self.name, startingOffsets="earliest")
@@ -91,6 +96,43 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
+@dataclass(frozen=True)
+class ConnectorTopic:
+    """A topic behind any Spark connector, with the connector's names for a message's parts.
+
+    Each name may be an SQL expression. An id that is not an integer is replaced by its hash.
+    ``publish_options`` replace the ``options`` for writing, where a broker needs others.
+    """
+
+    format: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    message_id: str = "message_id"
+    publish_time: str = "publish_time"
+    payload: str = "payload"
+    schema: str | None = None
+    publish_options: Mapping[str, str] | None = field(default=None, repr=False)
+
+    def publish(self, payloads: DataFrame) -> None:
+        values = payloads.select(F.col("payload").cast("binary").alias(self.payload))
+        values.write.save(format=self.format, mode="append", **self.publish_options or self.options)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._messages(spark.read)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return self._messages(spark.readStream)
+
+    def _messages(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        records = reader.load(format=self.format, schema=self.schema, **self.options)
+        given = F.expr(self.message_id)
+        is_integer = isinstance(records.select(given).schema[0].dataType, IntegralType)
+        return records.select(
+            (given.cast("bigint") if is_integer else F.xxhash64(given)).alias("message_id"),
+            F.expr(self.publish_time).cast("timestamp").alias("publish_time"),
+            F.coalesce(F.expr(self.payload).cast("binary"), F.lit(b"")).alias("payload"),
+        )
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages; partition and offset together make the id."""
     return records.select(

@@ -56,7 +56,7 @@ def test_a_rerun_after_a_failed_stage_lands_nothing_twice(spark, folder, command
     counts = command("run")
     assert (counts["status_written"], counts["gps_written"]) == (2, 2)
     assert command("run") == counts
-    assert len(list(Path(folder, "landing/orders").iterdir())) == 2
+    assert len(list(Path(folder, "landing/orders").glob("*.csv"))) == 2
     assert spark.read.orc(f"{folder}/elsewhere").count() == 2
 
 

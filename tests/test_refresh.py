@@ -136,13 +136,29 @@ def test_gps_events(spark, refreshed):
 
 
 def test_orders_with_inferred_types(awkward_session, folder):
-    readable = {name: text.replace("not-a-date", "") for name, text in FILES.items()}
-    layout = landed(folder, readable)
+    layout = landed(folder, FILES)
     refresh_orders(awkward_session, layout, infer_types=True)
     assert dict(stored_orders(awkward_session, layout).dtypes)["order_id"] == "int"
     assert_same_rows(stored_orders(awkward_session, layout), CURATED_ORDERS)
 
 
+def test_dirty_cells_do_not_decide_the_inferred_types(spark, folder):
+    orders = """order_id,quantity,price,status,order_ts,note,rating,seen,code
+1000,n/a,2,pending,12:30,007,4,2025-10-25,1
+n/a,3000000000,3,pending,2025-10-25,42,4.5,,x
+"""
+    layout = landed(folder, FILES | {"orders/orders_data_20251027_000000.csv": orders})
+    assert refresh_all(spark, layout, infer_types=True)["status_written"] > 0
+    stored, day = layout.table(ORDERS).read(spark), utc("2025-10-25")
+    assert_same_rows(
+        stored.drop("customer_id", "item_id", "status"),
+        [
+            (1000, None, 2.0, None, "007", 4.0, day, "1", None),
+            (None, 3 * 10**9, 3.0, day, "42", 4.5, None, "x", Decimal(9 * 10**9)),
+        ],
+    )
+
+
 def test_a_rerun_completes_a_refresh_that_stopped(spark, folder, refreshed):
     layout = landed(folder, {name: text for name, text in FILES.items() if "gps" not in name})
     with pytest.raises(FileNotFoundError):

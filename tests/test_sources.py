@@ -10,6 +10,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from doorstep.feeds import GPS, INVENTORY, ORDERS, STATUS
 from doorstep.session import session_options
@@ -17,8 +18,9 @@ from doorstep.sources import versioned
 from doorstep.sources.curated import CuratedTable, write_by_day
 from doorstep.sources.databases import ConnectorCollection, JdbcTable, JsonLinesCollection
 from doorstep.sources.dropped_files import bound_records, read_drop_area
-from doorstep.sources.landing import LandingFolder
-from doorstep.sources.topics import FileTopic, kafka_messages
+from doorstep.sources.landing import USUAL_COLUMNS, LandingFolder
+from doorstep.sources.storage import Folder
+from doorstep.sources.topics import ConnectorTopic, FileTopic, KafkaTopic, kafka_messages
 from doorstep.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows, drop_files, frame, rows_of, utc
 from tests.conftest import Interrupted
@@ -98,16 +100,43 @@ def test_foreign_files_are_bound_by_their_own_headers(spark, folder):
     )
 
 
-@pytest.mark.parametrize("name", ['a "b", c', "two\nlines"])
-def test_a_large_flat_file_is_split_unless_a_cell_spans_lines(spark, folder, monkeypatch, name):
-    monkeypatch.setattr("doorstep.sources.landing.LARGE_FILE_BYTES", 1_000)
-    cell = name.replace('"', '""')
-    drop_files(folder, {"a.csv": "item_id,name\r\n" + f'1,"{cell}"\r\n2,5" nail\r\n' * 200})
-    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        items = LandingFolder(spark, folder, INVENTORY).read(["a.csv"])
-        rows = rows_of(items.select("item_id", "name", F.spark_partition_id()))
-    assert [row[:2] for row in rows] == [(1, name), (2, '5" nail')] * 200
-    assert (len({row[2] for row in rows}) > 1) == ("\n" not in name)
+@pytest.mark.parametrize("split_bytes", [10**6, 700])
+@pytest.mark.parametrize("line_break", ["", "\n"])
+def test_a_dirty_flat_file_gives_the_same_rows_in_any_number_of_tasks(
+    awkward_session, folder, split_bytes, line_break
+):
+    rng = random.Random(6)
+    names = ["".join(rng.choices(['"', ",", "\r", "a", line_break], k=9)) for _ in range(150)]
+    names += ["C2\r", f"long{line_break}" * 400]
+    records = {"name,item_id": ("name", None), "  ": ("  ", None), '5" nail,2': ('5" nail', 2)}
+    for number, name in enumerate(names):
+        records['"' + name.replace('"', '""') + f'",{number}'] = (name, number)
+    lines = ["\r\n\nname,item_id", *records]
+    text = "".join(line + rng.choice(["\n", "\r\n", "\n\r\n"]) for line in lines)
+    drop_files(folder, {"a.csv": text, "b.csv": 'item_id,name\r\n1,"last\r"\r\n\t'})
+    with session_options(awkward_session, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        items = LandingFolder(awkward_session, folder, INVENTORY).read(["a.csv", "b.csv"])
+        rows = rows_of(items.select("name", "item_id", F.spark_partition_id()))
+    assert_same_rows([row[:2] for row in rows], [*records.values(), ("last\r", 1), (None, None)])
+    assert split_bytes > len(text) or len({row[2] for row in rows}) > 2
+
+
+def test_the_librarys_own_batches_are_read_without_opening_them(spark, folder, monkeypatch):
+    landing = LandingFolder(spark, folder, GPS)
+    ping = frame(spark, [("C", 1.0, 2.0, "t")], GPS.schema)
+    for batch in (ping, ping.withColumn("battery", F.lit("7\n%")), ping):
+        landing.write(batch)
+    monkeypatch.delattr(Folder, "read")
+    monkeypatch.setattr(LandingFolder, "_is_marked", None)
+    assert rows_of(landing.read(landing.names())) == [("C", 1.0, 2.0, "t")] * 3
+
+
+def test_a_snapshot_may_have_more_columns_than_spark_expects(spark, folder):
+    names = [*(f"key{number}" for number in range(USUAL_COLUMNS)), "item_id"]
+    text = ",".join(names) + "\n" + "," * USUAL_COLUMNS + "5\n"
+    drop_files(folder, {"a.csv/part-0.csv": text, "a.csv/_SUCCESS": "", "b.csv": text})
+    items = LandingFolder(spark, folder, INVENTORY).read(["a.csv", "b.csv"])
+    assert rows_of(items.select("item_id")) == [(5,), (5,)]
 
 
 def test_a_drop_area_is_read_at_any_depth(spark, folder):
@@ -205,6 +234,32 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(kafka_messages(records)) == [(5, at, b"{}"), (2**48 + 5, at, b"")]
 
 
+def test_a_kafka_backlog_comes_in_bounded_batches(spark, monkeypatch):
+    limits = []
+
+    def load(_, **options):
+        limits.append(int(options["maxOffsetsPerTrigger"]))
+        return frame(spark, [], "partition int, offset bigint, timestamp timestamp, value binary")
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    for options in ({}, {"maxOffsetsPerTrigger": "7"}):
+        KafkaTopic("broker.example.com:9092", "gps", options).stream(spark)
+    assert limits == [1_000_000 * spark.sparkContext.defaultParallelism, 7]
+
+
+def test_any_connector_can_be_a_topic(spark, folder):
+    at, schema = utc("2025-03-01"), "id string, sent_ms bigint, data binary"
+    records = [(name, int(at.timestamp()) * 1_000, b"{}") for name in ("a-1", "a-1", "b-2")]
+    frame(spark, records, schema).write.orc(f"{folder}/topic")
+    names = {"message_id": "id", "publish_time": "timestamp_millis(sent_ms)", "payload": "data"}
+    topic = ConnectorTopic("orc", {"path": f"{folder}/topic"}, schema=schema, **names)
+    ids, *others = map(set, zip(*rows_of(topic.read(spark))))
+    assert len(ids) == 2 and others == [{at}, {b"{}"}]
+    assert topic.stream(spark).dtypes == FileTopic(folder).stream(spark).dtypes
+    topic.publish(frame(spark, [("é",)], "payload string"))
+    assert ("é".encode(),) in rows_of(topic.read(spark).select("payload"))
+
+
 @pytest.mark.parametrize("bounds", [(3, 9_000_000_000), (None, None)])
 def test_a_relational_table_is_read_in_ranges_of_its_key(spark, monkeypatch, bounds):
     requests = []
