@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.feeds import Feed
 from doorstep.functions.columns import once
-from doorstep.functions.json_text import is_json_value, object_fields, typed_fields
+from doorstep.functions.json_text import further_fields, is_json_value, object_fields, typed_fields
 from doorstep.functions.numbers import finite_or_null
 from doorstep.functions.times import WIRE_FORMAT, readable_time
 
@@ -52,9 +54,21 @@ def decode_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def accepted_rows(decoded: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's columns of every accepted delivery."""
-    return decoded.where(F.col("rejection").isNull()).select(*feed.columns)
+def with_further_keys(decoded: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``further``: a map of the fields that the feed does not declare, or null.
+
+    Only a payload with more keys than filled columns can have any, so few are parsed again.
+    """
+    text = F.col("payload").cast("string")
+    filled = sum(F.col(name).isNotNull().cast("int") for name in feed.columns)
+    has_more = F.col("rejection").isNull() & (F.regexp_count(text, F.lit(r'"\s*:')) > filled)
+    return decoded.withColumn("further", F.when(has_more, further_fields(text, feed.columns)))
+
+
+def accepted_rows(decoded: DataFrame, feed: Feed, further: Sequence[str] = ()) -> DataFrame:
+    """The feed's columns of every accepted delivery, and then the named ``further`` fields."""
+    extras = [F.col("further")[F.lit(name)].alias(name) for name in further]
+    return decoded.where(F.col("rejection").isNull()).select(*feed.columns, *extras)
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
@@ -64,19 +78,24 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def repaired_messages(rejected: DataFrame) -> DataFrame:
-    """The events that rejected payloads still hold, each with a ``payload`` that is accepted.
+def repaired_messages(rejected: DataFrame, feed: Feed) -> DataFrame:
+    """The whole events in rejected payloads, each with ``message_id``, ``repair`` and ``payload``.
 
-    Single quotes are made standard, a list is taken apart into its objects, and bytes that are not
-    UTF-8 are read as Latin-1. A payload that was cut off is beyond repair: nothing is made up.
+    The repairs are ``requoted`` (single quotes made standard), ``unlisted`` (a list taken apart)
+    and ``latin1`` (bytes that are not UTF-8 read as such). An event is whole if all the feed's
+    fields and its time decode. A stray byte cannot be told from a Latin-1 letter, so that repair
+    is refused if such a byte is in one of those fields. Nothing that was cut off is made up.
     """
-    text = F.coalesce(
-        F.try_validate_utf8(F.col("payload").cast("string")), F.decode("payload", "ISO-8859-1")
-    )
-    listed = F.when(text.rlike(r"^\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    values = F.from_json(listed, "array<string>", {"allowSingleQuotes": "true"})
-    is_object = object_fields("payload", []).isNotNull()
-    return rejected.withColumn("payload", F.explode(values)).where(is_object)
+    utf8 = F.try_validate_utf8(F.col("payload").cast("string"))
+    text = F.coalesce(utf8, F.decode("payload", "ISO-8859-1"))
+    is_list = text.rlike(r"^\s*\[")
+    listed = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    repair = F.when(utf8.isNull(), "latin1").when(is_list, "unlisted").otherwise("requoted")
+    values = F.explode(F.from_json(listed, "array<string>", {"allowSingleQuotes": "true"}))
+    offers = rejected.select("message_id", repair.alias("repair"), values.alias("payload"))
+    stray = (F.col("repair") == "latin1") & F.concat_ws("", *feed.columns).rlike(r"[^\x00-\x7F]")
+    whole = decode_messages(offers, feed).dropna(subset=list(feed.columns))
+    return whole.where(readable_time("ts").isNotNull() & ~stray).select(offers.columns)
 
 
 def decode_documents(documents: DataFrame, feed: Feed) -> DataFrame:

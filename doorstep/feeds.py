@@ -25,6 +25,7 @@ class EventFeed(Feed):
 
     flush_seconds: float
     run_seconds: float
+    lands_further_keys: bool = False
 
 
 ORDERS = Feed(
@@ -69,6 +70,7 @@ GPS = EventFeed(
     columns={"courier_id": "string", "lat": "double", "lon": "double", "ts": "string"},
     flush_seconds=10,
     run_seconds=30,
+    lands_further_keys=True,
 )
 
 FEEDS = (ORDERS, INVENTORY, STATUS, GPS)

@@ -62,10 +62,18 @@ def number_as_written(text: ColumnOrName, parsed: ColumnOrName, name: str) -> Co
     Spark passes a number with a fraction through a double, so the id 9000016017.0 comes out as
     9.000016017E9. Those few rows are read a second time with their numbers put in quotes.
     """
-    value = as_column(parsed)[name]
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    written = F.from_json(quoted, f"`{name}` string")[name]
-    return F.when(value.contains("."), written).otherwise(value)
+    return _respelled(text, F.lit(name), as_column(parsed)[name])
+
+
+def further_fields(text: Column, known: Iterable[str]) -> Column:
+    """A map of the top-level fields with other names than the ``known`` ones, as written."""
+    entries = F.map_filter(object_entries(text), lambda name, _: ~name.isin(*known))
+    return F.transform_values(entries, lambda name, value: _respelled(text, name, value))
+
+
+def _respelled(text: ColumnOrName, name: Column, value: Column) -> Column:
+    written = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), "map<string, string>")
+    return F.when(value.contains(".") & value.rlike(r"^-?\d"), written[name]).otherwise(value)
 
 
 def field_texts(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from doorstep.dataset import Dataset
 from doorstep.feeds import INVENTORY, ORDERS, Feed
 from doorstep.functions.columns import once
-from doorstep.functions.json_text import field_texts, object_entries
+from doorstep.functions.json_text import field_texts, number_as_written, object_entries
 from doorstep.operators.frames import report_frame
 from doorstep.plans.layout import Layout
-from doorstep.session import scratch_folder, session_options
+from doorstep.session import scratch_folder
 from doorstep.sources.databases import Source
 from doorstep.sources.landing import LandingFolder, Snapshot
 
@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 STORE_ID = "_id"
 PREVIEW_ROWS = 5
 
-# Spark's CSV reader takes no more columns than this.
-MAX_COLUMNS = 20_480
-
 
 class ExportError(RuntimeError):
     """An export could not read its source or write its snapshot."""
@@ -80,11 +77,7 @@ def export_inventory(
         rows = tabulate_documents(source.read(spark), INVENTORY)
         if rows is None:
             return _nothing_to_export(INVENTORY)
-        folder = LandingFolder(spark, layout.landing(INVENTORY), INVENTORY)
-        # Keys that differ only in case are different columns, which Spark refuses by default.
-        clashing = len({name.lower() for name in rows.columns}) < len(rows.columns)
-        with session_options(spark, {"spark.sql.caseSensitive": "true"} if clashing else {}):
-            snapshot = folder.write(rows, at)
+        snapshot = LandingFolder(spark, layout.landing(INVENTORY), INVENTORY).write(rows, at)
         preview = rows.take(PREVIEW_ROWS)
     log.info("exported %d items to %s, such as %s", snapshot.record_count, snapshot.path, preview)
     return ExportReport(INVENTORY.name, snapshot, preview)
@@ -94,18 +87,17 @@ def tabulate_documents(documents: DataFrame, feed: Feed) -> DataFrame | None:
     """One row of text per ``doc`` that is a JSON object, or None if there is no such document.
 
     The feed's columns come first, then every other key that occurs anywhere, except the store's
-    own id. Nested values stay JSON text.
+    own id. Nested values stay JSON text, and further numbers keep their spelling.
     """
     objects = documents.select("doc", once(object_entries("doc")).alias("entries")).where(
         F.col("entries").isNotNull()
     )
-    keys = objects.select(F.explode_outer(F.map_keys("entries"))).distinct().take(MAX_COLUMNS + 1)
+    keys = objects.select(F.explode_outer(F.map_keys("entries"))).distinct().collect()
     if not keys:
         return None
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"the documents have more than {MAX_COLUMNS} different keys")
     further = sorted({key for (key,) in keys} - {None, STORE_ID, *feed.columns})
-    texts = field_texts("doc", "entries", {**feed.columns, **dict.fromkeys(further, "string")})
+    texts = field_texts("doc", "entries", feed.columns)
+    texts |= {name: number_as_written("doc", "entries", name) for name in further}
     return objects.select(*[text.alias(name) for name, text in texts.items()])
 
 

@@ -21,14 +21,17 @@ from doorstep.feeds import EVENT_FEEDS, GPS, STATUS, EventFeed
 from doorstep.functions.times import readable_time, utc_day
 from doorstep.operators.frames import Tally, union_all, widened
 from doorstep.plans.layout import Layout
-from doorstep.session import scratch_folder, side_by_side
+from doorstep.session import cut_lineage, scratch_folder, side_by_side
 from doorstep.sources.landing import LandingFolder
+from doorstep.sources.storage import Folder
 from doorstep.sources.topics import FileTopic, Topic
 from doorstep.streaming.landing import land_events
 from doorstep.streaming.runner import DRAIN
 
 log = logging.getLogger(__name__)
 
+PUBLISHED = "published"
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -39,6 +42,15 @@ class Replay:
     topic: Topic
 
 
+@dataclass(frozen=True)
+class Repairs:
+    """The events that were ``sent`` again, their number, and that of the messages with none."""
+
+    sent: DataFrame
+    republished: int
+    unrepairable: int
+
+
 def publish_events(events: DataFrame, feed: EventFeed, topic: Topic) -> int:
     """Send one message per event, bad and repeated ones included, and return their number."""
     sent = Tally(encode_events(events, feed))
@@ -50,12 +62,15 @@ def publish_events(events: DataFrame, feed: EventFeed, topic: Topic) -> int:
 def replay_feeds(spark: SparkSession, replays: Sequence[Replay], layout: Layout) -> DataFrame:
     """Publish and then land each feed, and count ``published`` and ``landed`` rows per day.
 
-    Feeds run side by side, and one that fails does not hold up the others.
+    Feeds run side by side, and one that fails does not hold up the others. A finished publish is
+    noted in the consumer's folder, so running again only lands what is still missing.
     """
 
     def run(replay: Replay) -> DataFrame:
         feed = replay.feed
-        publish_events(replay.events, feed, replay.topic)
+        consumer = Folder(spark, layout.consumer(feed))
+        if not consumer.exists(PUBLISHED):
+            consumer.create(PUBLISHED, b"%d" % publish_events(replay.events, feed, replay.topic))
         land_events(spark, replay.topic, feed, layout.landing(feed), layout.consumer(feed), DRAIN)
         folder = LandingFolder(spark, layout.landing(feed), feed)
         sides = {"published": replay.events, "landed": folder.read(folder.names())}
@@ -87,24 +102,27 @@ def publish_gps_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, GPS)
 
 
-def republish_dead_letters(dead_letters: DataFrame, topic: Topic) -> int:
-    """Send what can be repaired of rejected deliveries, each message once; return the number."""
-    repaired = Tally(repaired_messages(dead_letters.select("message_id", "payload").distinct()))
-    topic.publish(repaired.frame)
-    log.info("republished %d repaired messages", repaired["rows"])
-    return repaired["rows"]
+def republish_dead_letters(dead_letters: DataFrame, feed: EventFeed, topic: Topic) -> Repairs:
+    """Send the whole events that rejected deliveries still hold, those of each message once."""
+    messages = cut_lineage(dead_letters.select("message_id", "payload").distinct())
+    sent = cut_lineage(repaired_messages(messages, feed))
+    hopeless = messages.select("message_id").subtract(sent.select("message_id"))
+    _, republished, unrepairable = side_by_side(
+        sent.sparkSession, lambda: topic.publish(sent), sent.count, hopeless.count
+    )
+    log.info("republished %d events; %d messages are beyond repair", republished, unrepairable)
+    return Repairs(sent, republished, unrepairable)
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the rejected messages of both topics into retry topics, and return those payloads."""
+    """Repair the rejected messages of both topics into retry topics, and return what was sent."""
     data = Dataset(spark, data_dir)
 
     def retried(feed: EventFeed) -> DataFrame:
         retry = FileTopic(scratch_folder(spark, f"{feed.name}-retry"))
         decoded = decode_messages(data.topic(feed).read(spark), feed)
-        republish_dead_letters(rejected_messages(decoded), retry)
-        payload = F.col("payload").cast("string")
-        return retry.read(spark).select(F.lit(feed.name).alias("feed"), payload)
+        repairs = republish_dead_letters(rejected_messages(decoded), feed, retry)
+        return repairs.sent.select(F.lit(feed.name).alias("feed"), "*")
 
     return union_all(side_by_side(spark, *[partial(retried, feed) for feed in EVENT_FEEDS]))
 

@@ -38,29 +38,34 @@ def land_events(
     """Write one CSV batch for each flush that has accepted messages, and return those batches.
 
     Without a ``pace`` the feed's own timing applies. Repeats and late events land like any other.
-    Each flush gets a later stamp than the one before, so the last is always the newest.
+    Each flush gets a later stamp than any in the folder, so the last is the newest even after a
+    fast drain has run ahead of the clock. If the feed lands further keys, they follow its columns.
     """
     folder = LandingFolder(spark, landing_folder, feed)
     dead_letters = dead_letter_table(spark, consumer_folder)
     flushes: list[Snapshot] = []
 
     def flush(decoded: DataFrame, batch: str) -> None:
-        deliveries, rejected = decoded.agg(F.count("*"), F.count("rejection")).first()
+        keys = F.map_keys("further") if feed.lands_further_keys else F.array()
+        counts = decoded.agg(F.count("*"), F.count("rejection"), F.flatten(F.collect_set(keys)))
+        deliveries, rejected, further = counts.first()
         if rejected:
             dead_letters.append_once(rejected_messages(decoded), batch)
         if deliveries == rejected:
             return
-        at = datetime.now(UTC)
-        if flushes:
-            at = max(at, stamp_of(flushes[-1].name) + timedelta(seconds=1))
-        elif folder.names(lambda name: batch in name):
+        if not flushes and folder.names(lambda name: batch in name):
             log.info("batch %s had already landed before the last stop", batch)
             return
-        flushes.append(folder.write(accepted_rows(decoded, feed), at, f"_{batch}"))
+        at = datetime.now(UTC)
+        if latest := stamp_of(flushes[-1].name) if flushes else folder.latest_stamp():
+            at = max(at, latest + timedelta(seconds=1))
+        rows = accepted_rows(decoded, feed, sorted(set(further)))
+        flushes.append(folder.write(rows, at, f"_{batch}"))
         log.info("landed %d rows in %s", flushes[-1].record_count, flushes[-1].path)
 
     pace = pace or Pace(feed.flush_seconds, feed.run_seconds, stop_when_drained=True)
-    consume(decoded_stream(spark, topic, feed), flush, consumer_folder, pace)
+    messages = decoded_stream(spark, topic, feed, feed.lands_further_keys)
+    consume(messages, flush, consumer_folder, pace)
     return flushes
 
 

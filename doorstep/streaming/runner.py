@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sized
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.cleaning.messages import decode_messages
+from doorstep.cleaning.messages import decode_messages, with_further_keys
 from doorstep.feeds import Feed
 from doorstep.session import cached
 from doorstep.sources.topics import Topic
@@ -24,7 +25,8 @@ class Pace:
     """Take a batch every ``flush_seconds`` for ``run_seconds``, and then whatever is left.
 
     ``run_seconds`` may be 0 to only drain the backlog, or infinite to run until interrupted. With
-    ``stop_when_drained`` the run also ends at the first flush that finds nothing new.
+    ``stop_when_drained`` the run also ends at the first flush that finds nothing new. An interrupt
+    ends the timed part like its deadline does, so the rest is still flushed.
     """
 
     flush_seconds: float
@@ -35,13 +37,17 @@ class Pace:
 DRAIN = Pace(flush_seconds=0, run_seconds=0)
 
 
-def decoded_stream(spark: SparkSession, topic: Topic, feed: Feed) -> DataFrame:
+def decoded_stream(
+    spark: SparkSession, topic: Topic, feed: Feed, further_keys: bool = False
+) -> DataFrame:
     """The topic's messages with the feed's columns. Only rejected ones keep their payload.
 
     A flush comes from a few files or broker partitions of any size, and decoding costs far more
     than moving the bytes, so the messages are first dealt out evenly.
     """
     decoded = decode_messages(topic.stream(spark).hint("rebalance", "message_id"), feed)
+    if further_keys:
+        decoded = with_further_keys(decoded, feed)
     return decoded.withColumn("payload", F.when(F.col("rejection").isNotNull(), F.col("payload")))
 
 
@@ -63,7 +69,8 @@ def consume(
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     if pace.run_seconds > 0:
         interval = f"{pace.flush_seconds * 1_000:.0f} milliseconds"
-        _run_for_a_while(writer.trigger(processingTime=interval).start(), pace)
+        with suppress(KeyboardInterrupt):
+            _run_for_a_while(writer.trigger(processingTime=interval).start(), pace)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -71,6 +78,15 @@ def consume(
         query.stop()
 
 
+def poll(load: Callable[[], Sized], pace: Pace) -> None:
+    """Call ``load`` at this pace, for a source that is no stream; it returns what was new."""
+    deadline = time.monotonic() + pace.run_seconds
+    with suppress(KeyboardInterrupt):
+        while time.monotonic() < deadline and (len(load()) or not pace.stop_when_drained):
+            time.sleep(max(0, min(pace.flush_seconds, deadline - time.monotonic())))
+    load()
+
+
 def _run_for_a_while(query: StreamingQuery, pace: Pace) -> None:
     deadline = time.monotonic() + pace.run_seconds
     try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -22,8 +23,8 @@ from tests.comparing import assert_same_rows, drop_files, exact, frame, rows_of,
 
 def test_documents_become_the_union_of_their_keys(spark, folder):
     documents = [
-        '{"_id": "a", "item_id": 7000000001.0, "shelf": {"_id": 2}, "Name": "x"}',
-        '{"name": " tea ", "_id": "b", "tags": ["x", "y"], "a.b": true}',
+        '{"_id": "a", "item_id": 7000000001.0, "shelf": {"_id": 2.5}, "Name": "x"}',
+        '{"name": " tea ", "_id": "b", "tags": ["x", "y"], "a.b": true, "e`an": 4006381333931.0}',
         "[1]",
     ]
     drop_files(folder, {"dump/items.json": "\n".join(documents)})
@@ -37,8 +38,8 @@ def test_documents_become_the_union_of_their_keys(spark, folder):
         for row in csv.DictReader(part.read_text().splitlines())
     ]
     assert written == [
-        {"item_id": "7000000001.0", "Name": "x", "shelf": '{"_id":2}'},
-        {"name": " tea ", "a.b": "true", "tags": '["x","y"]'},
+        {"item_id": "7000000001.0", "Name": "x", "shelf": '{"_id":2.5}'},
+        {"name": " tea ", "a.b": "true", "e`an": "4006381333931.0", "tags": '["x","y"]'},
     ]
 
 
@@ -101,19 +102,44 @@ def test_published_pings_have_six_decimals(awkward_session, awkward_dir):
 
 def test_dead_letters_are_repaired_where_nothing_must_be_guessed(spark, folder):
     # These broken payloads are made up for the test.
-    broken = [b"{'a': 1}", b' [{"a": 2}, 3, {"a": [4]}]', b'{"a": "caf\xe9"}']
-    broken += [b'{"a": 5', b"6", b""]
-    deliveries = frame(spark, list(enumerate(broken)) * 2, "message_id bigint, payload binary")
+    ping = b'{"courier_id": "C", "lat": 1.5, "lon": 2, "ts": "2025-03-01"}'
+    repairable = [ping.replace(b'"', b"'"), b" [%b, 3, %b, {}]" % (ping, ping)]
+    repairable.append(ping.replace(b"}", b', "place": "caf\xe9"}'))
+    hopeless = [ping[:-1], b"6", b"", b"{'lat': 1}", ping.replace(b'"C"', b'"C\xff"')]
+    hopeless += [ping.replace(b"-01", b"-01\xff"), ping.replace(b"lat", b"l\xffat")]
+    deliveries = list(enumerate(repairable + hopeless)) * 2
     retry = FileTopic(folder)
-    assert replay.republish_dead_letters(deliveries, retry) == 4
-    values = [json.loads(payload)["a"] for _, _, payload in rows_of(retry.read(spark))]
-    assert sorted(values, key=str) == [1, 2, [4], "café"]
-
-
-def test_replayed_dead_letters_are_all_objects(spark, data_dir):
-    payloads = rows_of(replay.dead_letter_replay(spark, data_dir))
-    assert {feed for feed, _ in payloads} == {"status", "gps"}
-    assert all(isinstance(json.loads(payload), dict) for _, payload in payloads)
+    repairs = replay.republish_dead_letters(
+        frame(spark, deliveries, "message_id bigint, payload binary"), GPS, retry
+    )
+    assert (repairs.republished, repairs.unrepairable) == (4, len(hopeless))
+    kinds = [(0, "requoted"), (1, "unlisted"), (1, "unlisted"), (2, "latin1")]
+    assert_same_rows(repairs.sent.drop("payload"), kinds)
+    events = sorted((json.loads(row.payload) for row in retry.read(spark).collect()), key=len)
+    assert events == [*[json.loads(ping)] * 3, json.loads(ping) | {"place": "café"}]
+
+
+def test_replayed_dead_letters_are_whole_events_without_stray_bytes(spark, sample_dir):
+    repaired = rows_of(replay.dead_letter_replay(spark, sample_dir))
+    assert {feed for feed, *_ in repaired} == {"status", "gps"}
+    for feed, _, _, payload in repaired:
+        event = json.loads(payload)
+        fields = [event[name] for name in (STATUS if feed == "status" else GPS).columns]
+        assert None not in fields and str(fields).isascii()
+        assert datetime.fromisoformat(event["ts"].strip())
+
+
+def test_a_rerun_after_a_consumer_failure_publishes_nothing_twice(spark, folder, monkeypatch):
+    def fail(*_):
+        raise ConnectionError
+
+    events = frame(spark, [("C", 1.0, 2.0, None)] * 3, GPS.schema)
+    replays = [replay.Replay(GPS, events, FileTopic(f"{folder}/topic"))]
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(replay, "land_events", fail)
+        replay.replay_feeds(spark, replays, Layout(folder))
+    for _ in range(2):
+        assert rows_of(replay.replay_feeds(spark, replays, Layout(folder))) == [("gps", None, 3, 3)]
 
 
 def test_a_failed_publisher_stops_only_its_own_consumer(spark, folder):

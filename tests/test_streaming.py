@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import time
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +18,7 @@ from doorstep.feeds import GPS, INVENTORY, STATUS
 from doorstep.sources.landing import LandingFolder
 from doorstep.sources.topics import MESSAGE_SCHEMA, FileTopic
 from doorstep.sources.versioned import VersionedTable
-from doorstep.streaming import couriers, landing, orders, sql
+from doorstep.streaming import couriers, landing, orders, runner, sql
 from doorstep.streaming.landing import dead_letter_table, land_events
 from doorstep.streaming.pairing import pair_events_with_pings
 from doorstep.streaming.runner import DRAIN, Pace
@@ -198,6 +200,37 @@ class TestLanding:
         assert landed_ids() == [1, 2]
         assert dead_letter_table(spark, folder).read().count() == 1
 
+    def test_the_last_batch_is_the_newest_after_a_fast_drain_and_a_restart(
+        self, spark, folder, send, land
+    ):
+        batches = LandingFolder(spark, f"{folder}/csv", STATUS)
+        ahead_of_the_clock = datetime.now(UTC) + timedelta(minutes=10)
+        batches.write(frame(spark, [(1, None, None, None)], STATUS.schema), ahead_of_the_clock)
+        send(b'{"order_id": 2}')
+        assert land()[-1].name == batches.newest()
+
+    def test_an_interrupt_still_flushes_the_rest(self, send, land, landed_ids, monkeypatch):
+        def interrupt(query, _):
+            query.processAllAvailable()
+            query.stop()
+            send(b'{"order_id": 2}')
+            raise KeyboardInterrupt
+
+        send(b'{"order_id": 1}')
+        monkeypatch.setattr(runner, "_run_for_a_while", interrupt)
+        land(Pace(flush_seconds=0.1, run_seconds=math.inf))
+        assert landed_ids() == [1, 2]
+
+    def test_a_new_tracker_field_lands_beside_the_gps_columns(self, spark, topic, send, folder):
+        send(b'{"courier_id": "C", "imei" : 4006381333931.0, "LAT": {"x": 0.5}}', b'{"lat": 1}')
+        (batch,) = land_events(spark, topic, GPS, f"{folder}/csv", folder, DRAIN)
+        (part,) = Path(batch.path).glob("part-*")
+        assert sorted(part.read_text().splitlines()) == [
+            ",1.0,,,,",
+            'C,,,,"{""x"":0.5}",4006381333931.0',
+            "courier_id,lat,lon,ts,LAT,imei",
+        ]
+
     def test_a_timed_run_flushes_the_rest_when_it_ends(self, send, land, landed_ids):
         send(b'{"order_id": 1}')
         latecomer = threading.Timer(1, send, [b'{"order_id": 2}'])
