@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.cleaning.gps import POINT_SCHEMA, track_points, usable_pings
@@ -13,7 +13,9 @@ from doorstep.functions.columns import once
 from doorstep.functions.geo import valid_position
 from doorstep.functions.times import file_stamp, readable_time
 from doorstep.session import cached, side_by_side
+from doorstep.sources.keyed import KeyedTable
 from doorstep.sources.landing import LandingFolder
+from doorstep.sources.ledger import FileLedger
 from doorstep.sources.versioned import VersionedTable, by_day
 
 log = logging.getLogger(__name__)
@@ -22,14 +24,19 @@ log = logging.getLogger(__name__)
 class TrackStore:
     """Under ``path``, the ``track`` by day of event, and the rows that were ``set_aside``.
 
-    Each table notes the files it has loaded in the same step that stores their rows. A load that
-    stops anywhere can therefore be repeated, and counts no file twice.
+    Each table notes the number of a load in the same step that stores its rows. A load that stops
+    anywhere can therefore be repeated, and counts no file twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.track = VersionedTable(
-            spark, f"{path}/track", f"{POINT_SCHEMA}, copies bigint", by_day("event_time")
+        self.track = KeyedTable(
+            spark,
+            f"{path}/track",
+            f"{POINT_SCHEMA}, copies bigint",
+            by_day("event_time"),
+            sorted_by="event_time",
+            key=["courier_id", "event_time"],
         )
         self.set_aside = VersionedTable(
             spark,
@@ -37,41 +44,37 @@ class TrackStore:
             f"{GPS.schema}, file_name string, reason string",
             by_day(file_stamp("file_name")),
         )
+        self._ledger = FileLedger(spark, f"{path}/files")
 
     def load_new_files(self, landing_folder: str) -> list[str]:
         """Merge the files that are not loaded yet, and return their names.
 
-        Only the days that those files have pings for are rewritten, however late they come.
+        Only the points that those files have pings for are written, however late they come.
         """
         folder = LandingFolder(self.spark, landing_folder, GPS)
-        loaded, _ = side_by_side(
-            self.spark, lambda: self._merge_pings(folder), lambda: self._set_aside_faults(folder)
-        )
+
+        def load(names: list[str], number: int) -> None:
+            rows, batch = folder.read(names, with_file_name=True), str(number)
+            side_by_side(
+                self.spark,
+                lambda: self._merge_pings(rows, batch),
+                lambda: self.set_aside.append_once(_faulty(rows), batch),
+            )
+
+        loaded = self._ledger.load_new(folder, load)
         log.info("loaded %d new GPS files", len(loaded))
         return loaded
 
-    def _merge_pings(self, folder: LandingFolder) -> list[str]:
-        new, known = _new_files(self.track, folder)
-        if new:
-            pings = usable_pings(folder.read(new)).withColumn("copies", F.lit(1).cast("bigint"))
-            with cached(pings):
-                self.track.merge(pings, lambda both: track_points(both, "copies"), files=known)
-        return new
-
-    def _set_aside_faults(self, folder: LandingFolder) -> None:
-        new, known = _new_files(self.set_aside, folder)
-        if new:
-            reason = (
-                F.when(F.col("courier_id").isNull(), "no_courier")
-                .when(~F.coalesce(valid_position(), F.lit(False)), "invalid_position")
-                .when(readable_time("ts").isNull(), "unreadable_time")
-            )
-            rows = folder.read(new, with_file_name=True).withColumn("reason", once(reason))
-            self.set_aside.commit(rows.where(F.col("reason").isNotNull()), files=known)
+    def _merge_pings(self, rows: DataFrame, batch: str) -> None:
+        if self.track.notes.get("batch") != batch:
+            with cached(usable_pings(rows).withColumn("copies", F.lit(1).cast("bigint"))) as pings:
+                self.track.merge(pings, lambda both: track_points(both, "copies"), batch=batch)
 
 
-def _new_files(table: VersionedTable, folder: LandingFolder) -> tuple[list[str], list[str]]:
-    """The files that ``table`` lacks, and all that it will hold once they are loaded."""
-    loaded = set(table.notes.get("files", ()))
-    new = folder.names(lambda name: name not in loaded)
-    return new, sorted([*loaded, *new])
+def _faulty(rows: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.col("courier_id").isNull(), "no_courier")
+        .when(~F.coalesce(valid_position(), F.lit(False)), "invalid_position")
+        .when(readable_time("ts").isNull(), "unreadable_time")
+    )
+    return rows.withColumn("reason", once(reason)).where(F.col("reason").isNotNull())

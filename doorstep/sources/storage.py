@@ -35,6 +35,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark would read: those not starting with ``_`` or ``.``."""
         return list(self.entries(subfolder))

@@ -13,23 +13,31 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
+from heapq import nlargest
+from itertools import accumulate, chain
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from doorstep.functions.columns import ColumnOrName
-from doorstep.functions.times import utc_day
+from doorstep.functions.times import MICROS, plus_seconds, utc_day
 from doorstep.operators.frames import empty_frame
 from doorstep.sources.storage import Folder, literal_path
 
 WHOLE_TABLE = "all"
 TIMELESS = "timeless"
 
-# A partition that has been appended to this often is rewritten into a single folder.
+# A partition that has been appended to this often has its small recent folders folded into one.
 MAX_FOLDERS_PER_PARTITION = 32
 
+# A batch is described by at most this many ranges, so that a late row widens no scan but its own.
+MAX_RANGES = 16
+_CELLS_PER_PARTITION = 64
+
 
 def by_day(time: ColumnOrName) -> Column:
     """Partition by the UTC day of a time; rows without one share a partition after all days."""
@@ -51,10 +59,40 @@ class Version:
     schema: dict[str, Any] | None = None
 
 
+@dataclass(frozen=True)
+class Reach:
+    """Where in a table a batch can have an effect."""
+
+    partitions: set[str]
+    ranges: list[tuple[Column, Column]]
+
+    def overlaps(self, start: str, end: str) -> Column:
+        """Whether a row's span meets one of the ranges; a null end is endless."""
+        start, end = F.col(start), F.col(end)
+        meetings = (
+            (start.isNull() | (start <= high)) & (end.isNull() | (end >= low))
+            for low, high in self.ranges
+        )
+        return reduce(or_, meetings, F.lit(False))
+
+
+def _fewest(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that cover the spans and leave their widest gaps open."""
+    spans = sorted(spans)
+    if not spans:
+        return []
+    reached = list(accumulate((high for _, high in spans), max))
+    gaps = [(end, low) for end, (low, _) in zip(reached, spans[1:]) if low > end]
+    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    borders = [spans[0][0], *chain.from_iterable(widest), reached[-1]]
+    return list(zip(borders[::2], borders[1::2]))
+
+
 class VersionedTable:
     """A table at ``path``, split by the text that the ``partition`` expression gives each row.
 
-    A reader needs only the path: ``VersionedTable(spark, path).read()``.
+    A reader needs only the path: ``VersionedTable(spark, path).read()``. If the files are
+    ``sorted_by`` a time or an id, a writer can scan just the rows that lie near those of a batch.
     """
 
     def __init__(
@@ -63,9 +101,10 @@ class VersionedTable:
         path: str,
         schema: str | None = None,
         partition: Column | None = None,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
-        self._partition = partition
+        self._partition, self._sorted_by = partition, sorted_by
         self._data = Folder(spark, f"{path}/data")
         self._log = Folder(spark, f"{path}/versions")
         published = self._log.names()
@@ -79,7 +118,7 @@ class VersionedTable:
 
     @property
     def notes(self) -> Mapping[str, Any]:
-        """Small facts that were stored in the same step as the rows, such as loaded file names."""
+        """Small facts that were stored in the same step as the rows, such as the last batch."""
         return self._head.notes
 
     @property
@@ -97,29 +136,49 @@ class VersionedTable:
         """Of a table split :func:`by_day`, the partitions from ``day`` on and the timeless one."""
         return {partition for partition in self.partitions if partition >= day.isoformat()}
 
+    def reach(self, rows: DataFrame, seconds: int = 0) -> Reach:
+        """The partitions and ranges of ``rows``, and of all times within ``seconds`` of theirs."""
+        if not self.partitions:
+            return Reach(set(), [])
+        value = F.col(self._sorted_by)
+        if seconds:
+            ends = F.array(plus_seconds(value, -seconds), plus_seconds(value, seconds))
+            rows = rows.select(F.explode(ends).alias(self._sorted_by))
+        is_time = self.schema[self._sorted_by].dataType == TimestampType()
+        number = F.unix_micros(value) if is_time else value
+        # Cells of about half an hour, or of a 64th of a block of ids, keep far-off rows apart.
+        cell = F.pmod(F.shiftright(number, 31 if is_time else 14), F.lit(_CELLS_PER_PARTITION))
+        cells = rows.groupBy(self._partition, cell).agg(F.min(number), F.max(number)).collect()
+        slack = seconds * MICROS
+        spans = _fewest((low - slack, high + slack) for *_, low, high in cells if low is not None)
+        typed = F.timestamp_micros if is_time else F.lit
+        ranges = [(typed(F.lit(low)), typed(F.lit(high))) for low, high in spans]
+        return Reach({label for label, *_ in cells}, ranges)
+
+    def near(self, rows: DataFrame, seconds: int = 0) -> DataFrame:
+        """The stored rows in the :meth:`reach` of ``rows``; the scan skips the other row groups."""
+        reach = self.reach(rows, seconds)
+        return self.read(reach.partitions).where(reach.overlaps(self._sorted_by, self._sorted_by))
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones."""
-        chosen = self.partitions if partitions is None else self.partitions & set(partitions)
-        paths = [
-            literal_path(self._data.path_of(folder))
-            for partition in sorted(chosen)
-            for folder in self._head.folders[partition]
-        ]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self._scan(self._folders_of(partitions))
 
     def commit(self, rows: DataFrame, replacing: Iterable[str] = (), **notes: Any) -> set[str]:
         """In one step, empty the partitions in ``replacing``, add ``rows`` and update the notes.
 
         Returns the partitions that were written.
         """
-        kept = self.partitions - set(replacing)
-        scattered = {p for p in kept if len(self._head.folders[p]) >= MAX_FOLDERS_PER_PARTITION}
-        rows = rows.select(*self.schema.names)
-        if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        folders = {partition: self._head.folders[partition] for partition in kept - scattered}
+        folders, folded = {}, []
+        for partition in self.partitions - set(replacing):
+            held = self._head.folders[partition]
+            settled = self._settled(held)
+            folders[partition], folded = held[:settled], folded + held[settled:]
+        rows = rows.select(*self._stored_schema.names)
+        if folded:
+            emptied = {partition for partition, held in folders.items() if not held}
+            rows = rows.unionByName(self._folded(folded, emptied))
+        folders = {partition: held for partition, held in folders.items() if held}
         written = self._write(rows)
         for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, ()), folder]
@@ -152,7 +211,8 @@ class VersionedTable:
         """
         whole = F.struct(*self.schema.names).alias("row")
         offered = rows.select(*self.schema.names).distinct().select(whole)
-        held = self.read(self.touched_by(rows)).select(whole).join(offered, "row", "left_semi")
+        stored = self.near(rows) if self._sorted_by else self.read(self.touched_by(rows))
+        held = stored.select(whole).join(offered, "row", "left_semi")
         return offered.join(held, "row", "left_anti").select("row.*")
 
     def superseded_paths(self, keep_versions: int = 10) -> list[str]:
@@ -167,6 +227,36 @@ class VersionedTable:
         settled = (name for name in self._data.names() if int(name[:12]) <= self._head.number)
         return [self._data.path_of(name) for name in settled if name not in used]
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
+    def _folders_of(self, partitions: Iterable[str] | None) -> list[str]:
+        chosen = self.partitions if partitions is None else self.partitions & set(partitions)
+        return [folder for partition in sorted(chosen) for folder in self._head.folders[partition]]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self._stored_schema)
+        paths = [literal_path(self._data.path_of(folder)) for folder in folders]
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _settled(self, folders: list[str]) -> int:
+        """How many of a partition's oldest folders stay as they are.
+
+        When there are too many, the newer half is folded, and with it each folder before that is
+        not much larger than what is folded already. A row is thus rewritten only a few times.
+        """
+        if len(folders) < MAX_FOLDERS_PER_PARTITION:
+            return len(folders)
+        sizes, settled = [self._data.size(folder) for folder in folders], len(folders) // 2
+        while settled and sizes[settled - 1] <= 2 * sum(sizes[settled:]):
+            settled -= 1
+        return settled
+
+    def _folded(self, folders: list[str], whole_partitions: set[str]) -> DataFrame:
+        return self._scan(folders)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` to a new folder and tell where each partition went."""
         name = f"{self._head.number + 1:012d}-{uuid.uuid4().hex[:8]}"
@@ -174,6 +264,8 @@ class VersionedTable:
             rows.write.parquet(self._data.path_of(name))
             return {WHOLE_TABLE: name}
         labelled = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        if self._sorted_by:
+            labelled = labelled.sortWithinPartitions("part", self._sorted_by)
         labelled.write.parquet(self._data.path_of(name), partitionBy="part")
         return {part.removeprefix("part="): f"{name}/{part}" for part in self._data.names(name)}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,17 +12,18 @@ from doorstep.dataset import Dataset
 from doorstep.feeds import GPS
 from doorstep.functions.geo import grid_cell
 from doorstep.functions.times import (
+    DAY,
     MINUTE,
     plus_seconds,
     seconds_between,
     slot_start,
     time_slot,
-    utc_day,
 )
 from doorstep.operators.frames import first_per_key, union_all
 from doorstep.session import cached, scratch_folder
+from doorstep.sources.keyed import KeyedTable
 from doorstep.sources.topics import Topic
-from doorstep.sources.versioned import TIMELESS, VersionedTable, by_day
+from doorstep.sources.versioned import VersionedTable, by_day
 from doorstep.streaming.runner import (
     DRAIN,
     Pace,
@@ -60,17 +63,20 @@ def count_fleet_windows(
     window = "window_start timestamp, area_lat int, area_lon int"
     keys = ["window_start", "area_lat", "area_lon"]
     measures = ["pings", "couriers", "late_pings"]
-    counts = VersionedTable(
+    counts = KeyedTable(
         spark,
         f"{folder}/windows",
         f"{window}, pings bigint, couriers bigint, late_pings bigint",
         by_day("window_start"),
+        sorted_by="window_start",
+        key=keys,
     )
     counted = VersionedTable(
         spark,
         f"{folder}/counted",
         f"{window}, measure string, member string",
         by_day("window_start"),
+        sorted_by="window_start",
     )
 
     def add(pings: DataFrame, batch: str) -> None:
@@ -110,31 +116,41 @@ def watch_signal_loss(
 
     The gaps are all the state there is: a ping can only split the gap that it falls into. For that
     purpose the table also holds the endless gaps before a courier's first ping and after the last.
-    Every batch looks over the latter, so a courier who sends nothing more is still reported. Other
-    days are rewritten only if one of their gaps was split.
+    Every batch looks over the latter, one row per courier, so a courier who sends nothing more is
+    still reported. Gaps of up to a day are stored by the day they end, which is that of a ping in
+    them or the next; the few longer ones are kept apart. Only gaps that change are written.
     """
-    gaps = VersionedTable(
-        spark,
-        f"{folder}/gaps",
-        "courier_id string, lost_at timestamp, resumed_at timestamp, reported boolean",
-        by_day("resumed_at"),
+    key = ["courier_id", "lost_at", "resumed_at"]
+    partition = (
+        F.when(F.col("resumed_at").isNull(), "open")
+        .when(seconds_between("lost_at", "resumed_at") <= DAY, by_day("resumed_at"))
+        .otherwise("long")
     )
+    schema = "courier_id string, lost_at timestamp, resumed_at timestamp, reported boolean"
+    gaps = KeyedTable(spark, f"{folder}/gaps", schema, partition, "resumed_at", key)
 
     def update(decoded: DataFrame, _: str) -> None:
         pings = usable_pings(decoded)
-        first_day = pings.agg(utc_day(F.min("event_time"))).first()[0] if gaps.partitions else None
-        exposed = gaps.read(gaps.days_from(first_day) if first_day else ()).drop("reported")
-        exposed = exposed.join(pings.select("courier_id").distinct(), "courier_id", "left_semi")
+        reach = gaps.reach(pings.select("event_time", "event_time").toDF("lost_at", "resumed_at"))
+        # Labels sort by day, so the one after a ping's day is the next that has any gaps.
+        labels = sorted(gaps.partitions | reach.partitions)
+        days_after = {after for day, after in pairwise(labels) if day in reach.partitions}
+        exposed = gaps.read_matching(
+            pings,
+            ["courier_id"],
+            {"open", "long", *reach.partitions, *days_after},
+            F.col("resumed_at").isNull() | reach.overlaps("lost_at", "resumed_at"),
+        ).drop("reported")
         clock = stream_clock(gaps, decoded)
         reported = F.col("lost_at").isNotNull() & (
             F.col("resumed_at").isNotNull()
             | has_passed(plus_seconds("lost_at", silence_seconds), clock)
         )
-        with cached(split_gaps(exposed, pings, silence_seconds)) as remaining:
-            broken, new = exposed.subtract(remaining), remaining.subtract(exposed)
-            touched = gaps.touched_by(broken) | {TIMELESS}
-            current = gaps.read(touched).drop("reported").subtract(broken).unionByName(new)
-            gaps.commit(current.withColumn("reported", reported), replacing=touched, clock=clock)
+        fallen_silent = gaps.read(["open"]).where(reported & ~F.col("reported")).drop("reported")
+        with cached(exposed), cached(split_gaps(exposed, pings, silence_seconds)) as remaining:
+            broken = exposed.subtract(remaining)
+            changed = remaining.subtract(exposed).union(fallen_silent.subtract(broken))
+            gaps.upsert(changed.withColumn("reported", reported), broken, clock=clock)
 
     consume(decoded_stream(spark, topic, GPS), update, folder, pace)
     return gaps.read().where("reported").drop("reported")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from doorstep.functions.statuses import (
 )
 from doorstep.functions.times import MINUTE, plus_seconds
 from doorstep.session import cached, scratch_folder, side_by_side
+from doorstep.sources.keyed import KeyedTable
 from doorstep.sources.topics import MESSAGE_SCHEMA, Topic
 from doorstep.sources.versioned import VersionedTable, by_day, by_id_block
 from doorstep.streaming.runner import (
@@ -40,7 +43,9 @@ def curate_status_stream(
     Deliveries that are rejected, of an unknown order or without a time go to the table
     ``set_aside``, each with that ``reason``.
     """
-    events = VersionedTable(spark, f"{folder}/events", EVENT_SCHEMA, by_day("event_time"))
+    events = VersionedTable(
+        spark, f"{folder}/events", EVENT_SCHEMA, by_day("event_time"), sorted_by="event_time"
+    )
     set_aside = VersionedTable(
         spark,
         f"{folder}/set_aside",
@@ -70,12 +75,11 @@ def track_order_states(
     spark: SparkSession, topic: Topic, folder: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Keep each order's latest known status by event time, so a late message never sets it back."""
-    states = VersionedTable(
+    states = _table_of_orders(
         spark,
         f"{folder}/states",
         "order_id bigint, status string, courier_id string, status_time timestamp,"
         " first_time timestamp",
-        by_id_block("order_id"),
     )
     reports = (
         timed_events(decoded_stream(spark, topic, STATUS))
@@ -87,6 +91,10 @@ def track_order_states(
     return states.read()
 
 
+def _table_of_orders(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    return KeyedTable(spark, path, schema, by_id_block("order_id"), "order_id", key=["order_id"])
+
+
 def _latest_states(states: DataFrame) -> DataFrame:
     latest_first = F.struct(
         (-F.unix_micros("status_time")).alias("age"),
@@ -110,18 +118,26 @@ def watch_overdue_deliveries(
 ) -> DataFrame:
     """Keep an alert for every order that was not closed within the deadline after its pickup.
 
-    Orders on their way wait in the partition ``watched``, which every batch looks over, so an order
-    needs no further message to be raised. A late event can move or withdraw an alert.
+    Orders on their way wait in the table by the time they are due. A batch raises those whose time
+    its clock has passed, so an order needs no further message for that. A late event can move or
+    withdraw an alert.
     """
     times = "order_id bigint, picked_up_at timestamp, closed_at timestamp"
-    progress = VersionedTable(spark, f"{folder}/progress", times, by_id_block("order_id"))
-    alerts = VersionedTable(
+    progress = _table_of_orders(spark, f"{folder}/progress", times)
+    alerts = KeyedTable(
         spark,
         f"{folder}/alerts",
         f"{times}, due_at timestamp, raised boolean",
-        F.when(F.col("raised"), by_id_block("order_id")).otherwise("watched"),
+        by_day("due_at"),
+        sorted_by="due_at",
+        key=["order_id", "due_at"],
     )
 
+    def at_risk(orders: DataFrame) -> DataFrame:
+        due = orders.withColumn("due_at", plus_seconds("picked_up_at", deadline_seconds))
+        too_late = F.col("closed_at") > F.col("due_at")
+        return due.where(F.coalesce(too_late, F.col("due_at").isNotNull()))
+
     def update(decoded: DataFrame, _: str) -> None:
         status, at = F.col("status"), F.col("event_time")
         steps = (
@@ -133,25 +149,32 @@ def watch_overdue_deliveries(
                 F.when(status.isin(CLOSED), at).alias("closed_at"),
             )
         )
-        blocks = progress.merge(steps, _earliest_times)
-        changed = steps.select("order_id").distinct()
-        at_risk = (
-            progress.read(blocks)
-            .withColumn("due_at", plus_seconds("picked_up_at", deadline_seconds))
-            .where(F.coalesce(F.col("closed_at") > F.col("due_at"), F.col("due_at").isNotNull()))
-            .join(changed, "order_id", "left_semi")
-        )
-        touched = {"watched", *blocks}
-        unchanged = alerts.read(touched).drop("raised").join(changed, "order_id", "left_anti")
-        clock = stream_clock(alerts, decoded)
-        raised = has_passed(F.col("due_at"), clock)
-        current = at_risk.unionByName(unchanged).withColumn("raised", raised)
-        alerts.commit(current, replacing=touched, clock=clock)
+        last_clock, clock = alerts.notes.get("clock"), stream_clock(alerts, decoded)
+        with cached(progress.current(steps)) as before:
+            after = _earliest_times(steps.unionByName(before))
+            unchanged = _fallen_due(alerts, last_clock, clock).join(steps, "order_id", "left_anti")
+            current = at_risk(after).unionByName(unchanged.drop("raised"))
+            raised = has_passed(F.col("due_at"), clock)
+            # The alerts go first: until the progress is stored too, a replay withdraws the same.
+            alerts.upsert(current.withColumn("raised", raised), at_risk(before), clock=clock)
+            progress.upsert(after)
 
     consume(decoded_stream(spark, topic, STATUS), update, folder, pace)
     return alerts.read().where("raised").select("order_id", "picked_up_at", "due_at", "closed_at")
 
 
+def _fallen_due(alerts: KeyedTable, since: int | None, until: int | None) -> DataFrame:
+    """The rows whose time lies between two readings of the stream's clock."""
+    due = F.col("due_at")
+    if since is None:
+        rows = alerts.read()
+    else:
+        first_day = date(1970, 1, 1) + timedelta(microseconds=since)
+        rows = alerts.read(alerts.days_from(first_day))
+        rows = rows.where(due >= F.timestamp_micros(F.lit(since)))
+    return rows.where(due < F.timestamp_micros(F.lit(until).cast("bigint")))
+
+
 def _earliest_times(steps: DataFrame) -> DataFrame:
     return steps.groupBy("order_id").agg(
         F.min("picked_up_at").alias("picked_up_at"), F.min("closed_at").alias("closed_at")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.cleaning.deliveries import PING_MATCH_SECONDS
@@ -13,10 +13,12 @@ from doorstep.feeds import GPS, STATUS
 from doorstep.functions.times import plus_seconds, seconds_between, slots_between, time_slot
 from doorstep.operators.frames import union_all
 from doorstep.session import cached, scratch_folder
+from doorstep.sources.keyed import KeyedTable
 from doorstep.sources.topics import Topic
 from doorstep.sources.versioned import VersionedTable, by_day
 from doorstep.streaming.runner import DRAIN, Pace, consume, decoded_stream
 
+PING_KEY = ["ping_time", "lat", "lon"]
 PING_COLUMNS = "ping_time timestamp, lat double, lon double"
 SLOT_SECONDS = 2 * PING_MATCH_SECONDS
 
@@ -26,14 +28,24 @@ def pair_events_with_pings(
 ) -> DataFrame:
     """Keep one row per event and nearby ping, or one with nulls for an event that has none.
 
-    Either side may come at any time. A batch pairs anew only its own events and the stored events
-    that one of its pings is near, which also withdraws their rows of nulls.
+    Either side may come at any time. A batch pairs its events with the stored pings and its pings
+    with the stored events, which also withdraws their rows of nulls. It scans only the minutes
+    around its own rows, and writes only the pairs that it is part of.
     """
     pings = VersionedTable(
-        spark, f"{folder}/pings", f"courier_id string, {PING_COLUMNS}", by_day("ping_time")
+        spark,
+        f"{folder}/pings",
+        f"courier_id string, {PING_COLUMNS}",
+        by_day("ping_time"),
+        sorted_by="ping_time",
     )
-    pairs = VersionedTable(
-        spark, f"{folder}/pairs", f"{EVENT_SCHEMA}, {PING_COLUMNS}", by_day("event_time")
+    pairs = KeyedTable(
+        spark,
+        f"{folder}/pairs",
+        f"{EVENT_SCHEMA}, {PING_COLUMNS}",
+        by_day("event_time"),
+        sorted_by="event_time",
+        key=[*EVENT_KEY, *PING_KEY],
     )
 
     def update(rows: DataFrame, batch: str) -> None:
@@ -41,15 +53,15 @@ def pair_events_with_pings(
         new_pings = rows.where(F.col("ping_time").isNotNull()).select(pings.schema.names)
         pings.append_once(pings.unseen(new_pings), batch)
 
-        around = _either_side(rows, F.coalesce("event_time", "ping_time"), 2 * PING_MATCH_SECONDS)
-        days = pairs.touched_by(around.toDF("event_time"))
-        stored = pairs.read(days)
-        revived = join_nearby_pings(stored.select(EVENT_KEY), new_pings.distinct(), "left_semi")
-        with cached(new_events.unionByName(revived).distinct()) as affected:
-            candidates = pings.read(pings.touched_by(around.toDF("ping_time")))
-            matched = join_nearby_pings(affected, candidates, "inner")
-            current = [_without(stored, affected), matched, _without(affected, matched)]
-            pairs.commit(union_all(current), replacing=days)
+        new_events, new_pings = new_events.distinct(), new_pings.distinct()
+        old_pings = pings.near(rows.select("event_time").toDF("ping_time"), PING_MATCH_SECONDS)
+        old_pairs = pairs.near(rows.select("ping_time").toDF("event_time"), PING_MATCH_SECONDS)
+        sides = [(new_events, old_pings), (old_pairs.select(EVENT_KEY).distinct(), new_pings)]
+        matched = union_all(join_nearby_pings(*side) for side in sides).distinct()
+        with cached(matched):
+            lonely = _without(new_events, matched)
+            withdrawn = matched.withColumns(dict.fromkeys(PING_KEY, F.lit(None)))
+            pairs.upsert(union_all([matched, lonely]), removing=withdrawn)
 
     events = timed_events(decoded_stream(spark, status, STATUS))
     positions = usable_pings(decoded_stream(spark, gps, GPS))
@@ -61,7 +73,7 @@ def pair_events_with_pings(
     return pairs.read()
 
 
-def join_nearby_pings(events: DataFrame, pings: DataFrame, how: str) -> DataFrame:
+def join_nearby_pings(events: DataFrame, pings: DataFrame) -> DataFrame:
     """Join on courier and slot of time, so that a busy courier's rows spread over many tasks."""
     reach = slots_between(
         plus_seconds("event_time", -PING_MATCH_SECONDS),
@@ -76,16 +88,10 @@ def join_nearby_pings(events: DataFrame, pings: DataFrame, how: str) -> DataFram
         & (F.col("slot") == F.col("ping_slot"))
         & (F.abs(seconds_between("event_time", "ping_time")) <= PING_MATCH_SECONDS)
     )
-    joined = events.withColumn("slot", F.explode(reach)).join(slotted, near, how)
+    joined = events.withColumn("slot", F.explode(reach)).join(slotted, near)
     return joined.drop("slot", "sender", "ping_slot")
 
 
-def _either_side(rows: DataFrame, time: Column, seconds: int) -> DataFrame:
-    """The instants ``seconds`` before and after each row, which tell the days it can affect."""
-    ends = F.array(plus_seconds(time, -seconds), plus_seconds(time, seconds))
-    return rows.select(F.explode(ends))
-
-
 def _without(rows: DataFrame, events: DataFrame) -> DataFrame:
     """The rows that belong to none of ``events``; a null courier equals a null courier."""
     event = F.struct(*EVENT_KEY)

@@ -10,6 +10,7 @@ from statistics import fmean
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +36,11 @@ def drop_files(folder: str, files: dict[str, str]) -> None:
         path.write_bytes(text.encode())
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files that were ever written under a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with every time in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

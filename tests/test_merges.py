@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tests.comparing import (
     drop_files,
     frame,
     rows_of,
+    rows_on_disk,
     utc,
 )
 from tests.conftest import Interrupted
@@ -112,6 +114,17 @@ def test_each_gps_file_counts_once(spark, folder, stop_before_commit, stopped_ta
     assert store.track.read(["2025-03-02"]).inputFiles() == other_day
 
 
+def test_a_late_ping_writes_one_point_and_no_version_lists_the_files(spark, folder):
+    day = "".join(f"C{number},1,1,2025-03-01\n" for number in range(500))
+    store = TrackStore(spark, f"{folder}/store")
+    for name, pings in {"day.csv": day, "late.csv": "C7,0,0,2025-03-01\n"}.items():
+        drop_files(f"{folder}/landing", {name: f"courier_id,lat,lon,ts\n{pings}"})
+        assert store.load_new_files(f"{folder}/landing") == [name]
+    assert rows_on_disk(f"{folder}/store/track") == 501
+    assert rows_of(store.track.read().where("copies > 1")) == [("C7", utc("2025-03-01"), 0, 0, 2)]
+    assert not any(".csv" in version.read_text() for version in Path(folder).rglob("*.json"))
+
+
 def test_compaction_leaves_one_file_per_day_also_when_repeated(data, awkward_dir, folder):
     compaction.compact_gps(data.dropped_files, folder)
     stored = compaction.compact_gps(data.dropped_files, folder)

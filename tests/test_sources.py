@@ -18,10 +18,11 @@ from doorstep.sources import versioned
 from doorstep.sources.curated import CuratedTable, write_by_day
 from doorstep.sources.databases import ConnectorCollection, JdbcTable, JsonLinesCollection
 from doorstep.sources.dropped_files import bound_records, read_drop_area
+from doorstep.sources.keyed import KeyedTable
 from doorstep.sources.landing import USUAL_COLUMNS, LandingFolder
 from doorstep.sources.storage import Folder
 from doorstep.sources.topics import ConnectorTopic, FileTopic, KafkaTopic, kafka_messages
-from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.versioned import VersionedTable, by_day, by_id_block
 from tests.comparing import assert_same_rows, drop_files, frame, rows_of, utc
 from tests.conftest import Interrupted
 
@@ -209,6 +210,36 @@ class TestVersionedTable:
         assert len(table.superseded_paths(keep_versions=1)) == 2
         assert table.superseded_paths(keep_versions=2) == []
 
+    def test_folding_leaves_a_large_old_folder_alone(self, reopen, rows, monkeypatch):
+        monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 3)
+        table = reopen()
+        table.commit(rows(*[("a", number**2) for number in range(9_000)]))
+        (large,) = table.read().inputFiles()
+        for number in range(4):
+            table.commit(rows(("a", number)))
+        assert large in table.read().inputFiles() and len(table.read().inputFiles()) <= 3
+        assert table.read().count() == 9_004
+
+    def test_a_late_row_widens_no_scan_but_its_own(self, spark, folder):
+        table = VersionedTable(spark, folder, "at timestamp", by_day("at"), sorted_by="at")
+        table.commit(spark.range(3 * 1_440).select(F.expr("timestamp_seconds(id * 60) AS at")))
+        times = ["1970-01-01 03:00", "1970-01-01 23:59", "1900-01-01"]
+        near = table.near(frame(spark, [(utc(at),) for at in times], "at timestamp"), seconds=60)
+        assert near.count() == 10 and len(near.inputFiles()) == 2
+
+    def test_keys_are_replaced_and_removed_across_folds(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 3)
+        schema, rng = "id bigint, value int", random.Random(2)
+        table = KeyedTable(spark, folder, schema, by_id_block("id"), "id", key=["id"])
+        expected = {number: rng.randrange(10**9) for number in range(5_000)}
+        table.upsert(frame(spark, expected.items(), schema))
+        keys = [*range(6), *range(2**20, 2**20 + 6)]
+        for step in range(6):
+            stored, removed = (dict.fromkeys(rng.sample(keys, 5), step) for _ in range(2))
+            table.upsert(*(frame(spark, part.items(), schema) for part in (stored, removed)))
+            expected = {key: expected[key] for key in expected.keys() - removed} | stored
+        assert_same_rows(KeyedTable(spark, folder).read(), expected.items())
+
     def test_unseen_rows(self, reopen, rows):
         reopen().commit(rows(("a", None), ("a", 1)))
         offered = rows(("a", None), ("a", 2), ("a", 2), ("b", 1))

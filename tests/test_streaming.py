@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import threading
 import time
@@ -23,7 +24,14 @@ from doorstep.streaming.landing import dead_letter_table, land_events
 from doorstep.streaming.pairing import pair_events_with_pings
 from doorstep.streaming.runner import DRAIN, Pace
 from doorstep.streaming.stock import watch_stock
-from tests.comparing import assert_matches_statement, assert_same_rows, frame, rows_of, utc
+from tests.comparing import (
+    assert_matches_statement,
+    assert_same_rows,
+    frame,
+    rows_of,
+    rows_on_disk,
+    utc,
+)
 from tests.conftest import Interrupted
 
 PIECES = 3
@@ -126,6 +134,40 @@ def send(spark, topic):
     return write
 
 
+def live_tables(spark, topic: FileTopic, folder: str) -> dict:
+    known = spark.range(10_000).toDF("order_id")
+    return {
+        "events": lambda: orders.curate_status_stream(spark, topic, known, folder),
+        "states": lambda: orders.track_order_states(spark, topic, folder),
+        "alerts": lambda: orders.watch_overdue_deliveries(spark, topic, folder),
+        "windows": lambda: couriers.count_fleet_windows(spark, topic, folder),
+        "gaps": lambda: couriers.watch_signal_loss(spark, topic, folder),
+        "pairs": lambda: pair_events_with_pings(spark, topic, topic, folder),
+    }
+
+
+@pytest.mark.parametrize("table", ["events", "states", "alerts", "windows", "gaps", "pairs"])
+def test_ten_messages_write_as_much_into_a_tenfold_day(spark, folder, table):
+    def message(number: int, minute: int) -> tuple:
+        """Each message is a pickup and a ping at once."""
+        at = utc("2025-03-01") + timedelta(minutes=minute)
+        fields = {"order_id": number, "courier_id": f"C{number}", "status": "pickup"}
+        fields |= {"lat": number % 80, "lon": number // 80, "ts": at.isoformat()}
+        return hash((number, minute)), utc("2025-03-02"), json.dumps(fields).encode()
+
+    written = []
+    for size in (100, 1_000):
+        topic, tables = FileTopic(f"{folder}/{size}/topic"), f"{folder}/{size}/tables"
+        day = [message(number, number) for number in range(size)]
+        ten = [message(number, number + 1) for number in range(9)] + [message(9, -(10**7))]
+        for batch in (day, ten):
+            before = rows_on_disk(tables)
+            frame(spark, batch, MESSAGE_SCHEMA).write.parquet(topic.path, mode="append")
+            live_tables(spark, topic, tables)[table]()
+        written.append(rows_on_disk(tables) - before)
+    assert 10 <= written[0] == written[1] < 100
+
+
 def test_unusable_deliveries_are_set_aside_with_their_reason(spark, topic, send, folder):
     event = b'{"order_id": 1, "status": "pickup", "ts": "2025-03-01T10:00:00Z"}'
     respelled = b'{"order_id": "1", "status": "COLLECTED", "ts": "2025-03-01T12:00:00+02:00"}'
