@@ -16,9 +16,13 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from doorstep.cleaning.messages import decode_documents
+from doorstep.dataset import Dataset
 from doorstep.deployment import Deployment, DeploymentError
 from doorstep.feeds import EVENT_FEEDS, FEEDS, GPS, INVENTORY, ORDERS, STATUS, EventFeed
 from doorstep.operators.frames import Tally
+from doorstep.plans import upserts
+from doorstep.plans.compaction import compact_gps
 from doorstep.plans.end_to_end import Sources, run_from_sources
 from doorstep.plans.exports import export_sources
 from doorstep.plans.item_versions import history_table, merge_landing_folder
@@ -26,9 +30,11 @@ from doorstep.plans.refresh import refresh_all
 from doorstep.plans.replay import publish_events
 from doorstep.plans.status_history import backfill_status_history
 from doorstep.plans.track_load import TrackStore
+from doorstep.quality.orders import orders_quarantine
 from doorstep.session import build_session
+from doorstep.sources.curated import CuratedTable
 from doorstep.sources.landing import LandingFolder
-from doorstep.streaming import couriers, orders, pairing
+from doorstep.streaming import couriers, orders, pairing, stock
 from doorstep.streaming.landing import land_events
 from doorstep.streaming.runner import Pace
 
@@ -43,6 +49,7 @@ LIVE_TABLES = {
     "fleet-windows": (couriers.count_fleet_windows, [GPS]),
     "signal-loss": (couriers.watch_signal_loss, [GPS]),
     "pairs": (pairing.pair_events_with_pings, [STATUS, GPS]),
+    "stock": (stock.watch_landed_stock, []),
 }
 
 
@@ -65,13 +72,15 @@ def land(spark: SparkSession, args: argparse.Namespace) -> Any:
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> Any:
-    """Keep a live table current from the event topics."""
+    """Keep a live table current from the event topics or the landed inventory."""
     job, feeds = LIVE_TABLES[args.table]
     inputs = [args.config.source(feed) for feed in feeds]
     if job is orders.curate_status_stream:
         inputs.append(args.config.layout.table(ORDERS).read(spark))
+    if job is stock.watch_landed_stock:
+        inputs.append(args.config.layout.landing(INVENTORY))
     folder = f"{args.config.layout.root}/live/{args.table}"
-    return {"rows": job(spark, *inputs, folder, _pace(args, feeds[0])).count()}
+    return {"rows": job(spark, *inputs, folder, _pace(args, feeds[0] if feeds else STATUS)).count()}
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> Any:
@@ -123,9 +132,30 @@ def version_inventory(spark: SparkSession, args: argparse.Namespace) -> Any:
     return {"snapshots": merge_landing_folder(table, layout.landing(INVENTORY))}
 
 
+def upsert(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Merge the order table or the item collection, as it is now, into its lasting table."""
+    data, path = Dataset(spark, args.config), f"{args.config.layout.root}/merged/{args.feed}"
+    if args.feed == ORDERS.name:
+        return upserts.merge_orders(upserts.merged_orders_table(spark, path), data.live_orders)
+    items = decode_documents(data.documents, INVENTORY)
+    return upserts.merge_inventory(upserts.merged_inventory_table(spark, path), items)
+
+
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Store the rows of the newest orders snapshot that cleaning drops, each with its reason."""
+    table = CuratedTable(f"{args.config.layout.root}/quarantine/orders")
+    return {"rows": table.overwrite(orders_quarantine(spark, args.config))}
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Compact the small files of the GPS drop area into one table split by day."""
+    path = f"{args.config.layout.root}/compacted/gps"
+    return {"rows": compact_gps(args.config.dropped_files(spark), path).count()}
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> Any:
-    """Run a report, check or model over a folder of raw tables and store its result."""
-    result = Tally(args.name(spark, args.data))
+    """Run a report, check or model over a deployment or a folder of raw tables, and store it."""
+    result = Tally(args.name(spark, args.config or args.data))
     result.frame.write.parquet(args.output)
     return {"rows": result["rows"]}
 
@@ -184,6 +214,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--current-status-only", action="store_true", help="one row per ping")
 
     command(run)
+    command(upsert).add_argument("feed", choices=[ORDERS.name, INVENTORY.name])
+    command(quarantine)
+    command(compact)
     command(load_tracks)
     command(version_inventory)
     command(backfill_status).add_argument(
@@ -192,7 +225,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(query, deployed=False)
     options.add_argument("name", type=_entry_point, help="such as reports.sales.revenue_rollup")
-    options.add_argument("--data", required=True, help="the folder of raw Parquet tables")
+    origin = options.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--config", type=_deployment, help="a TOML file")
+    origin.add_argument("--data", help="a folder of raw Parquet tables")
     options.add_argument("--output", required=True, help="a new folder for the result")
     return parser
 

@@ -1,4 +1,4 @@
-"""A folder of raw Parquet tables, and the cleaned entities that follow from them."""
+"""The raw feeds of a deployment or of a folder of tables, and the entities that follow."""
 
 from __future__ import annotations
 
@@ -12,65 +12,104 @@ from doorstep.cleaning.gps import track_points, usable_pings
 from doorstep.cleaning.inventory import clean_inventory, item_appearances, one_row_per_item
 from doorstep.cleaning.orders import clean_orders
 from doorstep.cleaning.status import distinct_events
-from doorstep.feeds import GPS, INVENTORY, ORDERS, STATUS, Feed
+from doorstep.deployment import Deployment
+from doorstep.feeds import GPS, INVENTORY, ORDERS, STATUS, EventFeed, Feed
 from doorstep.functions.columns import blank_to_null
 from doorstep.functions.times import file_stamp
 from doorstep.sources.curated import CuratedTable
+from doorstep.sources.databases import Source
+from doorstep.sources.dropped_files import DROPPED_SCHEMA
 from doorstep.sources.storage import literal_path
-from doorstep.sources.topics import FileTopic, parquet_stream
+from doorstep.sources.topics import FileTopic, Topic, parquet_stream
+
+
+class TableFolder:
+    """The raw feeds as tables ``<data_dir>/<name>.parquet``; the README lists their columns."""
+
+    def __init__(self, data_dir: str):
+        self._data_dir = str(data_dir).rstrip("/")
+
+    def path_of(self, table: str) -> str:
+        return f"{self._data_dir}/{table}.parquet"
+
+    def source(self, feed: Feed) -> Source | Topic:
+        if isinstance(feed, EventFeed):
+            return FileTopic(self.path_of(f"{feed.name}_messages"))
+        return CuratedTable(self.path_of("orders_source" if feed is ORDERS else "inventory_docs"))
+
+    def landed(self, spark: SparkSession, feed: Feed, names: list[str] | None = None) -> DataFrame:
+        rows = self._read(spark, f"{feed.name}_landed", _landed_schema(feed))
+        return rows if names is None else rows.where(F.col("file_name").isin(names))
+
+    def newest_names(self, spark: SparkSession, feed: Feed, count: int) -> list[str]:
+        names = self.landed(spark, feed).select("file_name").distinct()
+        ranked = names.orderBy(file_stamp("file_name").desc_nulls_last(), "file_name")
+        return [row.file_name for row in ranked.take(count)]
+
+    def dropped_files(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, "csv_files", DROPPED_SCHEMA)
+
+    def _read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(literal_path(self.path_of(table)))
 
 
 class Dataset:
-    """The tables ``<data_dir>/<name>.parquet``; the README lists their columns."""
+    """What the reports read. ``data`` is a deployment, or the path of a folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data: str | Deployment):
         self.spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
+        self._origin = data if isinstance(data, Deployment) else TableFolder(data)
         self._newest_names: dict[str, list[str]] = {}
 
     def path_of(self, table: str) -> str:
-        return f"{self._data_dir}/{table}.parquet"
+        """Where a folder of tables keeps this one."""
+        return self._origin.path_of(table)
 
-    def source(self, table: str) -> CuratedTable:
-        """A table exactly as it is stored, to stand in for an operational store."""
-        return CuratedTable(self.path_of(table))
+    def source(self, feed: Feed) -> Source:
+        """The operational store of the orders or the inventory."""
+        return self._origin.source(feed)
 
-    def topic(self, feed: Feed) -> FileTopic:
-        """The feed's messages that are not landed yet."""
-        return FileTopic(self.path_of(f"{feed.name}_messages"))
+    def topic(self, feed: EventFeed) -> Topic:
+        """The feed's messages."""
+        return self._origin.source(feed)
 
     def landed(self, feed: Feed) -> DataFrame:
         """The rows of all the feed's landed files, each with its ``file_name``."""
-        return _without_blanks(self._read(f"{feed.name}_landed", _landed_schema(feed)), feed)
+        return _without_blanks(self._origin.landed(self.spark, feed), feed)
 
     def landed_stream(self, feed: Feed) -> DataFrame:
+        """The landed rows of a folder of tables as a stream."""
         path = self.path_of(f"{feed.name}_landed")
         return _without_blanks(parquet_stream(self.spark, path, _landed_schema(feed)), feed)
 
     def newest(self, feed: Feed) -> DataFrame:
         """The feed's columns of the rows in its newest file."""
-        return self._file(feed, self._newest_name(feed, 0))
+        return self._file(feed, 0)
 
     def second_newest(self, feed: Feed) -> DataFrame:
-        return self._file(feed, self._newest_name(feed, 1))
+        return self._file(feed, 1)
 
     def newest_stamp(self, feed: Feed) -> Column:
-        return file_stamp(self._newest_name(feed, 0))
+        (name,) = self._ranked(feed, 0) or [None]
+        return file_stamp(F.lit(name).cast("string"))
 
     @cached_property
     def live_orders(self) -> DataFrame:
         """The raw rows of the order table as it is now."""
-        return _without_blanks(self._read("orders_source", ORDERS.schema), ORDERS)
+        rows = self.source(ORDERS).read(self.spark)
+        rows = rows.withColumns(dict.fromkeys(ORDERS.columns.keys() - rows.columns, F.lit(None)))
+        typed = [F.col(name).try_cast(kind) for name, kind in ORDERS.columns.items()]
+        return _without_blanks(rows.select(typed), ORDERS)
 
     @cached_property
     def documents(self) -> DataFrame:
         """The item collection as it is now."""
-        return self._read("inventory_docs", "doc_id string, doc string")
+        return self.source(INVENTORY).read(self.spark)
 
     @cached_property
     def dropped_files(self) -> DataFrame:
         """The small files that single sites drop off, each as one row with its whole text."""
-        return self._read("csv_files", "path string, feed string, content string")
+        return self._origin.dropped_files(self.spark)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -114,21 +153,16 @@ class Dataset:
     def located_trips(self) -> DataFrame:
         return locate_trips(self.trips, self.points)
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_path(self.path_of(table)))
-
-    def _file(self, feed: Feed, name: Column) -> DataFrame:
-        """One file's rows. The name is a literal, so the scan can skip the other files."""
-        return self.landed(feed).where(F.col("file_name") == name).drop("file_name")
+    def _file(self, feed: Feed, place: int) -> DataFrame:
+        """One file's rows. Its name is found first, so that the scan can skip the other files."""
+        rows = self._origin.landed(self.spark, feed, self._ranked(feed, place))
+        return _without_blanks(rows, feed).drop("file_name")
 
-    def _newest_name(self, feed: Feed, place: int) -> Column:
-        """The name of the newest (0) or second newest (1) file; null if there is no such file."""
+    def _ranked(self, feed: Feed, place: int) -> list[str]:
+        """The name of the newest (0) or second newest (1) file, if there is such a file."""
         if feed.name not in self._newest_names:
-            names = self.landed(feed).select("file_name").distinct()
-            ranked = names.orderBy(file_stamp("file_name").desc_nulls_last(), "file_name")
-            self._newest_names[feed.name] = [row.file_name for row in ranked.take(2)]
-        found = self._newest_names[feed.name]
-        return F.lit(found[place] if place < len(found) else None).cast("string")
+            self._newest_names[feed.name] = self._origin.newest_names(self.spark, feed, 2)
+        return self._newest_names[feed.name][place : place + 1]
 
 
 def _landed_schema(feed: Feed) -> str:

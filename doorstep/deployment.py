@@ -5,15 +5,21 @@ from __future__ import annotations
 import os
 import re
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import islice
 from pathlib import Path
 from typing import Any
 
-from doorstep.feeds import Feed
+from pyspark.sql import DataFrame, SparkSession
+
+from doorstep.feeds import FEEDS, Feed
+from doorstep.operators.frames import union_all
 from doorstep.plans.layout import Layout
 from doorstep.sources.curated import CuratedTable
 from doorstep.sources.databases import ConnectorCollection, JdbcTable, JsonLinesCollection
-from doorstep.sources.topics import FileTopic, KafkaTopic
+from doorstep.sources.dropped_files import read_drop_area
+from doorstep.sources.landing import LandingFolder
+from doorstep.sources.topics import ConnectorTopic, FileTopic, KafkaTopic
 
 SOURCE_KINDS = {
     "jdbc": JdbcTable,
@@ -22,6 +28,7 @@ SOURCE_KINDS = {
     "connector": ConnectorCollection,
     "file_topic": FileTopic,
     "kafka": KafkaTopic,
+    "connector_topic": ConnectorTopic,
 }
 
 
@@ -33,6 +40,7 @@ class DeploymentError(ValueError):
 class Deployment:
     layout: Layout
     sources: dict[str, Any]
+    drop_areas: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> Deployment:
@@ -46,7 +54,8 @@ class Deployment:
                 feed: SOURCE_KINDS[source.pop("kind")](**source)
                 for feed, source in settings.get("sources", {}).items()
             }
-            return cls(Layout(settings["root"], settings.get("landing", {}), tables), sources)
+            layout = Layout(settings["root"], settings.get("landing", {}), tables)
+            return cls(layout, sources, settings.get("drop_areas", {}))
         except KeyError as error:
             raise DeploymentError(f"{path}: {error} is missing or unknown") from error
         except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
@@ -57,6 +66,22 @@ class Deployment:
             raise DeploymentError(f"the deployment has no [sources.{feed.name}]")
         return self.sources[feed.name]
 
+    def landed(self, spark: SparkSession, feed: Feed, names: list[str] | None = None) -> DataFrame:
+        """The rows of all landed files of a feed, or of the named ones, with ``file_name``."""
+        folder = LandingFolder(spark, self.layout.landing(feed), feed)
+        return folder.read(folder.names() if names is None else names, with_file_name=True)
+
+    def newest_names(self, spark: SparkSession, feed: Feed, count: int) -> list[str]:
+        folder = LandingFolder(spark, self.layout.landing(feed), feed)
+        return list(islice(folder.newest_first(), count))
+
+    def dropped_files(self, spark: SparkSession) -> DataFrame:
+        """The small files that single sites drop off, each as one row with its whole text."""
+        feeds = [feed for feed in FEEDS if feed.name in self.drop_areas]
+        if not feeds:
+            raise DeploymentError("the deployment has no [drop_areas]")
+        return union_all(read_drop_area(spark, self.drop_areas[feed.name], feed) for feed in feeds)
+
 
 def _expanded(value: Any) -> Any:
     if isinstance(value, dict):

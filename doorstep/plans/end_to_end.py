@@ -66,7 +66,7 @@ def summarize_curated(spark: SparkSession, layout: Layout) -> DataFrame:
 def orders_inferred_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order table and curate it with inferred types, as if its schema were unknown."""
     layout = Layout(scratch_folder(spark, "inferred-orders"))
-    export_orders(spark, Dataset(spark, data_dir).source("orders_source"), layout)
+    export_orders(spark, Dataset(spark, data_dir).source(ORDERS), layout)
     refresh_orders(spark, layout, infer_types=True)
     return layout.table(ORDERS).read(spark)
 
@@ -76,8 +76,8 @@ def sources_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     layout = Layout(scratch_folder(spark, "end-to-end"))
     sources = Sources(
-        orders=data.source("orders_source"),
-        inventory=data.source("inventory_docs"),
+        orders=data.source(ORDERS),
+        inventory=data.source(INVENTORY),
         status=data.topic(STATUS),
         gps=data.topic(GPS),
     )

@@ -117,7 +117,7 @@ def _failing_as_export_error(feed: Feed) -> Iterator[None]:
 def orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the order table and return the new snapshot's rows."""
     layout = Layout(scratch_folder(spark, "orders-export"))
-    export_orders(spark, Dataset(spark, data_dir).source("orders_source"), layout)
+    export_orders(spark, Dataset(spark, data_dir).source(ORDERS), layout)
     folder = LandingFolder(spark, layout.landing(ORDERS), ORDERS)
     return folder.read(folder.names())
 
@@ -125,7 +125,7 @@ def orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the item collection and return the new snapshot's inventory columns."""
     layout = Layout(scratch_folder(spark, "inventory-export"))
-    export_inventory(spark, Dataset(spark, data_dir).source("inventory_docs"), layout)
+    export_inventory(spark, Dataset(spark, data_dir).source(INVENTORY), layout)
     folder = LandingFolder(spark, layout.landing(INVENTORY), INVENTORY)
     return folder.read(folder.names())
 
@@ -135,7 +135,7 @@ def source_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     layout = Layout(scratch_folder(spark, "exports"))
     reports = export_sources(
-        spark, layout, data.source("orders_source"), data.source("inventory_docs")
+        spark, layout, data.source(ORDERS), data.source(INVENTORY)
     )
     return report_frame(
         spark,

@@ -11,6 +11,8 @@ from doorstep.functions.columns import blank_to_null, once
 from doorstep.sources.landing import SUFFIX
 from doorstep.sources.storage import literal_path
 
+DROPPED_SCHEMA = "path string, feed string, content string"
+
 
 def read_drop_area(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Every non-empty file at any depth under ``folder``, as one row each."""

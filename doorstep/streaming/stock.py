@@ -9,42 +9,66 @@ from doorstep.cleaning.inventory import one_row_per_item, stamped_inventory
 from doorstep.dataset import Dataset
 from doorstep.feeds import INVENTORY
 from doorstep.operators.frames import union_all
-from doorstep.session import scratch_folder
+from doorstep.session import cached, scratch_folder
+from doorstep.sources.landing import LandingFolder
+from doorstep.sources.ledger import FileLedger
 from doorstep.sources.versioned import VersionedTable, by_day
-from doorstep.streaming.runner import DRAIN, Pace, consume
+from doorstep.streaming.runner import DRAIN, Pace, consume, poll
 
 
-def watch_stock(landed: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
-    """Keep a ``raised`` or ``cleared`` notice for each change of an item's stock alert.
+class StockWatch:
+    """In ``folder``, a ``raised`` or ``cleared`` notice for each change of an item's stock alert.
 
-    ``landed`` streams raw inventory rows with their ``file_name``, in any order and any pieces. A
-    batch redoes the notices from its earliest day on, which is just the newest day when snapshots
-    come in order. Of the time before, each item's last notice tells all that is needed.
+    Raw inventory rows may come in any order and any pieces, and again. A batch redoes the notices
+    from its earliest day on, which is just the newest day when snapshots come in order. Of the
+    time before, each item's last notice tells all that is needed.
     """
-    spark = landed.sparkSession
-    appearances = VersionedTable(
-        spark,
-        f"{folder}/appearances",
-        "item_id bigint, snapshot_at timestamp, name string, category string, warehouse string,"
-        " stock_level int, last_update timestamp, stock_alert_flag boolean",
-        by_day("snapshot_at"),
-    )
-    notices = VersionedTable(
-        spark,
-        f"{folder}/notices",
-        "item_id bigint, snapshot_at timestamp, notice string, warehouse string, stock_level int",
-        by_day("snapshot_at"),
-    )
 
-    def update(rows: DataFrame, _: str) -> None:
-        merged = appearances.merge(rows, lambda both: one_row_per_item(both, "snapshot_at"))
+    def __init__(self, spark: SparkSession, folder: str):
+        item = "item_id bigint, snapshot_at timestamp"
+        self._appearances = VersionedTable(
+            spark,
+            f"{folder}/appearances",
+            f"{item}, name string, category string, warehouse string, stock_level int,"
+            " last_update timestamp, stock_alert_flag boolean",
+            by_day("snapshot_at"),
+        )
+        self.notices = VersionedTable(
+            spark,
+            f"{folder}/notices",
+            f"{item}, notice string, warehouse string, stock_level int",
+            by_day("snapshot_at"),
+        )
+
+    def update(self, stamped: DataFrame) -> None:
+        appearances, notices = self._appearances, self.notices
+        merged = appearances.merge(stamped, lambda both: one_row_per_item(both, "snapshot_at"))
         if merged:
             days = {day for day in appearances.partitions if day >= min(merged)}
             earlier = notices.read(notices.partitions - days)
             notices.commit(stock_notices(appearances.read(days), earlier), replacing=days)
 
-    consume(stamped_inventory(landed), update, folder, pace)
-    return notices.read()
+
+def watch_stock(landed: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
+    """Keep the notices from a stream of raw inventory rows with their ``file_name``."""
+    watch = StockWatch(landed.sparkSession, folder)
+    consume(stamped_inventory(landed), lambda rows, _: watch.update(rows), folder, pace)
+    return watch.notices.read()
+
+
+def watch_landed_stock(
+    spark: SparkSession, landing_folder: str, folder: str, pace: Pace = DRAIN
+) -> DataFrame:
+    """Keep the notices from a landing folder. A snapshot is taken once it is finished."""
+    watch, ledger = StockWatch(spark, folder), FileLedger(spark, f"{folder}/files")
+    landing = LandingFolder(spark, landing_folder, INVENTORY)
+
+    def load(names: list[str], _: int) -> None:
+        with cached(stamped_inventory(landing.read(names, with_file_name=True))) as rows:
+            watch.update(rows)
+
+    poll(lambda: ledger.load_new(landing, load), pace)
+    return watch.notices.read()
 
 
 def stock_notices(appearances: DataFrame, earlier_notices: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ SITE = {
         sources.inventory = { kind = "json_lines", path = "${SITE}/items.json" }
         sources.status = { kind = "file_topic", path = "${SITE}/topics/status" }
         sources.gps = { kind = "file_topic", path = "${SITE}/topics/gps" }
+        drop_areas.gps = "${SITE}/old/gps"
         tables.gps = { path = "${SITE}/elsewhere", format = "orc" }
     """,
     "items.json": '{"item_id": 5}',
@@ -69,6 +70,22 @@ def test_histories_and_live_tables_build_on_a_run(spark, folder, command):
     assert command("watch", "curated-status", "--run-seconds", "0") == {"rows": 1}
 
 
+def test_reports_upserts_and_stock_notices_build_on_a_run(spark, folder, command):
+    create_order_table(spark, folder)
+    command("run")
+    command("query", "reports.deliveries.order_timeline", "--output", f"{folder}/timeline")
+    (order,) = spark.read.parquet(f"{folder}/timeline").collect()
+    assert (order.order_status, order.courier_id, order.event_count) == ("delivered", "C", 1)
+    assert [command("upsert", "orders")["inserted"] for _ in range(2)] == [1, 0]
+    assert command("upsert", "inventory")["inserted"] == 1
+    assert (command("quarantine"), command("compact")) == ({"rows": 0}, {"rows": 1})
+
+    assert command("watch", "stock", "--run-seconds", "0") == {"rows": 1}
+    drop_files(folder, {"items.json": '{"item_id": 5, "stock_level": 9}'})
+    command("export", "--only", "inventory")
+    assert command("watch", "stock", "--flush-seconds", "0", "--stop-when-drained") == {"rows": 2}
+
+
 def test_single_steps(command):
     (report,) = command("export", "--only", "inventory")
     assert (report["feed"], report["record_count"]) == ("inventory", 1)
