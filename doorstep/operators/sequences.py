@@ -24,34 +24,37 @@ def with_previous(
     Rows are ordered by ``time`` and then ``carry``. The result is partitioned by ``key`` and a new
     column ``slice``, so further windows and groupings over both need no shuffle.
     """
-    reached = slots_between(time, plus_seconds(time, within), SLICE_SECONDS)
-    return _with_adjacent(rows, key, time, carry, within, reached, "previous", 1)
+    sliced = with_overlap(rows, time, before=within, after=0)
+    return _with_adjacent(sliced, key, time, carry, within, "previous", 1)
+
+
+def with_overlap(rows: DataFrame, time: str, before: int, after: int) -> DataFrame:
+    """Each row in its own ``slice``, and in any that looks so many seconds back or ahead to it.
+
+    A window over key and slice then sees that far. Afterwards, keep the rows that are ``at_home``.
+    """
+    reached = slots_between(plus_seconds(time, -after), plus_seconds(time, before), SLICE_SECONDS)
+    at_home = F.col("slice") == time_slot(time, SLICE_SECONDS)
+    return rows.withColumn("slice", F.explode(reached)).withColumn("at_home", at_home)
 
 
 def with_following(
     rows: DataFrame, key: str, time: str, carry: Sequence[str], within: int
 ) -> DataFrame:
     """Add ``following``, the counterpart of :func:`with_previous`."""
-    reached = slots_between(plus_seconds(time, -within), time, SLICE_SECONDS)
-    return _with_adjacent(rows, key, time, carry, within, reached, "following", -1)
+    sliced = with_overlap(rows, time, before=0, after=within)
+    return _with_adjacent(sliced, key, time, carry, within, "following", -1)
 
 
 def _with_adjacent(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    carry: Sequence[str],
-    within: int,
-    reached: Column,
-    name: str,
-    lag: int,
+    sliced: DataFrame, key: str, time: str, carry: Sequence[str], within: int, name: str, lag: int
 ) -> DataFrame:
     in_slice = Window.partitionBy(key, "slice").orderBy(time, *carry)
     near = F.abs(seconds_between(F.col(name)[time], time)) <= within
     return (
-        rows.withColumn("slice", F.explode(reached))
-        .withColumn(name, F.lag(F.struct(time, *carry), lag).over(in_slice))
-        .where(F.col("slice") == time_slot(time, SLICE_SECONDS))
+        sliced.withColumn(name, F.lag(F.struct(time, *carry), lag).over(in_slice))
+        .where("at_home")
+        .drop("at_home")
         .withColumn(name, F.when(near, F.col(name)))
     )
 

@@ -6,6 +6,7 @@ import cmath
 import math
 import random
 from datetime import timedelta
+from itertools import pairwise
 from statistics import fmean
 
 import pytest
@@ -62,6 +63,17 @@ def test_cancellations_are_ranked_and_calibrated(data, folder):
     assert quality["predicted_share"] == pytest.approx(quality["cancelled_share"], abs=0.05)
 
 
+def test_a_risk_does_not_depend_on_the_status_of_any_scored_order(data, folder):
+    def risks(orders, name: str) -> dict:
+        described = cancellations.describe_orders(orders, data.appearances)
+        scored, _ = cancellations.backtest_cancellations(described, f"{folder}/{name}")
+        return dict(rows_of(scored.drop("cancelled")))
+
+    status = F.when(F.col("order_ts") >= DEFAULT_CUTOFF, "cancelled").otherwise(F.col("status"))
+    all_cancelled = risks(data.orders.withColumn("status", status), "changed")
+    assert all_cancelled == pytest.approx(risks(data.orders, "as-is"), abs=1e-5)
+
+
 @pytest.mark.parametrize(
     ("query", "highest"),
     [
@@ -224,6 +236,34 @@ def test_matching_finds_the_streets_and_the_way_around_corners(awkward_session,
     assert fmean(road_error) < 0.5 * fmean(straight_error)
 
 
+def test_matches_do_not_depend_on_the_clock_hour(spark, fleet):
+    def matched(shift: timedelta) -> list[tuple]:
+        points = [(courier, at + shift, *seen) for (courier, at), (seen, _, _) in fleet.items()]
+        legs = cut_lineage(streets.trace_legs(frame(spark, points, POINT_SCHEMA)))
+        rows = rows_of(streets.match_tracks(legs, streets.infer_streets(legs)))
+        return sorted((courier, at - shift, *others) for courier, at, *others in rows)
+
+    across_the_hour, within_the_hour = matched(timedelta(0)), matched(timedelta(minutes=30))
+    for cut, whole in zip(across_the_hour, within_the_hour, strict=True):
+        assert cut[:5] == whole[:5] and cut[5:] == pytest.approx(whole[5:], abs=1e-6)
+    for before, row in pairwise(across_the_hour):
+        assert row[-2] is None or row[-2] >= 0.999 * metres_apart(before[5:7], row[5:7])
+
+
+def test_two_long_rides_reveal_their_street_cell_by_cell(spark):
+    """Both ride 200 cells due north in two legs. A third rides another street, but alone."""
+    cell, start = 1 / streets.CELLS_PER_DEGREE, utc("2025-03-01 09:58")
+    points = [
+        (courier, start + timedelta(minutes=3 * leg), (100 * leg + 0.5) * cell, lon)
+        for courier, lon in (("A", 0.5 * cell), ("B", 0.5 * cell), ("C", 1.0))
+        for leg in range(3)
+    ]
+    network = streets.infer_streets(streets.trace_legs(frame(spark, points, POINT_SCHEMA)))
+    nodes = [((row + 0.5) * cell, 0.5 * cell) for row in range(200)]
+    expected = [(*south, *north, 2, cell * METRES_PER_DEGREE) for south, north in pairwise(nodes)]
+    assert_same_rows(network.segments.drop("from_node", "to_node"), expected)
+
+
 def test_faked_shifts_stand_out_from_honest_ones(awkward_session, fleet):
     points = [(*key, *seen) for key, (seen, _, _) in fleet.items()]
     template = [row[1:] for row in points if row[0] == "C0"]
