@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from doorstep.functions.columns import once
 from doorstep.functions.geo import EARTH_RADIUS_M, distance_m
 from doorstep.functions.times import plus_seconds, seconds_between, slots_between, time_slot
-from doorstep.operators.frames import top_per_key, union_all
-from doorstep.session import cut_lineage
+from doorstep.operators.frames import lookup_join, top_per_key, union_all
+from doorstep.session import cut_lineage, task_count
 
 SIGHTING_SLOT_SECONDS = 120
 
@@ -23,6 +23,10 @@ CROWDED_BUCKET = 2_000
 RADIUS_STEP = 8
 SMALLEST_RADIUS_M = 5
 
+# Where all pairs are wanted, a crowded bucket is cut into lanes of about this many points.
+LANE_ROWS = 1_000
+CROWD_SAMPLING = 50
+
 
 def with_buckets(
     rows: DataFrame, lat: str, lon: str, slot: Column, side_m: float, reach_m: float = 0
@@ -58,17 +62,63 @@ def close_pairs(points: DataFrame, key: str, metres: float, seconds: int) -> Dat
     ahead = slots_between("event_time", plus_seconds("event_time", seconds), slot)
     earlier = with_buckets(points, "lat", "lon", F.explode(ahead), side, metres)
     later = with_buckets(points, "lat", "lon", time_slot("event_time", slot), side)
+    meeting = ["bucket"]
+    crowds = cut_lineage(_crowds(later, key))
+    if not crowds.isEmpty():
+        earlier, later = _in_lanes(earlier, later, crowds, key)
+        meeting.append("lane")
     later = later.withColumnsRenamed({name: f"other_{name}" for name in points.columns})
     wait = seconds_between("event_time", "other_event_time")
     own, other = F.col(key), F.col(f"other_{key}")
     return (
-        earlier.join(later, "bucket")
+        earlier.join(later, meeting)
         .where((own != other) & wait.between(0, seconds) & ((wait > 0) | (own < other)))
         .where(distance_m("lat", "lon", "other_lat", "other_lon") <= metres)
-        .drop("bucket")
+        .drop(*meeting)
+    )
+
+
+def _crowds(bucketed: DataFrame, key: str) -> DataFrame:
+    """The crowded buckets, with their ``main_key`` and the lanes that its and other rows need.
+
+    They are estimated from a sample, since they decide only how the pairs are spread over tasks.
+    """
+    sample = bucketed.where(F.pmod(F.xxhash64(key, "event_time"), F.lit(CROWD_SAMPLING)) == 0)
+    rows, main_rows = F.sum("count") * CROWD_SAMPLING, F.max("count") * CROWD_SAMPLING
+    return (
+        sample.groupBy("bucket", key)
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by(key, "count").alias("main_key"),
+            F.ceil(main_rows / LANE_ROWS).alias("main_lanes"),
+            F.ceil((rows - main_rows + 1) / LANE_ROWS).alias("other_lanes"),
+        )
+        .where(F.col("main_lanes") + F.col("other_lanes") > 2)
     )
 
 
+def _in_lanes(
+    earlier: DataFrame, later: DataFrame, crowds: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Put each later point of a crowd into one ``lane``, and each earlier one into all it needs.
+
+    The main key has the negative lanes to itself and does not visit them, so one key that fills a
+    bucket alone is never compared with itself.
+    """
+    is_main = F.col(key).eqNullSafe(F.col("main_key"))
+    main_lanes, other_lanes = F.col("main_lanes"), F.coalesce("other_lanes", F.lit(1))
+    draw = F.xxhash64("event_time", key)
+    home = F.when(is_main, -1 - F.pmod(draw, main_lanes)).otherwise(F.pmod(draw, other_lanes))
+    visited = F.sequence(F.coalesce(F.when(~is_main, -main_lanes), F.lit(0)), other_lanes - 1)
+
+    def dealt(points: DataFrame, lane: Column) -> DataFrame:
+        laned = lookup_join(points, crowds, ["bucket"]).select(*points.columns, lane.alias("lane"))
+        return laned.repartition(task_count(points.sparkSession), "bucket", "lane")
+
+    return dealt(earlier, F.explode(visited)), dealt(later, home)
+
+
 def search_radii(points: DataFrame, metres: float) -> list[float]:
     """Growing radii up to ``metres``, the first small enough for the densest place and time."""
     slot = time_slot("event_time", SIGHTING_SLOT_SECONDS)

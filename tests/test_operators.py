@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.functions.geo import cell_column, cell_key, cell_row
+from doorstep.operators import proximity
 from doorstep.operators.asof import asof_join, nearest_join
 from doorstep.operators.components import connected_components
 from doorstep.operators.frames import COPIES_PER_CHUNK, Tally, empty_frame, repeat_rows
@@ -177,7 +178,8 @@ def test_least_costs_cross_many_tiles(spark, grid):
     assert_same_rows(found.select(cell_row("cell"), cell_column("cell"), "cost"), expected)
 
 
-def test_route_costs_respect_their_limits(spark, grid, rng):
+@pytest.mark.parametrize("tiling", [Tiling(size=32, margin=16), Tiling(size=4, margin=1)])
+def test_route_costs_respect_their_limits_and_not_their_tiles(spark, grid, rng, tiling):
     edges, edge_rows = grid
     cells = list(product(range(-6, 7), repeat=2))
     sources = rng.sample(cells, 15)
@@ -187,12 +189,13 @@ def test_route_costs_respect_their_limits(spark, grid, rng):
     routes = frame(spark, wanted, "a int, b int, c int, d int, limit bigint").select(
         cell_key("a", "b").alias("source"), cell_key("c", "d").alias("target"), "limit"
     )
-    found = route_costs(edge_rows, routes, Tiling(size=32, margin=16))
+    found = route_costs(edge_rows, routes, tiling)
     ends = [part(end) for end in ("source", "target") for part in (cell_row, cell_column)]
     assert_same_rows(found.select(*ends, "cost"), [r[:5] for r in costed if r[4] <= r[5]])
 
 
-def test_cheapest_paths(spark, rng):
+@pytest.mark.parametrize("steps_per_part", [1, 2, 99])
+def test_cheapest_paths_do_not_depend_on_the_cuts(spark, rng, steps_per_part):
     moves, expected = [], []
     for line in range(30):
         states = [rng.sample(range(4), rng.randint(1, 3)) for _ in range(rng.randint(2, 6))]
@@ -206,7 +209,33 @@ def test_cheapest_paths(spark, rng):
         moves += [(line, *move, cost) for move, cost in costs.items()]
         expected += [(line, *move, costs[move]) for move in cheapest]
     rows = frame(spark, moves, "line int, step int, from_state int, state int, cost double")
-    assert_same_rows(cheapest_paths(rows, ["line"], "step"), expected)
+    rows = rows.withColumn("part", F.floor(F.col("step") / steps_per_part))
+    assert_same_rows(cheapest_paths(rows, ["line"], "part", "step").drop("part"), expected)
+
+
+def test_close_pairs_in_a_crowd_spread_over_the_tasks(spark, rng, monkeypatch):
+    monkeypatch.setattr(proximity, "LANE_ROWS", 20)
+    monkeypatch.setattr(proximity, "CROWD_SAMPLING", 2)
+    at = [minute(0) + timedelta(seconds=second / 2) for second in rng.sample(range(500), 300)]
+    points = [(rng.choice("aaaabcd"), time, 1.0, 1.0) for time in at]
+    points += [("x", at[0], 5.0, 5.0), ("y", at[0] + timedelta(seconds=1), 5.0, 5.0)]
+    given = frame(spark, points, "key string, event_time timestamp, lat double, lon double")
+    found = rows_of(proximity.close_pairs(given, "key", 50, 60).select("*", F.spark_partition_id()))
+    expected = [
+        (*a, *b)
+        for a, b in product(points, repeat=2)
+        if a[0] != b[0] and a[2] == b[2] and timedelta(0) < b[1] - a[1] <= timedelta(seconds=60)
+    ]
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert max(Counter(row[-1] for row in found).values()) < 0.6 * len(found)
+
+
+def test_a_lone_dense_key_is_not_compared_with_itself(spark):
+    """Comparing these points with each other would take hours."""
+    points = spark.range(400_000).selectExpr(
+        "concat('C', sign(id + 1)) AS key", "timestamp_micros(id) AS event_time", "1D lat", "1D lon"
+    )
+    assert proximity.close_pairs(points, "key", 50, 60).count() == 0
 
 
 @pytest.mark.parametrize("summary_cells", [2, 50_000])
