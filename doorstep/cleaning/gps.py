@@ -5,10 +5,12 @@ A *point* is a courier's one position at an instant. A *leg* joins two consecuti
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.columns import once
+from doorstep.functions.columns import once, sum_or_zero
 from doorstep.functions.geo import distance_m, valid_position
 from doorstep.functions.statuses import life_cycle_step
 from doorstep.functions.times import readable_time, seconds_between
@@ -26,6 +28,12 @@ MAX_SPEED = 40
 # A courier who moves no farther than this between two pings stands still.
 STILL_METRES = 30
 
+FANOUT_ROWS_PER_TASK = 10_000_000
+
+# With more busy couriers than a filter should list, all pings are reduced to points first.
+BUSY_COURIER_PINGS = 1_000_000
+MAX_BUSY_COURIERS = 1_000
+
 # A longer silence ends a shift.
 SHIFT_GAP_SECONDS = 1_800
 SHIFT = ["courier_id", "shift_start", "shift_end", "point_count"]
@@ -46,12 +54,22 @@ def usable_pings(raw: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def with_every_status(pings: DataFrame, events: DataFrame) -> DataFrame:
+def count_fanout(raw: DataFrame, events: DataFrame) -> tuple[int, int, int]:
+    """How many raw pings there are, how many are valid, and how many rows their statuses make."""
+    pings = raw.groupBy("courier_id").agg(
+        F.count("*").alias("loaded"), F.count_if(valid_position()).alias("valid")
+    )
+    repeated = F.col("valid") * F.coalesce("count", F.lit(1))
+    couriers = pings.join(events.groupBy("courier_id").count(), "courier_id", "left")
+    return tuple(couriers.agg(*map(sum_or_zero, ["loaded", "valid", repeated])).first())
+
+
+def with_every_status(pings: DataFrame, events: DataFrame, expected_rows: int = 0) -> DataFrame:
     """Repeat each ping once per event of its courier, with that ``status``; or once with null.
 
     The result is far larger than either input. Events are therefore reduced to a count for each of
     the five mapped statuses, pings meet one row per courier, and the copies are made last, after
-    the pings of busy couriers have been dealt out to all tasks.
+    the pings of busy couriers have been dealt out to enough tasks for the ``expected_rows``.
     """
     tallies = (
         events.groupBy("courier_id", "status")
@@ -59,9 +77,11 @@ def with_every_status(pings: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("courier_id")
         .agg(F.collect_list(F.struct("status", "copies")).alias("tallies"))
     )
+    spark = pings.sparkSession
+    tasks = math.ceil(expected_rows / FANOUT_ROWS_PER_TASK) or task_count(spark)
     counted = (
         lookup_join(pings, tallies, ["courier_id"])
-        .repartition(task_count(pings.sparkSession))
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism))
         .select(*pings.columns, F.inline_outer("tallies"))
         .fillna({"copies": 1})
     )
@@ -92,10 +112,26 @@ def track_points(pings: DataFrame, *totalled: str) -> DataFrame:
     )
 
 
+def thinned_pings(raw: DataFrame) -> DataFrame:
+    """The usable pings for :func:`with_legs`, which then shuffles most of them only once.
+
+    Only couriers with more pings than one task should sort are reduced to points beforehand.
+    Finding them reads a single column.
+    """
+    senders = raw.groupBy("courier_id").count().dropna()
+    busy = senders.where(F.col("count") > BUSY_COURIER_PINGS).take(MAX_BUSY_COURIERS + 1)
+    pings = usable_pings(raw)
+    if len(busy) > MAX_BUSY_COURIERS:
+        return track_points(pings)
+    is_busy = F.col("courier_id").isin([row.courier_id for row in busy])
+    return pings.where(~is_busy).unionByName(track_points(pings.where(is_busy)))
+
+
 def with_legs(points: DataFrame) -> DataFrame:
     """Add the leg that ends at each point: its ``previous`` point, ``seconds`` and ``metres``.
 
-    All three are null at a courier's first point and after a gap in the signal.
+    All three are null at a courier's first point and after a gap in the signal. Pings of one
+    instant are reduced to their point in the same sort.
     """
     linked = with_previous(points, "courier_id", "event_time", ["lat", "lon"], MAX_LEG_SECONDS)
     return linked.withColumns(

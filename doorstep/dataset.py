@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.cleaning.deliveries import build_timeline, completed_trips, locate_trips
-from doorstep.cleaning.gps import track_points, usable_pings
+from doorstep.cleaning.gps import thinned_pings, track_points, usable_pings
 from doorstep.cleaning.inventory import clean_inventory, item_appearances, one_row_per_item
 from doorstep.cleaning.orders import clean_orders
 from doorstep.cleaning.status import distinct_events
@@ -136,6 +136,11 @@ class Dataset:
         """The usable pings of all files, repeats included."""
         return usable_pings(self.landed(GPS))
 
+    @cached_property
+    def thinned_pings(self) -> DataFrame:
+        """The pings with few enough repeats for the reports on legs to drop them as they sort."""
+        return thinned_pings(self.landed(GPS))
+
     @cached_property
     def points(self) -> DataFrame:
         """One position per courier and instant."""

@@ -21,10 +21,16 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: ``time`` and ``carry`` of the key's row before, if ``within`` seconds.
 
-    Rows are ordered by ``time`` and then ``carry``. The result is partitioned by ``key`` and a new
-    column ``slice``, so further windows and groupings over both need no shuffle.
+    Of a key's rows at one instant, only the smallest in ``carry`` stays. The result is partitioned
+    by ``key`` and a new column ``slice``, so windows and groupings over both need no shuffle.
     """
-    sliced = with_overlap(rows, time, before=within, after=0)
+    in_slice = Window.partitionBy(key, "slice").orderBy(time, *carry)
+    sliced = (
+        with_overlap(rows, time, before=within, after=0)
+        .withColumn("_again", F.lag(time).over(in_slice).eqNullSafe(F.col(time)))
+        .where(~F.col("_again"))
+        .drop("_again")
+    )
     return _with_adjacent(sliced, key, time, carry, within, "previous", 1)
 
 
@@ -41,7 +47,7 @@ def with_overlap(rows: DataFrame, time: str, before: int, after: int) -> DataFra
 def with_following(
     rows: DataFrame, key: str, time: str, carry: Sequence[str], within: int
 ) -> DataFrame:
-    """Add ``following``, the counterpart of :func:`with_previous`."""
+    """Add ``following``, like :func:`with_previous` does for the row before. Every row stays."""
     sliced = with_overlap(rows, time, before=0, after=within)
     return _with_adjacent(sliced, key, time, carry, within, "following", -1)
 

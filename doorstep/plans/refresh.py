@@ -1,8 +1,8 @@
 """Rebuilding the four curated tables from the landing folders.
 
 Every step overwrites its table from its inputs alone, so a refresh that stopped anywhere is
-completed by running it again. Each returns its row counts by stage. The CSV is parsed only once:
-its rows are kept at hand between being counted and being cleaned.
+completed by running it again. Each returns its row counts by stage. Orders and status events are
+kept at hand between being counted and being cleaned; the pings are too many, and are read twice.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.cleaning.gps import valid_pings, with_current_status, with_every_status
+from doorstep.cleaning.gps import count_fanout, valid_pings, with_current_status, with_every_status
 from doorstep.cleaning.inventory import clean_inventory
 from doorstep.cleaning.orders import clean_orders
 from doorstep.cleaning.status import clean_status_events
 from doorstep.feeds import GPS, INVENTORY, ORDERS, STATUS, Feed
-from doorstep.functions.geo import valid_position
 from doorstep.operators.frames import Tally
 from doorstep.plans.layout import Layout
 from doorstep.session import cached, side_by_side
@@ -89,14 +88,14 @@ def refresh_gps(
     appears once, with the status that its courier had at that moment.
     """
     events = layout.table(STATUS).read(spark)
-    with cached(_load(spark, layout, GPS, every_batch)) as rows:
-        loaded, valid = rows.agg(F.count("*"), F.count_if(valid_position())).first()
-        if current_status_only:
-            timed = events.where(F.col("ts").isNotNull()).withColumnRenamed("ts", "event_time")
-            curated = with_current_status(valid_pings(rows), timed).drop("order_id", "status_time")
-        else:
-            curated = with_every_status(valid_pings(rows), events)
-        written = layout.table(GPS).overwrite(curated)
+    rows = _load(spark, layout, GPS, every_batch)
+    loaded, valid, repeated = count_fanout(rows, events)
+    if current_status_only:
+        timed = events.where(F.col("ts").isNotNull()).withColumnRenamed("ts", "event_time")
+        curated = with_current_status(valid_pings(rows), timed).drop("order_id", "status_time")
+    else:
+        curated = with_every_status(valid_pings(rows), events, repeated)
+    written = layout.table(GPS).overwrite(curated)
     return _reported(gps_loaded=loaded, gps_valid=valid, gps_written=written)
 
 

@@ -66,7 +66,7 @@ def estimate_speed_quantiles(points: DataFrame) -> DataFrame:
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of riding speed over the day."""
-    return estimate_speed_quantiles(Dataset(spark, data_dir).points)
+    return estimate_speed_quantiles(Dataset(spark, data_dir).thinned_pings)
 
 
 def estimate_heavy_senders(raw_pings: DataFrame) -> DataFrame:

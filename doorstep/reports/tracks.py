@@ -60,7 +60,7 @@ def total_daily_distance(points: DataFrame) -> DataFrame:
 
 def courier_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance that each courier rode per day."""
-    return total_daily_distance(Dataset(spark, data_dir).points)
+    return total_daily_distance(Dataset(spark, data_dir).thinned_pings)
 
 
 def cut_shifts(points: DataFrame, events: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def find_stops(points: DataFrame) -> DataFrame:
 
 def courier_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and for how long couriers stood still."""
-    return find_stops(Dataset(spark, data_dir).points)
+    return find_stops(Dataset(spark, data_dir).thinned_pings)
 
 
 def resample_by_minute(points: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def resample_by_minute(points: DataFrame) -> DataFrame:
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks on a one-minute grid."""
-    return resample_by_minute(Dataset(spark, data_dir).points)
+    return resample_by_minute(Dataset(spark, data_dir).thinned_pings)
 
 
 def find_encounters(points: DataFrame) -> DataFrame:

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.cleaning import gps
 from doorstep.cleaning.gps import with_every_status, with_legs
 from doorstep.cleaning.inventory import clean_inventory
 from doorstep.dataset import Dataset
-from doorstep.feeds import INVENTORY
+from doorstep.feeds import GPS, INVENTORY
 from doorstep.operators.frames import lookup_join
 from doorstep.reports import tracks, trips
 from doorstep.session import SHARED_FOLDER_SETTING, scratch_folder, session_options, shared_folder
-from tests.comparing import rows_of
+from tests.comparing import frame, rows_of
 
 
 @pytest.fixture
@@ -95,6 +96,20 @@ def test_the_legs_of_one_courier_spread_over_the_tasks(one_courier):
     assert largest_task_share(with_legs(one_courier), "metres") < 0.5
 
 
+def test_ordinary_pings_are_shuffled_once_for_their_legs(spark, sample_dir, plan_of):
+    assert plan_of(with_legs(Dataset(spark, sample_dir).thinned_pings)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("listed_couriers", [0, 1])
+def test_a_flood_of_pings_is_thinned_before_it_is_sorted(spark, monkeypatch, listed_couriers):
+    monkeypatch.setattr(gps, "BUSY_COURIER_PINGS", 10)
+    monkeypatch.setattr(gps, "MAX_BUSY_COURIERS", listed_couriers)
+    rows = [(courier, 50.0 - n, 0.0, "2025-03-01") for courier in ("A", None) for n in range(40)]
+    pings = gps.thinned_pings(frame(spark, rows + [("B", 1.0, 0.0, "2025-03-01")] * 2, GPS.schema))
+    assert pings.where("courier_id = 'A'").count() == 1
+    assert sorted(rows_of(with_legs(pings).select("courier_id", "lat"))) == [("A", 11), ("B", 1)]
+
+
 def test_the_status_copies_of_one_courier_spread_over_the_tasks(one_courier):
     events = one_courier.limit(50).withColumn("status", F.lit("delivered"))
     copies = with_every_status(one_courier.coalesce(1), events)
