@@ -20,7 +20,7 @@ from doorstep.sources.versioned import VersionedTable
 class KeyedTable(VersionedTable):
     """A versioned table whose ``partition`` and ``sorted_by`` follow from the ``key`` columns.
 
-    Null is a value like any other in a key. A reader needs only the path.
+    Null is a value like any other in a key.
     """
 
     def __init__(
@@ -89,3 +89,9 @@ class KeyedTable(VersionedTable):
 
     def _present(self, newest: DataFrame) -> DataFrame:
         return newest.where(~F.col("_removed")).select(*self.schema.names)
+
+
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored table at ``path`` for reading, whether it is keyed or not."""
+    table = VersionedTable(spark, path)
+    return KeyedTable(spark, path) if "key" in table.notes else table

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.cleaning.inventory import one_row_per_item, stamped_inventory
 from doorstep.dataset import Dataset
+from doorstep.deployment import Deployment
 from doorstep.feeds import INVENTORY
 from doorstep.operators.frames import union_all
 from doorstep.session import cached, scratch_folder
@@ -86,7 +87,9 @@ def stock_notices(appearances: DataFrame, earlier_notices: DataFrame) -> DataFra
     )
 
 
-def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_alerts(spark: SparkSession, data_dir: str | Deployment) -> DataFrame:
     """Stream the landed inventory into the table of stock notices."""
-    landed = Dataset(spark, data_dir).landed_stream(INVENTORY)
-    return watch_stock(landed, scratch_folder(spark, "stock-notices"))
+    folder = scratch_folder(spark, "stock-notices")
+    if isinstance(data_dir, Deployment):
+        return watch_landed_stock(spark, data_dir.layout.landing(INVENTORY), folder)
+    return watch_stock(Dataset(spark, data_dir).landed_stream(INVENTORY), folder)

@@ -18,7 +18,7 @@ from doorstep.sources import versioned
 from doorstep.sources.curated import CuratedTable, write_by_day
 from doorstep.sources.databases import ConnectorCollection, JdbcTable, JsonLinesCollection
 from doorstep.sources.dropped_files import bound_records, read_drop_area
-from doorstep.sources.keyed import KeyedTable
+from doorstep.sources.keyed import KeyedTable, open_table
 from doorstep.sources.landing import USUAL_COLUMNS, LandingFolder
 from doorstep.sources.storage import Folder
 from doorstep.sources.topics import ConnectorTopic, FileTopic, KafkaTopic, kafka_messages
@@ -238,7 +238,7 @@ class TestVersionedTable:
             stored, removed = (dict.fromkeys(rng.sample(keys, 5), step) for _ in range(2))
             table.upsert(*(frame(spark, part.items(), schema) for part in (stored, removed)))
             expected = {key: expected[key] for key in expected.keys() - removed} | stored
-        assert_same_rows(KeyedTable(spark, folder).read(), expected.items())
+        assert_same_rows(open_table(spark, folder).read(), expected.items())
 
     def test_unseen_rows(self, reopen, rows):
         reopen().commit(rows(("a", None), ("a", 1)))
