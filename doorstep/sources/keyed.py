@@ -79,10 +79,10 @@ class KeyedTable(VersionedTable):
     def _stored_schema(self) -> StructType:
         return StructType(list(self.schema)).add("_commit", "long").add("_removed", "boolean")
 
-    def _folded(self, folders: list[str], whole_partitions: set[str]) -> DataFrame:
+    def _folded(self, rows: DataFrame, whole_partitions: set[str]) -> DataFrame:
         """A removal must be remembered for as long as an older folder may hold its row."""
         forgettable = F.col("_removed") & self._partition.isin(*whole_partitions)
-        return self._newest(self._scan(folders)).where(~forgettable)
+        return self._newest(rows).where(~forgettable)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, [F.desc("_commit")])

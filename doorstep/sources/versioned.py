@@ -177,7 +177,7 @@ class VersionedTable:
         rows = rows.select(*self._stored_schema.names)
         if folded:
             emptied = {partition for partition, held in folders.items() if not held}
-            rows = rows.unionByName(self._folded(folded, emptied))
+            rows = self._folded(rows.unionByName(self._scan(folded)), emptied)
         folders = {partition: held for partition, held in folders.items() if held}
         written = self._write(rows)
         for partition, folder in written.items():
@@ -254,8 +254,9 @@ class VersionedTable:
             settled -= 1
         return settled
 
-    def _folded(self, folders: list[str], whole_partitions: set[str]) -> DataFrame:
-        return self._scan(folders)
+    def _folded(self, rows: DataFrame, whole_partitions: set[str]) -> DataFrame:
+        """What to keep of old and new rows that go into one folder."""
+        return rows
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` to a new folder and tell where each partition went."""
