@@ -7,63 +7,98 @@ counts exist, so an entry holds just the number of its row (Pauls and Klein, 201
 
 from __future__ import annotations
 
-import mmap
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from doorstep.llm.words import distinct, mix, run_starts
+from doorstep.llm.words import distinct, narrowed, order_by_upper_bits, row_hashes, run_starts
 
-_HEADER_FIELDS = 6
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are equal ranges of keys: this is the upper half of ``key * shards`` in 128 bits."""
+    return (keys >> 32) * shards + ((keys & 0xFFFFFFFF) * shards >> 32) >> 32
 
-def row_hashes(columns: np.ndarray) -> np.ndarray:
-    """One hash for each position of the unsigned 64-bit ``columns``."""
-    hashes = np.uint64(len(columns))
-    for column in columns:
-        hashes = mix(hashes + column)
-    return hashes
 
+def _within_shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The lower half of that product: the key's place in its range, spread over all 64 bits."""
+    return keys * shards
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (keys & 0xFFFFFFFF) * np.uint64(shards) >> 32
+
+class _Shard(NamedTuple):
+    """Sorted hashes. Their leading bits pick a slot of the ``directory``, with about eight each."""
+
+    directory: np.ndarray
+    remainders: np.ndarray
+    row_numbers: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, values: Sequence[np.ndarray], remainder_bytes: int) -> _Shard:
+        slot_bits = max(1, (len(hashes) // 12).bit_length())
+        slots, remainders = _split(hashes, slot_bits, remainder_bytes)
+        directory = np.append(0, np.cumsum(np.bincount(slots, minlength=2**slot_bits)))
+        examples, numbers = distinct(row_hashes(values))
+        rows = np.column_stack([column[examples] for column in values])
+        return cls(narrowed(directory), remainders, narrowed(numbers), narrowed(rows).ravel())
+
+    def look_up(self, hashes: np.ndarray, found: np.ndarray) -> None:
+        """Bisect within each slot, and put the rows of the hashes that are present in ``found``."""
+        if not len(self.remainders):
+            return
+        slot_bits = len(self.directory).bit_length() - 1
+        slots, wanted = _split(hashes, slot_bits, self.remainders.itemsize)
+        first = self.directory.take(slots).astype(np.int64)
+        at = self.directory.take(slots + 1).astype(np.int64) - 1
+        occupied = first <= at
+        for power in reversed(range(int((at - first).max(initial=0)).bit_length())):
+            lower = np.maximum(at - 2**power, first)
+            at += (lower - at) * (self.remainders.take(lower, mode="clip") >= wanted)
+        present = np.flatnonzero(occupied & (self.remainders.take(at, mode="clip") == wanted))
+        rows = self.rows.reshape(-1, found.shape[1])
+        found[present] = rows.take(self.row_numbers.take(at[present]), axis=0)
+
+
+def _split(hashes: np.ndarray, slot_bits: int, remainder_bytes: int) -> tuple[np.ndarray, ...]:
+    remainders = hashes << slot_bits >> 64 - 8 * remainder_bytes
+    return (hashes >> 64 - slot_bits).view(np.int64), remainders.astype(f"u{remainder_bytes}")
 
 
 @dataclass(frozen=True)
 class HashArrays:
     """The ``shards`` files under the folder ``uri``; each key has a row of ``width`` counts.
 
-    An entry keeps the upper four bytes of its key, by which it is sorted, and ``check_bytes`` of
-    the lower ones. Four make it the whole key. With two, about one lookup in a billion takes an
-    absent key for one of the half million in its shard.
+    Unless it is ``exact``, an entry keeps only the 32 bits that follow those of its slot. About
+    two lookups in a billion then take an absent key for a stored one, however large the map is.
     """
 
     uri: str
     shards: int
     width: int
-    check_bytes: int = 2
+    exact: bool = False
 
-    def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
+    def write(self, shard: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> None:
         """Store a shard's sorted keys. It appears whole, however often its task is attempted."""
-        examples, numbers = distinct(row_hashes(values))
-        numbers, rows = _narrowed(numbers), _narrowed(values[:, examples].T)
-        header = [len(keys), *rows.shape, self.check_bytes, numbers.itemsize, rows.itemsize]
-        high, check = (keys >> 32).astype("<u4"), keys.astype(f"<u{self.check_bytes}")
+        arrays = _Shard.of(_within_shard(keys, self.shards), values, 8 if self.exact else 4)
+        cells = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
+        batch = pa.record_batch(cells, list(_Shard._fields))
         files, folder = FileSystem.from_uri(self.uri)
         files.create_dir(folder)
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as stream:
-            for part in (np.array(header, "<u8"), high, check, numbers, rows):
-                stream.write(part.tobytes() + bytes(-part.nbytes % 8))
-        files.move(draft, f"{folder}/{shard}.bin")
+        with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as file:
+            file.write_batch(batch)
+        files.move(draft, f"{folder}/{shard}.arrow")
 
     def publish(self, spark: SparkSession) -> None:
         """Have Spark copy the finished files to each executor, unless they are mounted there."""
-        if not self._is_mounted:
+        if not _is_mounted(self.uri):
             spark.sparkContext.addFile(self.uri, recursive=True)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
@@ -71,46 +106,31 @@ class HashArrays:
 
         The keys are sorted first, so each is sought once and each file is read from front to back.
         """
-        order = np.argsort(shard_of(keys, self.shards) << 32 | keys >> 32)
+        order = order_by_upper_bits(keys)
         keys = keys[order]
         runs = run_starts(keys)
-        places = np.empty_like(order)
+        places = np.empty(len(keys), np.int32)
         places[order] = np.repeat(np.arange(len(runs)), np.diff(runs, append=len(keys)))
         keys = keys[runs]
-        shards = shard_of(keys, self.shards)
+        shards, hashes = shard_of(keys, self.shards), _within_shard(keys, self.shards)
         found = np.zeros((len(keys), self.width), np.int64)
         firsts = run_starts(shards).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(keys)]):
-            high, check, numbers, rows = self._mapped(int(shards[first]))
-            asked = np.arange(first, end)
-            wanted = keys[first:end]
-            at = np.searchsorted(high, (wanted >> 32).astype(high.dtype))
-            while len(asked) and len(high):
-                alike = (at < len(high)) & (high.take(at, mode="clip") == wanted >> 32)
-                equal = alike & (check.take(at, mode="clip") == wanted.astype(check.dtype))
-                found[asked[equal]] = rows.take(numbers[at[equal]], axis=0)
-                further = np.flatnonzero(alike & ~equal)
-                asked, wanted, at = asked[further], wanted[further], at[further] + 1
-        return found.take(places, axis=0).T
-
-    @property
-    def _is_mounted(self) -> bool:
-        return self.uri.startswith("file:")
-
-    def _mapped(self, shard: int) -> list[np.ndarray]:
-        if self._is_mounted:
-            folder = FileSystem.from_uri(self.uri)[1]
-        else:
-            folder = SparkFiles.get(self.uri.rpartition("/")[2])
-        with open(f"{folder}/{shard}.bin", "rb") as file:
-            memory = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        entries, rows, width, *sizes = np.frombuffer(memory, "<u8", _HEADER_FIELDS).tolist()
-        parts, offset = [], 8 * _HEADER_FIELDS
-        for shape, size in zip([entries, entries, entries, (rows, width)], [4, *sizes]):
-            parts.append(np.ndarray(shape, f"<u{size}", memory, offset))
-            offset += parts[-1].nbytes + -parts[-1].nbytes % 8
-        return parts
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+            _mapped(self.uri, int(shards[first])).look_up(hashes[first:end], found[first:end])
+        return narrowed(found).take(places, axis=0).T
+
+
+def _is_mounted(uri: str) -> bool:
+    return uri.startswith("file:")
+
+
+@lru_cache(maxsize=16_384)
+def _mapped(uri: str, shard: int) -> _Shard:
+    """A shard's arrays, which stay in the page cache and hold no file open."""
+    if _is_mounted(uri):
+        folder = FileSystem.from_uri(uri)[1]
+    else:
+        folder = SparkFiles.get(uri.rpartition("/")[2])
+    with pa.memory_map(f"{folder}/{shard}.arrow") as memory:
+        cells = pa.ipc.open_file(memory).get_batch(0).columns
+    return _Shard(*(cell.values.to_numpy() for cell in cells))

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from doorstep.llm.batches import annotate, chunks
 from doorstep.llm.corpus import in_fold, read_documents, stored, text_bytes, total_bytes
-from doorstep.llm.hash_arrays import HashArrays, row_hashes
+from doorstep.llm.hash_arrays import HashArrays
 from doorstep.llm.ngram_counts import FAN_OUT, PARCELS, Counts, Exchange, summed
-from doorstep.llm.words import Words
+from doorstep.llm.words import Words, row_hashes
 from doorstep.operators.frames import union_all
 from doorstep.session import scratch_folder
 from doorstep.sources.storage import Folder
@@ -101,7 +101,7 @@ class KneserNeyModel:
         hashes, lengths = _tokens(texts)
         numbers, seen = self.vocabulary.table.look_up(row_hashes([hashes]))
         padded, at = _padded(numbers, lengths, len(self.levels))
-        outcomes = self.vocabulary.types + 1
+        before, outcomes = at - 1, self.vocabulary.types + 1
 
         probability = np.full(len(at), 1 / outcomes)
         total, *followers = self.levels[0].as_context
@@ -113,9 +113,9 @@ class KneserNeyModel:
             kept = counts - discounts.take(counts, mode="clip")
             np.divide(kept + freed * probability, total, out=probability, where=total > 0)
             if as_context:
-                total, *followers = (column[at - 1] for column in as_context)
+                total, *followers = (column.take(before) for column in as_context)
 
-        base = np.log10((seen + 1) / (self.vocabulary.total + outcomes))
+        base = np.log10((seen + 1.0) / (self.vocabulary.total + outcomes))
         per_text = partial(np.add.reduceat, indices=np.cumsum(lengths) - lengths)
         scores = per_text(np.log10(probability))
         known = per_text((seen > 0).astype(np.int64))
@@ -139,9 +139,9 @@ def train_kneser_ney(
     texts = docs.select(text_bytes(text).alias("text"))
     shards = max(1, math.ceil(total_bytes(docs, text) / shard_text_bytes))
 
-    def new_table(purpose: str, width: int, check_bytes: int = 2) -> HashArrays:
+    def new_table(purpose: str, width: int, exact: bool = False) -> HashArrays:
         folder = Folder(spark, scratch_folder(spark, purpose))
-        return HashArrays(folder.uri, shards, width, check_bytes)
+        return HashArrays(folder.uri, shards, width, exact)
 
     def build(
         table: HashArrays, exchange: Exchange, parcels: DataFrame, finish: Callable, waves: int
@@ -155,7 +155,7 @@ def train_kneser_ney(
         table.publish(spark)
         return Level(table, total, types, tuple(with_count)), results
 
-    words = new_table("vocabulary", 2, check_bytes=4)
+    words = new_table("vocabulary", 2, exact=True)
     exchange = Exchange(1, 1, shards, fan_out)
     parcels = _counted(texts, _word_hashes, exchange)
     vocabulary, _ = build(words, exchange, parcels, partial(_number_words, words), 1)
@@ -174,13 +174,12 @@ def train_kneser_ney(
 
 
 def _counted(
-    texts: DataFrame, ngrams_of: Callable[[list[bytes]], np.ndarray], exchange: Exchange
+    texts: DataFrame, ngrams_of: Callable[[list[bytes]], list[np.ndarray]], exchange: Exchange
 ) -> DataFrame:
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in chunks(batch["text"], CHUNK_BYTES):
-                ngrams = ngrams_of(batch["text"].take(group).to_pylist())
-                counts = summed(ngrams, np.ones_like(ngrams[:1]))
+                counts = summed(ngrams_of(batch["text"].take(group).to_pylist()))
                 yield from exchange.send(counts).to_batches()
 
     return texts.mapInArrow(count_chunks, PARCELS)
@@ -192,21 +191,21 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], _END_HASH), words.counts + 1
 
 
-def _word_hashes(texts: list[bytes]) -> np.ndarray:
-    return _tokens(texts)[0][np.newaxis]
+def _word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    return [_tokens(texts)[0]]
 
 
-def _ngrams(vocabulary: HashArrays, order: int, texts: list[bytes]) -> np.ndarray:
+def _ngrams(vocabulary: HashArrays, order: int, texts: list[bytes]) -> list[np.ndarray]:
     hashes, lengths = _tokens(texts)
     numbers, _ = vocabulary.look_up(row_hashes([hashes]))
     padded, at = _padded(numbers, lengths, order)
-    return np.array([padded[at - back] for back in reversed(range(order))])
+    return [padded[at - back] for back in reversed(range(order))]
 
 
 def _padded(numbers: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens with a full context of start markers before each text, and where they now are."""
     at = np.arange(len(numbers)) + np.repeat(np.arange(1, len(lengths) + 1) * (order - 1), lengths)
-    padded = np.full(len(numbers) + len(lengths) * (order - 1), _START, np.uint64)
+    padded = np.full(len(numbers) + len(lengths) * (order - 1), _START, numbers.dtype)
     padded[at] = numbers
     return padded, at
 
@@ -215,7 +214,7 @@ def _number_words(table: HashArrays, shard: int, counts: Counts) -> pa.Table:
     """Shards take turns at the numbers, frequent words first, which keeps parcels small."""
     seen = counts.values[0]
     ranks = np.argsort(np.argsort(~seen, kind="stable")).astype(np.uint64)
-    table.write(shard, counts.keys, np.array([ranks * table.shards + shard + _FIRST_WORD, seen]))
+    table.write(shard, counts.keys, [ranks * table.shards + shard + _FIRST_WORD, seen])
     return _shard_result(seen)
 
 
@@ -223,19 +222,20 @@ def _store_level(table: HashArrays, below: Exchange | None, shard: int, counts:
     """Write a shard, and send what its n-grams say about their ends and their contexts."""
     table.write(shard, counts.keys, counts.values)
     occurs = counts.values[0] > 0
-    words, seen = counts.words.compress(occurs, axis=1), counts.values[0][occurs]
+    *words, seen = (column[occurs] for column in (*counts.words, counts.values[0]))
     if below is None:
         return _shard_result(seen)
-    values = np.zeros((_WITH_CONTEXT, 2, len(seen)), np.uint64)
-    values[0, 0] = 1
-    values[1:, 1] = seen, seen == 1, seen == 2, seen > 2
-    shorter = summed(np.hstack([words[1:], words[:-1]]), values.reshape(_WITH_CONTEXT, -1))
+    zeros = np.zeros(len(seen), np.uint8)
+    as_ends = [*words[1:], zeros + 1, zeros, zeros, zeros, zeros]
+    as_contexts = [*words[:-1], zeros, seen, seen == 1, seen == 2, seen > 2]
+    columns = [np.concatenate(parts) for parts in zip(as_ends, as_contexts)]
+    shorter = summed(columns[: below.order], columns[below.order :])
     return pa.concat_tables([_shard_result(seen), below.send(shorter)], promote_options="default")
 
 
 def _shard_result(seen: np.ndarray) -> pa.Table:
     figures = [int(seen.sum()), len(seen), *(int((seen == k).sum()) for k in (1, 2, 3, 4))]
-    no_parcel = {"address": pa.nulls(1, pa.int64()), "parcel": pa.nulls(1, pa.binary())}
+    no_parcel = {"address": pa.nulls(1, pa.int32()), "parcel": pa.nulls(1, pa.binary())}
     return pa.table({**no_parcel, "figures": [figures]})
 
 

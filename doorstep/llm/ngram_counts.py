@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,30 +22,37 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.hash_arrays import row_hashes, shard_of
-from doorstep.llm.words import run_starts
+from doorstep.llm.hash_arrays import shard_of
+from doorstep.llm.words import narrowed, order_by_upper_bits, row_hashes, run_starts
 
-PARCELS = "address long, parcel binary"
+PARCELS = "address int, parcel binary"
 FAN_OUT = 256
 
 
 class Counts(NamedTuple):
-    """Distinct n-grams in the order of their ``keys``; each is a column of the two matrices."""
+    """Distinct n-grams in the order of their ``keys``, as columns of unsigned integers."""
 
     keys: np.ndarray
-    words: np.ndarray
-    values: np.ndarray
+    words: list[np.ndarray]
+    values: list[np.ndarray]
 
 
-def summed(words: np.ndarray, values: np.ndarray) -> Counts:
-    """Add up the values of equal n-grams."""
+def summed(words: Sequence[np.ndarray], values: Sequence[np.ndarray] | None = None) -> Counts:
+    """Add up the values of equal n-grams, or without values count them."""
     keys = row_hashes(words)
-    order = np.argsort(keys)
+    order = order_by_upper_bits(keys)
     keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        exactly = np.argsort(keys, kind="stable")
+        order, keys = order[exactly], keys[exactly]
     firsts = run_starts(keys)
-    lasts = np.append(firsts[1:], len(keys))[: len(firsts)] - 1
-    sums = [np.diff(np.cumsum(row[order])[lasts], prepend=np.uint64(0)) for row in values]
-    return Counts(keys[firsts], words.take(order[firsts], axis=1), np.array(sums))
+    borders, examples = np.append(firsts, len(keys)), order[firsts]
+    sums, running = [], np.zeros(len(keys) + 1, np.uint64)
+    for column in values or ():
+        np.cumsum(column.take(order), out=running[1:])
+        sums.append(narrowed(np.diff(running.take(borders))))
+    words = [column.take(examples) for column in words]
+    return Counts(keys[firsts], words, sums or [narrowed(np.diff(borders))])
 
 
 @dataclass(frozen=True)
@@ -61,46 +69,42 @@ class Exchange:
         if sender is None:
             sender = int(counts.keys.sum() % self.shards)
         reach = self.fan_out**hop
-        addresses = shard_of(counts.keys, self.shards) % reach + sender // reach * reach
+        routes = np.arange(self.shards, dtype=np.uint64) % reach + sender // reach * reach
+        addresses = routes.take(shard_of(counts.keys, self.shards).view(np.int64))
         # In the order of the first word, its differences are small and compress well.
-        surplus_bits = max(0, int(counts.words[0].max(initial=0)).bit_length() - 32)
-        order = np.argsort(addresses << 32 | counts.words[0] >> surplus_bits)
-        addresses = addresses[order]
+        first_words = _at_top(counts.words[0]) >> _bits(addresses)
+        order = order_by_upper_bits(_at_top(addresses) | first_words)
+        addresses = narrowed(addresses).take(order)
         firsts = run_starts(addresses)
-        planes, sizes = [], []
-        for number, row in enumerate([*counts.words, *counts.values]):
-            row = row[order]
-            if number == 0:
-                restarts = row[firsts]
-                row[1:] = np.diff(row)
-                row[firsts] = restarts
-            sizes.append((int(row.max(initial=0)).bit_length() + 7) // 8)
-            planes.extend(np.ascontiguousarray(row.view(np.uint8).reshape(-1, 8)[:, : sizes[-1]].T))
+        columns = [column.take(order) for column in (*counts.words, *counts.values)]
+        restarts = columns[0][firsts]
+        columns[0][1:] = np.diff(columns[0])
+        columns[0][firsts] = restarts
+        sizes = [columns[0].itemsize, *((_bits(column) + 7) // 8 for column in columns[1:])]
+        planes = [
+            (column >> 8 * octet).astype(np.uint8)
+            for column, size in zip(columns, sizes)
+            for octet in range(size)
+        ]
         packer = zstandard.ZstdCompressor(level=1)
         parcels = [
             bytes(sizes) + _compress(packer, [plane[first:end] for plane in planes])
             for first, end in zip(firsts, [*firsts[1:], len(order)])
         ]
-        address = addresses[firsts].astype(np.int64)
+        address = addresses[firsts].astype(np.int32)
         return pa.table({"address": address, "parcel": pa.array(parcels, pa.binary())})
 
     def receive(self, parcels: pa.Table) -> Counts:
-        unpacker = zstandard.ZstdDecompressor()
-        rows = self.order + self.width
-        opened = []
+        unpacker, opened = zstandard.ZstdDecompressor(), []
         for parcel in parcels["parcel"].drop_null().to_pylist():
-            planes = np.frombuffer(unpacker.decompressobj().decompress(parcel[rows:]), np.uint8)
-            opened.append((parcel[:rows], planes.reshape(sum(parcel[:rows]), -1)))
-        records = np.zeros((rows, sum(planes.shape[1] for _, planes in opened)), np.uint64)
-        octets = records.view(np.uint8).reshape(*records.shape, 8)
-        end = 0
-        for sizes, planes in opened:
-            first, end = end, end + planes.shape[1]
-            places = [(row, octet) for row, size in enumerate(sizes) for octet in range(size)]
-            for (row, octet), plane in zip(places, planes):
-                octets[row, first:end, octet] = plane
-            np.cumsum(records[0, first:end], out=records[0, first:end])
-        return summed(records[: self.order], records[self.order :])
+            sizes = parcel[: self.order + self.width]
+            octets = np.frombuffer(unpacker.decompress(parcel[len(sizes) :]), np.uint8)
+            planes = np.split(octets.reshape(sum(sizes), -1), list(accumulate(sizes[:-1])))
+            differences, *others = map(_from_planes, planes)
+            opened.append([np.cumsum(differences, dtype=differences.dtype), *others])
+        nothing = [np.zeros(0, np.uint8)] * (self.order + self.width)
+        columns = [np.concatenate(parts) for parts in zip(nothing, *opened)]
+        return summed(columns[: self.order], columns[self.order :])
 
     def deliver(
         self,
@@ -115,7 +119,7 @@ class Exchange:
         Only the shards of one of several ``waves`` may be asked for, which shuffles only their
         share of the parcels.
         """
-        everyone = parcels.sparkSession.range(self.shards).toDF("address")
+        everyone = parcels.sparkSession.range(self.shards).selectExpr("int(id) AS address")
         in_wave = F.col("address") % self.fan_out % waves == wave
         parcels = parcels.select("address", "parcel").where(in_wave)
         hop = 1
@@ -135,9 +139,26 @@ class Exchange:
         def unpack(group: pa.Table) -> pa.Table:
             return handle(group["address"][0].as_py(), self.receive(group))
 
+        # Hashing the addresses would give some tasks several shards and others none.
+        parcels = parcels.repartitionById(self.shards, "address")
         return parcels.groupBy("address").applyInArrow(unpack, schema)
 
 
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def _at_top(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.uint64) << (64 - _bits(values)) % 64
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    values = np.zeros(planes.shape[1], np.min_scalar_type(256 ** len(planes) - 1))
+    for octet, plane in enumerate(planes):
+        values.view(np.uint8)[octet :: values.itemsize] = plane
+    return values
+
+
 def _compress(packer: zstandard.ZstdCompressor, planes: Sequence[np.ndarray]) -> bytes:
     """One block per plane of bytes, so that each is coded by its own frequencies."""
     stream = packer.compressobj(size=sum(map(len, planes)))

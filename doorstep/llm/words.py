@@ -50,6 +50,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def row_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each position of some columns of unsigned integers."""
+    hashes = np.full(len(columns[0]), len(columns), np.uint64)
+    for column in columns:
+        hashes *= _ODD
+        hashes += column
+    return mix(hashes)
+
+
 def hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each ``data[start:end]``; eight spare bytes must follow the last slice.
 
@@ -103,6 +112,22 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def order_by_upper_bits(keys: np.ndarray) -> np.ndarray:
+    """The order of 64-bit keys, but for as many low bits as it takes to number them.
+
+    Sorting keys that carry their own number is several times faster than ``argsort``.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    numbered = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    numbered.sort()
+    return (numbered & low_bits).view(np.int64)
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position for each distinct value, and for each value the number of its position."""
     numbers, found = pd.factorize(values)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from doorstep.llm import hash_arrays
 from doorstep.llm.hash_arrays import HashArrays, shard_of
 from doorstep.llm.kneser_ney import language_model_scores, train_kneser_ney
 from tests.comparing import assert_same_rows
@@ -114,12 +115,16 @@ def test_empty_table(spark):
     assert_same_rows(scored.select(*SCORES, "perplexity"), [(1, 3, 0, 0.0, 0.0, 1.0)])
 
 
-def test_keys_that_share_their_upper_half_stay_apart(tmp_path):
-    table = HashArrays(tmp_path.as_uri(), shards=2, width=1)
-    keys = np.array([7 << 32 | 1, 7 << 32 | 2, 7 << 32 | 5, 2**64 - 1], np.uint64)
-    counts = np.array([[10, 2**40, 10, 3]], np.uint64)
-    for shard in range(2):
-        own = shard_of(keys, 2) == shard
-        table.write(shard, keys[own], counts[:, own])
-    asked = np.array([*keys[::-1], 7 << 32 | 3, keys[1], 0], np.uint64)
-    assert table.look_up(asked).tolist() == [[3, 10, 2**40, 10, 0, 2**40, 0]]
+@pytest.mark.parametrize("mounted", [True, False])
+def test_stored_keys_are_found_and_their_neighbours_are_not(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda _: mounted)
+    table = HashArrays(tmp_path.as_uri(), shards=7, width=1, exact=True)
+    scattered = np.random.default_rng(0).integers(2**62, size=3_000).tolist()
+    counts = {2 * key: key for key in [*scattered, *range(1, 99), 2**63 - 1]}
+    keys = np.array(sorted(counts), np.uint64)
+    for shard in range(7):
+        own = keys[shard_of(keys, 7) == shard]
+        table.write(shard, own, [own // 2])
+    table.publish(spark)
+    asked = np.concatenate([keys[::-1], keys + 1, keys[:9], keys // 4 * 7])
+    assert table.look_up(asked).tolist() == [[counts.get(key, 0) for key in asked.tolist()]]
