@@ -33,6 +33,12 @@ def chunks(
     return np.split(order, np.flatnonzero(np.diff(group)) + 1)
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system; Arrow would keep them for the life of the worker."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[..., Sequence],
@@ -54,7 +60,10 @@ def annotate(
         for group in groups:
             values = compute(column.take(group).to_pylist(), *[o.take(group) for o in others])
             parts.append(pa.StructArray.from_arrays(_typed(values, layout), fields=list(layout)))
-        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(groups)))
+        result = pa.concat_arrays(parts).take(np.argsort(np.concatenate(groups)))
+        parts.clear()
+        release_memory()
+        return result
 
     spare = "_" * (1 + max(map(len, rows.columns)))
     annotated = rows.select("*", once(annotation(texts, *arguments)).alias(spare))

@@ -38,6 +38,11 @@ def total_bytes(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much input the session gives one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` as a new Parquet table in the shared folder.
 

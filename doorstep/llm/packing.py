@@ -30,8 +30,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from doorstep.functions.columns import named
-from doorstep.llm.batches import CHUNK_BYTES, chunks
-from doorstep.llm.corpus import read_table, text_bytes, total_bytes
+from doorstep.llm.batches import CHUNK_BYTES, chunks, release_memory
+from doorstep.llm.corpus import read_table, task_bytes, text_bytes, total_bytes
 from doorstep.llm.tokenizing import ID_BYTES, Encoder, encoder_for
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -39,7 +39,6 @@ TIERS = (256, 512, 1_024, 2_048)
 STEP_TOKENS = 32_768
 POOL_TOKENS = 8_000_000
 POOL_DOCUMENTS = 50_000
-TASK_BYTES = 64 * 2**20
 
 _PIECES = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -119,8 +118,8 @@ def pack_documents(
     # Dealing rows out in turn evens out any skew and mixes the sources. The sort makes a task
     # that is run again see its rows in the same order, and so build the same sequences.
     size = total_bytes(docs, text)
-    busy_cores = min(4 * spark.sparkContext.defaultParallelism, math.ceil(size / CHUNK_BYTES))
-    dealt = texts.repartition(max(1, busy_cores, math.ceil(size / TASK_BYTES)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / CHUNK_BYTES))
+    dealt = texts.repartition(max(1, busy_cores, math.ceil(size / task_bytes(spark))))
     ordered = dealt.sortWithinPartitions(F.xxhash64("id", "text"))
     return ordered.mapInArrow(pack_partition, result)
 
@@ -217,6 +216,7 @@ def _pools(
             encoded = [ids + end for ids in encoder.encode(chunk["text"].cast(pa.string()))]
             names.append(chunk["id"])
             documents += encoded
+            release_memory()
             tokens += sum(map(len, encoded)) // ID_BYTES
             if tokens >= pool_tokens or len(documents) >= POOL_DOCUMENTS:
                 yield pa.concat_arrays(names), documents

@@ -4,25 +4,29 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 64
-WORDS_PER_CALL = 1_024
+REMEMBERED_BYTES = 40 * 2**20
+WORDS_PER_CALL = 64
 
-_WHITE_SPACE_PROBE = " It's\ttwo  words,\r\n3 4 . . naïve\x0bend\x0c'll "
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_PROBE = " It's\ttwo  Words,\r\n3 4 . . naïve, McDONALD.\x0bend.\x0c'll "
 
 
 class Encoder:
     """Turns texts into little-endian unsigned 32-bit ids, without special tokens.
 
-    A tokenizer that drops white space encodes each word on its own. Most words of a corpus recur,
-    so their ids are then remembered, which is several times faster and gives the same ids.
+    Some tokenizers drop white space, ignore case and split off punctuation; a probe tells. Most
+    words of a corpus recur, so for those the ids of words are remembered, which is several times
+    faster and gives the same ids.
     """
 
     def __init__(self, definition: str):
@@ -31,36 +35,62 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *apart = self._encode([_WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
-        self._word_by_word = whole == b"".join(apart)
+        self._known = pa.record_batch([[], []], schema=_KNOWN)
+        self._bar = next(iter(array("I", self._encode(["|"])[0])), None)
+        words = " ".join(_plain(pa.array(_PROBE.split())).to_pylist()).split()
+        self._word_by_word = self._encode([_PROBE]) == [b"".join(self._encode_words(words))]
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         if not self._word_by_word:
             return self._encode(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        spelled = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        of_words = pa.array(self._recall(spelled), pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, of_words), b"").to_pylist()
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            for place, word, ids in zip(places, new, self._encode(new)):
-                found[place] = ids
-                if len(self._known) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-                    self._known[word] = ids
-        return found
+        return _by_word(texts, lambda words: _by_word(_plain(words), self._recall)).to_pylist()
+
+    def _recall(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of distinct words. Frequent words come early, so a full memory stays as it is."""
+        asked = pc.index_in(self._known["word"], words)
+        rows = np.full(len(words), -1)
+        rows[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        calls = (new.slice(at, WORDS_PER_CALL) for at in range(0, len(new), WORDS_PER_CALL))
+        ids = [ids for call in calls for ids in self._encode_words(call.to_pylist())]
+        known = pa.concat_batches([self._known, pa.record_batch([new, ids], schema=_KNOWN)])
+        if known.nbytes <= REMEMBERED_BYTES:
+            self._known = known
+        return known["ids"].take(rows)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """One text is cheaper than many. A bar parts its words, unless one of them holds a bar."""
+        ids = array("I", self._encode([" | ".join(words)])[0])
+        bars = [place for place, found in enumerate(ids) if found == self._bar]
+        if len(bars) != len(words) - 1:
+            return self._encode(words)
+        return [ids[bar + 1 : end].tobytes() for bar, end in pairwise([-1, *bars, len(ids)])]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
+def _by_word(texts: pa.StringArray, encode: Callable[[pa.StringArray], pa.Array]) -> pa.BinaryArray:
+    """The ids of each text, from those that ``encode`` gives each distinct word."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+
+def _plain(words: pa.StringArray) -> pa.StringArray:
+    """Words of A to Z in lower case, and a comma or full stop after a word of letters set apart."""
+    stems = pc.ascii_rtrim(words, ".,")
+    words = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(words), words)
+    ends_once = pc.equal(pc.subtract(pc.binary_length(words), pc.binary_length(stems)), 1)
+    parts = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    apart = pc.binary_join_element_wise(*parts, " ")
+    is_latin = pc.match_substring_regex(stems, "^[A-Za-zÀ-ÖØ-öø-ž]+$")
+    return pc.if_else(pc.and_(ends_once, is_latin), apart, words)
+
+
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The encoder for the content of a tokenizer file, which a worker keeps between its tasks."""

@@ -6,8 +6,10 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +24,7 @@ from doorstep.llm.packing import (
     pack_pool,
     sequence_packing,
 )
+from doorstep.llm.tokenizing import Encoder
 from tests.llm.samples import documents, odd_rows, prose, table_rows, with_extras
 
 
@@ -35,6 +38,13 @@ def encode(texts: list[str | None], name: str = TOKENIZER_FILE) -> list[list[int
     return [[*encoding.ids, 1] for encoding in encodings]
 
 
+@pytest.fixture(scope="module")
+def encoder() -> Encoder:
+    remembering = Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    assert remembering._word_by_word
+    return remembering
+
+
 def sequence_lengths(pieces: list) -> dict[int, int]:
     """The length of each sequence, whose pieces must follow each other from offset 0."""
     lengths = defaultdict(int)
@@ -78,6 +88,13 @@ def test_odd_rows_make_the_round_trip(awkward_session, name):
     assert found == Counter((row[0], *token) for row, ids in encoded for token in enumerate(ids))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*" \n.,'sJaÉΣ×|1\u030c\x85", "<|ENDOFTEXT|>", "<|endoftext|>"])))
+def test_remembered_words_give_the_ids_of_the_whole_text(encoder, parts):
+    text = "".join(parts)
+    assert encoder.encode(pa.array([text])) == encoder._encode([text])
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
