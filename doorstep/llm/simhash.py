@@ -105,9 +105,11 @@ def drop_near_duplicates(
     """Exactly one row of each group, that with the smallest id, with its columns unchanged."""
     groups = near_duplicate_groups(docs, shingle_words, radius, doc_id, text)
     leaders = groups.where("is_first").select("row_key").distinct()
-    rows = docs.select(_row_key(doc_id, text).alias("row_key"), F.struct("*").alias("row"))
+    # With keys of exactly one type, the join uses the window's shuffle and the texts move once.
+    row_key = _row_key(doc_id, text).cast(leaders.schema["row_key"].dataType)
+    rows = docs.select(row_key.alias("row_key"), F.struct("*").alias("row"))
     once_each = first_per_key(rows, ["row_key"], ["row_key"])
-    return once_each.join(leaders, "row_key", "left_semi").select("row.*")
+    return once_each.join(leaders, "row_key").select("row.*")
 
 
 def fingerprint_links(

@@ -103,3 +103,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_texts_are_shuffled_once(awkward_session, sample_dir, capsys):
+    drop_near_duplicates(awkward_session.read.parquet(f"{sample_dir}/documents.parquet")).explain()
+    above_the_texts = capsys.readouterr().out.partition("FileScan parquet [doc_id")[0]
+    assert above_the_texts.count("Exchange") == 1
