@@ -94,6 +94,9 @@ def pack_documents(
     A null or empty text is just the end id. Every row is packed, also a repeated one or one with
     a null id; other columns are left out. An empty table gives no rows. The tokenizer file is
     read here and sent to the tasks; by default it lies in the folder ``$TOKENIZER_DIR``.
+
+    Which documents share a pool follows the input's partitions and the number of cores. Another
+    run may thus cut and place the same tokens differently; store the result to reproduce it.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
