@@ -119,6 +119,36 @@ def _pings(rows: str) -> str:
         WHERE courier_id IS NOT NULL AND event_time IS NOT NULL AND {VALID})"""
 
 
+def points_of(pings: str) -> str:
+    return f"""(SELECT courier_id, event_time, lat, lon FROM {pings}
+        QUALIFY row_number() OVER (PARTITION BY courier_id, event_time ORDER BY lat, lon) = 1)"""
+
+
+def legs_of(points: str) -> str:
+    return f"""(SELECT *, {seconds("from_time", "event_time")} AS duration,
+        {metres("from_lat", "from_lon", "lat", "lon")} AS length, length / duration AS speed,
+        duration <= 300 AND speed <= 40 AS good
+        FROM (SELECT *, lag(event_time) OVER w AS from_time, lag(lat) OVER w AS from_lat,
+                  lag(lon) OVER w AS from_lon
+              FROM {points} WINDOW w AS (PARTITION BY courier_id ORDER BY event_time)))"""
+
+
+def timeline_of(orders: str, events: str) -> str:
+    return f"""(SELECT o.order_id, item_id, order_ts, o.status AS order_status, courier_id,
+        picked_up_at, delivered_at, cancelled_at, coalesce(event_count, 0) AS event_count,
+        last_status
+        FROM {orders} o LEFT JOIN (
+            SELECT order_id, count(*) AS event_count,
+                first(courier_id ORDER BY event_time, courier_id) FILTER (status = 'picked_up')
+                    AS courier_id,
+                min(event_time) FILTER (status = 'picked_up') AS picked_up_at,
+                min(event_time) FILTER (status = 'delivered') AS delivered_at,
+                min(event_time) FILTER (status = 'cancelled') AS cancelled_at,
+                last(status ORDER BY event_time, {STEP}) FILTER (status <> 'unknown') AS last_status
+            FROM {events} GROUP BY order_id) e ON e.order_id = o.order_id
+        WHERE o.order_id IS NOT NULL)"""
+
+
 def _messages(table: str) -> str:
     return f"""(SELECT message_id, make_timestamp(epoch_us(publish_time)) AS publish_time, payload,
         CASE WHEN octet_length(payload) = 0 THEN 'empty' WHEN body IS NULL THEN 'not_utf8'
@@ -176,29 +206,9 @@ reported_events AS {_events("status_rows")},
 live_events AS {_events("live_status_rows")},
 pings AS {_pings("gps_rows")},
 live_pings AS {_pings("live_gps_rows")},
-points AS (
-    SELECT courier_id, event_time, lat, lon FROM pings
-    QUALIFY row_number() OVER (PARTITION BY courier_id, event_time ORDER BY lat, lon) = 1),
-legs AS (
-    SELECT *, {seconds("from_time", "event_time")} AS duration,
-        {metres("from_lat", "from_lon", "lat", "lon")} AS length, length / duration AS speed,
-        duration <= 300 AND speed <= 40 AS good
-    FROM (SELECT *, lag(event_time) OVER w AS from_time, lag(lat) OVER w AS from_lat,
-              lag(lon) OVER w AS from_lon
-          FROM points WINDOW w AS (PARTITION BY courier_id ORDER BY event_time))),
-timeline AS (
-    SELECT o.order_id, item_id, order_ts, o.status AS order_status, courier_id, picked_up_at,
-        delivered_at, cancelled_at, coalesce(event_count, 0) AS event_count, last_status
-    FROM curated_orders o LEFT JOIN (
-        SELECT order_id, count(*) AS event_count,
-            first(courier_id ORDER BY event_time, courier_id) FILTER (status = 'picked_up')
-                AS courier_id,
-            min(event_time) FILTER (status = 'picked_up') AS picked_up_at,
-            min(event_time) FILTER (status = 'delivered') AS delivered_at,
-            min(event_time) FILTER (status = 'cancelled') AS cancelled_at,
-            last(status ORDER BY event_time, {STEP}) FILTER (status <> 'unknown') AS last_status
-        FROM reported_events GROUP BY order_id) e ON e.order_id = o.order_id
-    WHERE o.order_id IS NOT NULL),
+points AS {points_of("pings")},
+legs AS {legs_of("points")},
+timeline AS {timeline_of("curated_orders", "reported_events")},
 trips AS (
     SELECT * FROM timeline
     WHERE courier_id IS NOT NULL

@@ -28,8 +28,10 @@ from doorstep.plans.exports import export_sources
 from doorstep.plans.item_versions import history_table, merge_landing_folder
 from doorstep.plans.refresh import refresh_all
 from doorstep.plans.replay import publish_events
+from doorstep.plans.reporting import REPORTS, store_reports
 from doorstep.plans.status_history import backfill_status_history
 from doorstep.plans.track_load import TrackStore
+from doorstep.quality.curated import audit_stored_tables
 from doorstep.quality.orders import orders_quarantine
 from doorstep.session import build_session
 from doorstep.sources.curated import CuratedTable
@@ -104,6 +106,17 @@ def run(spark: SparkSession, args: argparse.Namespace) -> Any:
     return run_from_sources(spark, sources, args.config.layout)
 
 
+def audit(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Count missing values, repeats and broken links in the stored curated tables."""
+    return [row.asDict() for row in audit_stored_tables(spark, args.config.layout).collect()]
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Store the standing reports from the landing folders and the curated tables."""
+    summary = store_reports(spark, args.config, args.only)
+    return [row.asDict() for row in sorted(summary.collect())]
+
+
 def load_tracks(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Merge newly landed GPS files into the lasting track table."""
     layout = args.config.layout
@@ -214,6 +227,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--current-status-only", action="store_true", help="one row per ping")
 
     command(run)
+    command(audit)
+    command(report).add_argument("--only", choices=REPORTS, action="append", help="may be repeated")
     command(upsert).add_argument("feed", choices=[ORDERS.name, INVENTORY.name])
     command(quarantine)
     command(compact)

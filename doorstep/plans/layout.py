@@ -26,3 +26,6 @@ class Layout:
     def consumer(self, feed: Feed) -> str:
         """The folder with the progress and the dead letters of the feed's consumer."""
         return f"{self.root}/consumers/{feed.name}"
+
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"

@@ -6,9 +6,13 @@ from doorstep.cleaning.sql import (
     cleaned_status,
     double,
     event_status,
+    legs_of,
     one_per_item,
+    points_of,
+    ranked_orders,
     readable,
     statement,
+    timeline_of,
 )
 from doorstep.quality.sql import PARSED_FILES_SQL, cell
 
@@ -38,6 +42,28 @@ SOURCES_TO_CURATED_SQL = statement(f"""
     GROUP BY ALL
 """)
 
+SOURCES_TO_REPORTS_SQL = statement(f"""
+    SELECT report, label, count(*) AS row_count, coalesce(fsum(amount), 0) AS total
+    FROM (SELECT 'daily_order_summary' AS report, status AS label,
+              sum(total_order_value)::DOUBLE AS amount
+          FROM live_orders GROUP BY order_ts::DATE, status
+          UNION ALL
+          SELECT 'order_timeline', coalesce(last_status, 'none'), event_count
+          FROM {timeline_of("live_orders", "live_events")}
+          UNION ALL
+          SELECT 'courier_daily_distance', event_time::DATE::VARCHAR, sum(length) FILTER (good)
+          FROM {legs_of(points_of("live_pings"))} GROUP BY courier_id, event_time::DATE
+          UNION ALL
+          SELECT 'orders_quarantine', CASE WHEN place > 1 THEN 'duplicate'
+              WHEN status IS NULL THEN 'null_status'
+              WHEN lower(trim(status, ' ')) = 'test' THEN 'test' END, quantity
+          FROM {ranked_orders("live_order_rows")}
+          UNION ALL
+          SELECT 'stream_stock_alerts', 'raised', stock_level
+          FROM {one_per_item(cleaned_inventory("live_inventory_rows"))} WHERE stock_alert_flag)
+    WHERE label IS NOT NULL GROUP BY ALL
+""")
+
 ORDERS_UPSERT_SQL = statement("""
     SELECT b.*, CASE WHEN a.order_id IS NULL THEN 'inserted'
         WHEN a IS NOT DISTINCT FROM b THEN 'unchanged' ELSE 'updated' END AS action

@@ -9,7 +9,12 @@ from doorstep.cleaning.inventory import with_item
 from doorstep.dataset import Dataset
 from doorstep.functions.columns import money_total, sum_or_zero
 from doorstep.functions.times import utc_day
-from doorstep.operators.frames import top_per_key, union_all
+from doorstep.operators.cooccurrence import top_partners
+from doorstep.operators.frames import lookup_join, top_per_key, union_all
+from doorstep.session import cut_lineage
+
+# The account under which everybody orders who has not signed in.
+GUEST_CUSTOMER = 3_000_000_000
 
 
 def summarize_orders_by_day(orders: DataFrame) -> DataFrame:
@@ -101,3 +106,35 @@ def measure_retention(orders: DataFrame) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of customer cohorts."""
     return measure_retention(Dataset(spark, data_dir).orders)
+
+
+def recommend_items(orders: DataFrame, places: int = 10, guest: int = GUEST_CUSTOMER) -> DataFrame:
+    """For each item, the others that the most of its customers have had delivered too.
+
+    ``confidence`` is the share of its customers who did, and ``lift`` compares that with the share
+    among all customers. The guest stands for many people and is left out; buying again adds nothing.
+    """
+    purchases = cut_lineage(
+        orders.where((F.col("status") == "delivered") & (F.col("customer_id") != guest))
+        .select(F.col("customer_id").alias("basket"), F.col("item_id").alias("member"))
+        .dropna()
+        .distinct()
+    )
+    customers = purchases.agg(F.count_distinct("basket")).scalar()
+    buyers = purchases.groupBy("member").agg(F.count("*").alias("buyers"))
+    ranked = top_partners(purchases, places).join(buyers, "member")
+    ranked = lookup_join(ranked, buyers.toDF("partner", "other_buyers"), ["partner"], "inner")
+    confidence = F.col("shared") / F.col("buyers")
+    return ranked.select(
+        F.col("member").alias("item_id"),
+        F.col("partner").alias("other_item_id"),
+        "rank",
+        F.col("shared").alias("shared_customers"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("other_buyers") / customers)).alias("lift"),
+    )
+
+
+def items_also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items to recommend with each item."""
+    return recommend_items(Dataset(spark, data_dir).orders)

@@ -94,6 +94,33 @@ STOCK_AT_ORDER_TIME_SQL = statement("""
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY snapshot_at DESC) = 1
 """)
 
+STOCK_MOVEMENTS_SQL = statement("""
+    SELECT p.*, coalesce(sum(quantity), 0)::BIGINT AS units_ordered,
+        units_ordered + closing_stock - opening_stock AS unexplained_units
+    FROM (SELECT item_id, lag(snapshot_at) OVER w AS period_start, snapshot_at AS period_end,
+              warehouse, lag(stock_level) OVER w AS opening_stock, stock_level AS closing_stock
+          FROM appearances WINDOW w AS (PARTITION BY item_id ORDER BY snapshot_at)) p
+    LEFT JOIN (SELECT * FROM curated_orders WHERE status <> 'cancelled' AND quantity > 0) o
+        ON o.item_id = p.item_id AND order_ts >= period_start AND order_ts < period_end
+    WHERE period_start IS NOT NULL
+    GROUP BY p.item_id, period_start, period_end, warehouse, opening_stock, closing_stock
+""")
+
+ITEMS_ALSO_BOUGHT_SQL = statement("""
+    WITH purchases AS (
+        SELECT *, count(*) OVER (PARTITION BY item_id) AS buyers,
+            count(DISTINCT customer_id) OVER () AS customers
+        FROM (SELECT DISTINCT customer_id, item_id FROM curated_orders
+              WHERE status = 'delivered' AND customer_id <> 3000000000 AND item_id IS NOT NULL))
+    SELECT a.item_id, b.item_id AS other_item_id,
+        row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id)::INTEGER
+            AS rank,
+        count(*) AS shared_customers, count(*) / a.buyers AS confidence,
+        confidence / (b.buyers / b.customers) AS lift
+    FROM purchases a JOIN purchases b ON a.customer_id = b.customer_id AND a.item_id <> b.item_id
+    GROUP BY a.item_id, b.item_id, a.buyers, b.buyers, b.customers QUALIFY rank <= 10
+""")
+
 ORDER_TIMELINE_SQL = statement("SELECT * FROM timeline")
 
 DELIVERY_TIME_BY_WAREHOUSE_SQL = statement(f"""

@@ -146,3 +146,39 @@ def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated orders with the stock at their time."""
     data = Dataset(spark, data_dir)
     return check_orders_against_stock(data.orders, data.appearances)
+
+
+def reconcile_stock(appearances: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each item's change in stock from one appearance to the next, against the units ordered.
+
+    What orders do not explain was received if positive, and lost if negative. A period includes
+    its start but not its end. Cancelled and undated orders take nothing from the stock.
+    """
+    taken = orders.where((F.col("status") != "cancelled") & (F.col("quantity") > 0))
+    taken = taken.select("item_id", "order_ts", "quantity").dropna()
+    ordered = (
+        with_item_when_ordered(taken, appearances)
+        .groupBy("item_id", F.col("snapshot_at").alias("period_start"))
+        .agg(F.sum("quantity").alias("units_ordered"))
+    )
+    in_order = Window.partitionBy("item_id").orderBy("snapshot_at")
+    periods = appearances.select(
+        "item_id",
+        F.col("snapshot_at").alias("period_start"),
+        F.lead("snapshot_at").over(in_order).alias("period_end"),
+        F.lead("warehouse").over(in_order).alias("warehouse"),
+        F.col("stock_level").alias("opening_stock"),
+        F.lead("stock_level").over(in_order).alias("closing_stock"),
+    ).where(F.col("period_end").isNotNull())
+    change = F.col("closing_stock").cast("bigint") - F.col("opening_stock")
+    return (
+        periods.join(ordered, ["item_id", "period_start"], "left")
+        .fillna(0, "units_ordered")
+        .withColumn("unexplained_units", change + F.col("units_ordered"))
+    )
+
+
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goods received and the stock lost between snapshots."""
+    data = Dataset(spark, data_dir)
+    return reconcile_stock(data.appearances, data.orders)

@@ -8,6 +8,7 @@ from doorstep.plans import (
     exports,
     item_versions,
     replay,
+    reporting,
     sql,
     status_history,
     upserts,
@@ -22,6 +23,7 @@ STATEMENTS = {
     exports.orders_export: sql.ORDERS_EXPORT_SQL,
     item_versions.inventory_history: sql.INVENTORY_HISTORY_SQL,
     replay.publish_and_land_events: sql.PUBLISH_AND_LAND_EVENTS_SQL,
+    reporting.sources_to_reports: sql.SOURCES_TO_REPORTS_SQL,
     status_history.status_history_backfill: sql.STATUS_HISTORY_BACKFILL_SQL,
     upserts.inventory_upsert: sql.INVENTORY_UPSERT_SQL,
     upserts.orders_upsert: sql.ORDERS_UPSERT_SQL,

@@ -17,12 +17,14 @@ STATEMENTS = {
     deliveries.warehouse_courier_pools: sql.WAREHOUSE_COURIER_POOLS_SQL,
     sales.customer_cohort_retention: sql.CUSTOMER_COHORT_RETENTION_SQL,
     sales.daily_order_summary: sql.DAILY_ORDER_SUMMARY_SQL,
+    sales.items_also_bought: sql.ITEMS_ALSO_BOUGHT_SQL,
     sales.revenue_rollup: sql.REVENUE_ROLLUP_SQL,
     sales.top_items_per_warehouse: sql.TOP_ITEMS_PER_WAREHOUSE_SQL,
     stock.pending_order_allocation: sql.PENDING_ORDER_ALLOCATION_SQL,
     stock.stock_alert_summary: sql.STOCK_ALERT_SUMMARY_SQL,
     stock.stock_at_order_time: sql.STOCK_AT_ORDER_TIME_SQL,
     stock.stock_days_of_cover: sql.STOCK_DAYS_OF_COVER_SQL,
+    stock.stock_movements: sql.STOCK_MOVEMENTS_SQL,
     stock.stockout_spells: sql.STOCKOUT_SPELLS_SQL,
     tracks.courier_daily_distance: sql.COURIER_DAILY_DISTANCE_SQL,
     tracks.courier_encounters: sql.COURIER_ENCOUNTERS_SQL,
