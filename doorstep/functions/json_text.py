@@ -62,18 +62,26 @@ def number_as_written(text: ColumnOrName, parsed: ColumnOrName, name: str) -> Co
     Spark passes a number with a fraction through a double, so the id 9000016017.0 comes out as
     9.000016017E9. Those few rows are read a second time with their numbers put in quotes.
     """
-    return _respelled(text, F.lit(name), as_column(parsed)[name])
+    value = as_column(parsed)[name]
+    has_fraction = value.contains(".") & value.rlike(r"^-?\d")
+    return F.when(has_fraction, _with_quoted_numbers(text)[name]).otherwise(value)
 
 
 def further_fields(text: Column, known: Iterable[str]) -> Column:
-    """A map of the top-level fields with other names than the ``known`` ones, as written."""
-    entries = F.map_filter(object_entries(text), lambda name, _: ~name.isin(*known))
-    return F.transform_values(entries, lambda name, value: _respelled(text, name, value))
+    """A map of the named top-level fields beyond the ``known`` ones.
+
+    Numbers are spelled as in ``text``; objects and arrays are JSON text without white space.
+    """
+
+    def as_written(_: Column, parsed: Column, quoted: Column) -> Column:
+        return F.when(parsed.rlike(r"^[\[{]"), parsed).otherwise(quoted)
+
+    entries = F.map_zip_with(object_entries(text), _with_quoted_numbers(text), as_written)
+    return F.map_filter(entries, lambda name, _: ~name.isin("", *known))
 
 
-def _respelled(text: ColumnOrName, name: Column, value: Column) -> Column:
-    written = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), "map<string, string>")
-    return F.when(value.contains(".") & value.rlike(r"^-?\d"), written[name]).otherwise(value)
+def _with_quoted_numbers(text: ColumnOrName) -> Column:
+    return F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), "map<string, string>")
 
 
 def field_texts(

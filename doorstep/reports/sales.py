@@ -112,7 +112,7 @@ def recommend_items(orders: DataFrame, places: int = 10, guest: int = GUEST_CUST
     """For each item, the others that the most of its customers have had delivered too.
 
     ``confidence`` is the share of its customers who did, and ``lift`` compares that with the share
-    among all customers. The guest stands for many people and is left out; buying again adds nothing.
+    among all customers. The guest stands for many people and is left out. A repeat adds nothing.
     """
     purchases = cut_lineage(
         orders.where((F.col("status") == "delivered") & (F.col("customer_id") != guest))

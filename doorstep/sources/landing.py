@@ -35,6 +35,7 @@ from doorstep.operators.frames import Tally, empty_frame, union_all
 from doorstep.session import session_options
 from doorstep.sources.flat_files import FlatFiles
 from doorstep.sources.storage import Folder, literal_path
+from doorstep.sources.topics import ANY_FILE_AGE
 
 SUFFIX = ".csv"
 MARKER = "_SUCCESS"
@@ -48,6 +49,8 @@ CONCURRENT_LOOKUPS = 16
 # Spark's CSV reader takes this many columns unless it is told of more.
 USUAL_COLUMNS = 20_480
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Quotes are doubled and nothing else is special; by default Spark would swallow NUL characters.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"}
 
@@ -162,6 +165,29 @@ class LandingFolder:
             return nothing if with_file_name else nothing.drop("file_name")
         return union_all(scans)
 
+    def read_further(self, names: Sequence[str]) -> DataFrame:
+        """The feed's columns with ``field`` and ``value``, for each filled cell of another column.
+
+        Executors find each file's header, and the names stay data. So the plan is the same for
+        any number of batches and of different headers, and a name may be any text.
+        """
+        is_directory = self._candidates()
+        flat = [name for name in names if not is_directory.get(name)]
+        directories = [name for name in names if is_directory.get(name)]
+        scans = [
+            self._scan_further(group, typed)
+            for group, typed in ((directories, _typed), (flat, typed_value))
+            if group
+        ]
+        nothing = empty_frame(self.spark, f"{self.feed.schema}, field string, value string")
+        return union_all([nothing, *scans])
+
+    def arrivals(self) -> DataFrame:
+        """A stream of the ``path`` of each file that lands, and of each note of a snapshot."""
+        pattern = f"{literal_path(self._folder.path)}/{{*{SUFFIX},{DECLARED}/*{SUFFIX}}}"
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        return reader.load(pattern, "binaryFile", _FILE_SCHEMA).select("path")
+
     def read_inferred(self, name: str) -> DataFrame:
         """One snapshot with the types that its values suggest, at the price of a second pass.
 
@@ -229,6 +255,18 @@ class LandingFolder:
         ]
         return files.records.select(*columns, *[_name_in("path", -1)] * with_file_name)
 
+    def _scan_further(self, names: Sequence[str], typed: Callable[..., Column]) -> DataFrame:
+        records = FlatFiles(self.spark, [self._folder.path_of(name) for name in names]).records
+        columns = [
+            typed(cell_named("header", "cells", name), kind).alias(name)
+            for name, kind in self.feed.columns.items()
+        ]
+        filled = F.filter(
+            F.arrays_zip("header", "cells"),
+            lambda cell: ~cell.header.isin("", *self.feed.columns) & (cell.cells != ""),
+        )
+        return records.select(*columns, F.inline(filled).alias("field", "value"))
+
 
 def _name_in(url: str, place: int) -> Column:
     encoded = F.element_at(F.split(url, "/"), place)

@@ -21,6 +21,9 @@ MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, payload binary"
 BATCH_BYTES_PER_CORE = 128 * 2**20
 BATCH_MESSAGES_PER_CORE = 1_000_000
 
+# By default a file stream ignores what is a week older than its newest file.
+ANY_FILE_AGE = "36500d"
+
 
 class Topic(Protocol):
     def publish(self, payloads: DataFrame) -> None:
@@ -37,7 +40,7 @@ def parquet_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet folder, or a single file. No file is too old to be picked up."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -47,11 +47,13 @@ def land_events(
 
     def flush(decoded: DataFrame, batch: str) -> None:
         keys = F.map_keys("further") if feed.lands_further_keys else F.array()
-        counts = decoded.agg(F.count("*"), F.count("rejection"), F.flatten(F.collect_set(keys)))
-        deliveries, rejected, further = counts.first()
+        entries = decoded.select("rejection", F.explode_outer(keys).alias("key"))
+        is_accepted = F.col("rejection").isNull()
+        found = entries.agg(F.bool_or(is_accepted), F.bool_or(~is_accepted), F.collect_set("key"))
+        accepted, rejected, further = found.first()
         if rejected:
             dead_letters.append_once(rejected_messages(decoded), batch)
-        if deliveries == rejected:
+        if not accepted:
             return
         if not flushes and folder.names(lambda name: batch in name):
             log.info("batch %s had already landed before the last stop", batch)
@@ -59,7 +61,7 @@ def land_events(
         at = datetime.now(UTC)
         if latest := stamp_of(flushes[-1].name) if flushes else folder.latest_stamp():
             at = max(at, latest + timedelta(seconds=1))
-        rows = accepted_rows(decoded, feed, sorted(set(further)))
+        rows = accepted_rows(decoded, feed, sorted(further))
         flushes.append(folder.write(rows, at, f"_{batch}"))
         log.info("landed %d rows in %s", flushes[-1].record_count, flushes[-1].path)
 
@@ -90,22 +92,29 @@ def collect_dead_letters(
     )
 
 
-def _landed(spark: SparkSession, data_dir: str, feed: EventFeed) -> DataFrame:
+def _drained(spark: SparkSession, data_dir: str, feed: EventFeed) -> LandingFolder:
     root = scratch_folder(spark, f"land-{feed.name}")
     topic = Dataset(spark, data_dir).topic(feed)
     land_events(spark, topic, feed, f"{root}/landing", f"{root}/consumer", DRAIN)
-    folder = LandingFolder(spark, f"{root}/landing", feed)
-    return folder.read(folder.names())
+    return LandingFolder(spark, f"{root}/landing", feed)
 
 
 def land_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the status topic into CSV batches and return the rows of all of them."""
-    return _landed(spark, data_dir, STATUS)
+    folder = _drained(spark, data_dir, STATUS)
+    return folder.read(folder.names())
 
 
 def land_gps_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the GPS topic into CSV batches and return the rows of all of them."""
-    return _landed(spark, data_dir, GPS)
+    folder = _drained(spark, data_dir, GPS)
+    return folder.read(folder.names())
+
+
+def gps_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the GPS topic into CSV batches and list the values of fields that trackers added."""
+    folder = _drained(spark, data_dir, GPS)
+    return folder.read_further(folder.names())
 
 
 def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

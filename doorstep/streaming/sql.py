@@ -1,11 +1,20 @@
 """What the streaming jobs hold once drained, restated in plain DuckDB SQL for the tests."""
 
-from doorstep.cleaning.sql import STEP, seconds, statement
+from doorstep.cleaning.sql import STEP, double, field, seconds, statement
 
 LAND_STATUS_EVENTS_SQL = statement("SELECT * FROM live_status_rows")
 
 LAND_GPS_EVENTS_SQL = statement("SELECT courier_id, lat, lon, ts FROM live_gps_rows")
 
+GPS_SCHEMA_EVOLUTION_SQL = statement(f"""
+    SELECT *
+    FROM (SELECT {field("courier_id")} AS courier_id, {double(field("lat"))} AS lat,
+              {double(field("lon"))} AS lon, {field("ts")} AS ts, unnest(json_keys(doc)) AS field,
+              unnest(json_extract_string(doc, '$.*')) AS value
+          FROM gps_deliveries WHERE reason IS NULL)
+    WHERE field NOT IN ('', 'courier_id', 'lat', 'lon', 'ts') AND value <> ''
+""")
+
 MESSAGE_DEAD_LETTERS_SQL = statement("""
     SELECT feed, message_id, publish_time, reason, count(*) AS deliveries,
         hex(payload) AS payload_hex

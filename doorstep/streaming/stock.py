@@ -14,7 +14,7 @@ from doorstep.session import cached, scratch_folder
 from doorstep.sources.landing import LandingFolder
 from doorstep.sources.ledger import FileLedger
 from doorstep.sources.versioned import VersionedTable, by_day
-from doorstep.streaming.runner import DRAIN, Pace, consume, poll
+from doorstep.streaming.runner import DRAIN, Pace, consume
 
 
 class StockWatch:
@@ -60,7 +60,12 @@ def watch_stock(landed: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame
 def watch_landed_stock(
     spark: SparkSession, landing_folder: str, folder: str, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep the notices from a landing folder. A snapshot is taken once it is finished."""
+    """Keep the notices from the stream of a landing folder's arrivals.
+
+    Spark's file source cannot see markers, so each batch asks a ledger for the snapshots that are
+    finished and new. Should another writer mark a directory only after its last part was seen, it
+    is taken with the next arrival or at the end of the run.
+    """
     watch, ledger = StockWatch(spark, folder), FileLedger(spark, f"{folder}/files")
     landing = LandingFolder(spark, landing_folder, INVENTORY)
 
@@ -68,7 +73,8 @@ def watch_landed_stock(
         with cached(stamped_inventory(landing.read(names, with_file_name=True))) as rows:
             watch.update(rows)
 
-    poll(lambda: ledger.load_new(landing, load), pace)
+    consume(landing.arrivals(), lambda *_: ledger.load_new(landing, load), folder, pace)
+    ledger.load_new(landing, load)
     return watch.notices.read()
 
 

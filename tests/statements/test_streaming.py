@@ -9,6 +9,7 @@ STATEMENTS = {
     couriers.stream_courier_position: sql.STREAM_COURIER_POSITION_SQL,
     couriers.stream_fleet_windows: sql.STREAM_FLEET_WINDOWS_SQL,
     couriers.stream_signal_loss: sql.STREAM_SIGNAL_LOSS_SQL,
+    landing.gps_schema_evolution: sql.GPS_SCHEMA_EVOLUTION_SQL,
     landing.land_gps_events: sql.LAND_GPS_EVENTS_SQL,
     landing.land_status_events: sql.LAND_STATUS_EVENTS_SQL,
     landing.message_dead_letters: sql.MESSAGE_DEAD_LETTERS_SQL,

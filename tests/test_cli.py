@@ -9,7 +9,9 @@ import pytest
 
 from doorstep.cli import main
 from doorstep.feeds import ORDERS
+from doorstep.operators.frames import empty_frame
 from doorstep.plans.exports import ExportError
+from doorstep.sources.curated import CuratedTable
 from tests.comparing import drop_files, frame
 
 SITE = {
@@ -86,6 +88,27 @@ def test_reports_upserts_and_stock_notices_build_on_a_run(spark, folder, command
     assert command("watch", "stock", "--flush-seconds", "0", "--stop-when-drained") == {"rows": 2}
 
 
+def test_standing_reports_and_the_audit_need_only_what_a_run_stored(spark, folder, command):
+    create_order_table(spark, folder)
+    command("run")
+    settings = SITE["site.toml"].splitlines()
+    drop_files(folder, {"site.toml": "\n".join(line for line in settings if "sources" not in line)})
+    summary = command("report")
+    assert [tuple(row.values()) for row in summary] == [
+        ("courier_daily_distance", "2025-03-01", 1, 0.0),
+        ("daily_order_summary", "delivered", 1, 2.5),
+        ("order_timeline", "picked_up", 1, 1.0),
+        ("stream_stock_alerts", "raised", 1, 0.0),
+    ]
+    assert command("report") == summary
+    failed = [(row["table_name"], row["rule"]) for row in command("audit") if row["failed_rows"]]
+    assert sorted(failed) == [("inventory", "no_time"), ("status", "no_time")]
+
+    stored = CuratedTable(f"{folder}/curated/orders")
+    stored.overwrite(empty_frame(spark, stored.read(spark).schema))
+    assert command("report", "--only", "daily_order_summary", "--only", "order_timeline") == []
+
+
 def test_single_steps(command):
     (report,) = command("export", "--only", "inventory")
     assert (report["feed"], report["record_count"]) == ("inventory", 1)

@@ -6,13 +6,13 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import pairwise, product
+from itertools import pairwise, permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from doorstep.functions.geo import cell_column, cell_key, cell_row
-from doorstep.operators import proximity
+from doorstep.operators import cooccurrence, proximity
 from doorstep.operators.asof import asof_join, nearest_join
 from doorstep.operators.components import connected_components
 from doorstep.operators.frames import COPIES_PER_CHUNK, Tally, empty_frame, repeat_rows
@@ -247,3 +247,24 @@ def test_clusters_settle_even_from_a_useless_summary(spark, rng, summary_cells):
     clustered = rows_of(cluster_per_group(given, "site", "lat", "lon", 4, 1e-4, summary_cells))
     assert_same_rows([row[:3] for row in clustered], rows)
     assert_settled_clusters(clustered)
+
+
+@pytest.mark.parametrize("path_length", [2, 16])
+def test_top_partners_are_those_of_all_pairs(spark, rng, monkeypatch, path_length):
+    monkeypatch.setattr(cooccurrence, "PATH_LENGTH", path_length)
+    monkeypatch.setattr(cooccurrence, "MEMBERS_PER_LANE", 16)
+    baskets = [rng.sample(range(150), size) for size in [140, 90, 90, 60, 30, 9, *[1, 2, 5] * 9]]
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    taken, expected = Counter(), []
+    for member, partner in sorted(shared, key=lambda pair: (-shared[pair], pair)):
+        taken[member] += 1
+        if taken[member] <= 3:
+            expected.append((member, partner, shared[member, partner], taken[member]))
+    rows = [(number, member) for number, basket in enumerate(baskets) for member in basket]
+    memberships = frame(spark, rows, "basket bigint, member bigint")
+    assert_same_rows(cooccurrence.top_partners(memberships, 3, large_basket=4), expected)
+
+
+def test_a_huge_basket_starts_few_pairs_for_each_member(spark):
+    memberships = spark.range(20_000).select(F.lit(1).alias("basket"), F.col("id").alias("member"))
+    assert cooccurrence.contending_pairs(memberships, 10).count() == 11 * 20_000 - 11

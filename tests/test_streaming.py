@@ -23,10 +23,12 @@ from doorstep.streaming import couriers, landing, orders, runner, sql
 from doorstep.streaming.landing import dead_letter_table, land_events
 from doorstep.streaming.pairing import pair_events_with_pings
 from doorstep.streaming.runner import DRAIN, Pace
-from doorstep.streaming.stock import watch_stock
+from doorstep.streaming.stock import StockWatch, watch_landed_stock, watch_stock
+from tests.awkward_tables import ODD_TEXTS
 from tests.comparing import (
     assert_matches_statement,
     assert_same_rows,
+    drop_files,
     frame,
     rows_of,
     rows_on_disk,
@@ -200,6 +202,31 @@ def test_a_silent_courier_is_reported_without_a_further_ping(spark, topic, send,
     assert gaps == [("C", utc("2025-03-01 10:00"), None)]
 
 
+def test_stock_notices_follow_finished_snapshots_while_the_stream_runs(spark, folder, monkeypatch):
+    snapshots = LandingFolder(spark, f"{folder}/csv", INVENTORY)
+
+    def land_two_snapshots(query, _):
+        def notices() -> list[tuple]:
+            query.processAllAvailable()
+            return sorted(rows_of(StockWatch(spark, folder).notices.read().select("notice")))
+
+        try:
+            files = {
+                "csv/a_20250301_000000.csv": "item_id,stock_level\n5,0\n",
+                "csv/unfinished_20250302_000000.csv/part-0.csv": "item_id,stock_level\n6,0\n",
+            }
+            drop_files(folder, files)
+            assert notices() == [("raised",)]
+            restocked = frame(spark, [(5, None, None, None, 3, None)], INVENTORY.schema)
+            snapshots.write(restocked, utc("2025-03-03"))
+            assert notices() == [("cleared",), ("raised",)]
+        finally:
+            query.stop()
+
+    monkeypatch.setattr(runner, "_run_for_a_while", land_two_snapshots)
+    assert watch_landed_stock(spark, f"{folder}/csv", folder, Pace(0.5, math.inf)).count() == 2
+
+
 class TestLanding:
     """The broken payloads here are made up for the tests."""
 
@@ -273,6 +300,39 @@ class TestLanding:
             "courier_id,lat,lon,ts,LAT,imei",
         ]
 
+    @pytest.fixture
+    def added_fields(self, spark, topic, folder):
+        def land_and_list() -> list[tuple]:
+            land_events(spark, topic, GPS, f"{folder}/csv", folder, DRAIN)
+            batches = LandingFolder(spark, f"{folder}/csv", GPS)
+            return rows_of(batches.read_further(batches.names()).select("lat", "field", "value"))
+
+        return land_and_list
+
+    def test_added_values_stay_as_written_and_change_no_earlier_batch(
+        self, send, folder, added_fields
+    ):
+        send(b'{"lat": 1, "a": 1.50, "b": -0, "c": 1E400, "d": true, "e": null, "f": "", "": 1}')
+        send(b'{"lat": 2}')
+        first = [(1.0, "a", "1.50"), (1.0, "b", "-0"), (1.0, "c", "1E400"), (1.0, "d", "true")]
+        assert_same_rows(added_fields(), first)
+        earlier = {part: part.read_bytes() for part in Path(folder, "csv").glob("*/part-*")}
+
+        send(rb'{"a": "\u00e9 1.0", "lat": 3, "z": {"y": [1, "a b"], "ts": null}, "n": [ ]}')
+        later = [(3.0, "a", "é 1.0"), (3.0, "z", '{"y":[1,"a b"],"ts":null}'), (3.0, "n", "[]")]
+        assert_same_rows(added_fields(), first + later)
+        assert all(part.read_bytes() == content for part, content in earlier.items())
+
+    def test_any_text_can_name_or_fill_an_added_field(self, send, added_fields):
+        clashing = ["LAT", "Lat", "a.b", "`", "*", "_metadata", "_seal", "further", "rejection"]
+        texts = [*filter(None, ODD_TEXTS), *clashing, "value", '""', "#", "\0", "🚲\r", "x" * 9000]
+        send(*[json.dumps({"lat": 1, text: text}).encode() for text in texts])
+        assert_same_rows(added_fields(), [(1.0, text, text) for text in texts])
+
+    def test_a_repeated_key_lands_once(self, send, added_fields):
+        send(b'{"lat": 1, "a": 2, "a": 2}')
+        assert added_fields() == [(1.0, "a", "2")]
+
     def test_a_timed_run_flushes_the_rest_when_it_ends(self, send, land, landed_ids):
         send(b'{"order_id": 1}')
         latecomer = threading.Timer(1, send, [b'{"order_id": 2}'])

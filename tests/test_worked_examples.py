@@ -8,7 +8,8 @@ import pytest
 
 from doorstep.feeds import FEEDS
 from doorstep.functions.geo import METRES_PER_DEGREE
-from doorstep.reports import deliveries, tracks, trips
+from doorstep.quality.curated import audit_curated
+from doorstep.reports import deliveries, sales, stock, tracks, trips
 from tests.comparing import assert_same_rows, frame, utc
 
 
@@ -153,3 +154,70 @@ def test_open_order_peaks(run):
             (None, date(2025, 3, 1), 2, 2, at("09:00")),
         ],
     )
+
+
+def test_stock_movements(spark):
+    seen = [(5, at("08:00"), "W1", 10), (5, at("10:00"), "W2", 4), (5, at("+10:00"), None, 9)]
+    seen += [(6, at("08:00"), "W1", -2), (6, at("+10:00"), "W1", 2**31 - 1)]
+    seen += [(7, at("08:00"), "W1", 1)]
+    taken = [(at("08:00"), 2, "pending"), (at("09:59"), 3, "unknown"), (at("10:00"), 1, "pending")]
+    ignored = [(at("07:59"), 9, "pending"), (at("+10:00"), 9, "pending"), (None, 9, "pending")]
+    ignored += [(at("09:00"), 9, "cancelled"), (at("09:00"), -9, "pending")]
+    columns = "item_id bigint, snapshot_at timestamp, warehouse string, stock_level int"
+    movements = stock.reconcile_stock(
+        frame(spark, seen, columns),
+        frame(
+            spark,
+            [(5, *row) for row in taken + ignored],
+            "item_id bigint, order_ts timestamp, quantity int, status string",
+        ),
+    )
+    expected = [
+        (5, at("08:00"), at("10:00"), "W2", 10, 4, 5, -1),
+        (5, at("10:00"), at("+10:00"), None, 4, 9, 1, 6),
+        (6, at("08:00"), at("+10:00"), "W1", -2, 2**31 - 1, 0, 2**31 + 1),
+    ]
+    assert_same_rows(movements, expected)
+
+
+def test_recommendations(spark):
+    bought = [(1, 5), (1, 5), (1, 6), (1, 7), (2, 5), (2, 7), (3, 6), (4, 8), (5, None), (None, 5)]
+    bought += [(sales.GUEST_CUSTOMER, 5), (sales.GUEST_CUSTOMER, 8)]
+    rows = [*((*row, "delivered") for row in bought), (4, 5, "pending")]
+    orders = frame(spark, rows, "customer_id bigint, item_id bigint, status string")
+    expected = [(5, 7, 1, 2, 1.0, 2.0), (6, 5, 1, 1, 0.5, 1.0), (7, 5, 1, 2, 1.0, 2.0)]
+    assert_same_rows(sales.recommend_items(orders, places=1), expected)
+
+
+def test_audit(spark):
+    noon, earlier = at("12:00"), at("11:59")
+    tables = [
+        frame(
+            spark,
+            [(1, 5, noon, 2.0), (2, 6, None, 2.0), (None, None, noon, None)],
+            "order_id bigint, item_id bigint, order_ts timestamp, total_order_value double",
+        ),
+        frame(
+            spark,
+            [(5, 0, noon), (5, -1, None), (None, 1, noon), (None, 1, noon), (7, 1, noon)],
+            "item_id bigint, stock_level int, last_update timestamp",
+        ),
+        frame(
+            spark,
+            [(1, None, earlier)] * 2 + [(1, "C", noon), (1, "C", None), (2, "C", earlier)],
+            "order_id bigint, courier_id string, ts timestamp",
+        ),
+        frame(spark, [], "courier_id string, event_time timestamp, status string"),
+    ]
+    failed = {
+        ("orders", 3): {"no_id": 1, "no_time": 1, "no_value": 1, "unknown_item": 2},
+        ("inventory", 5): {"no_id": 2, "no_time": 1, "negative_stock": 1, "repeated_id": 2},
+        ("status", 5): {"no_courier": 2, "no_time": 1, "before_order": 2, "repeated_row": 2},
+        ("gps", 0): {"no_courier": 0, "no_time": 0, "no_status": 0, "repeated_row": 0},
+    }
+    expected = [
+        (table, rule, checked, rows)
+        for (table, checked), rules in failed.items()
+        for rule, rows in rules.items()
+    ]
+    assert_same_rows(audit_curated(*tables), expected)
