@@ -11,6 +11,7 @@ from doorstep.feeds import INVENTORY
 from doorstep.functions.columns import sum_or_zero
 from doorstep.functions.times import DAY, MINUTE, plus_seconds, seconds_between, time_slot
 from doorstep.operators.sequences import with_running_total
+from doorstep.session import cut_lineage
 
 STALE_AFTER_DAYS = 7
 DEMAND_DAYS = 14
@@ -155,14 +156,16 @@ def reconcile_stock(appearances: DataFrame, orders: DataFrame) -> DataFrame:
     its start but not its end. Cancelled and undated orders take nothing from the stock.
     """
     taken = orders.where((F.col("status") != "cancelled") & (F.col("quantity") > 0))
-    taken = taken.select("item_id", "order_ts", "quantity").dropna()
+    # Both sides are read several times, so their few columns are cleaned once and stored.
+    taken = cut_lineage(taken.select("item_id", "order_ts", "quantity").dropna())
+    levels = cut_lineage(appearances.select("item_id", "snapshot_at", "warehouse", "stock_level"))
     ordered = (
-        with_item_when_ordered(taken, appearances)
+        with_item_when_ordered(taken, levels)
         .groupBy("item_id", F.col("snapshot_at").alias("period_start"))
         .agg(F.sum("quantity").alias("units_ordered"))
     )
     in_order = Window.partitionBy("item_id").orderBy("snapshot_at")
-    periods = appearances.select(
+    periods = levels.select(
         "item_id",
         F.col("snapshot_at").alias("period_start"),
         F.lead("snapshot_at").over(in_order).alias("period_end"),
