@@ -132,7 +132,12 @@ NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "Zlib": ["zlib License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "Apache-2.0": [
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache 2.0 License",
+        "Apache Software License 2.0",
+    ],
     "GPL-2.0-only": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2"],
     "GPL-3.0-only": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3"],
     "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "LGPLv3"],
@@ -155,6 +160,21 @@ NOTICE_LABELS = ["License:", "SPDX-License-Identifier:"]
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 RIGHTS_RESERVED_NOTICE = "All rights reserved."
 
+# Words that follow "copyright" within a clause, but not in a line that names the holder.
+AFTER_COPYRIGHT = """
+    and are disclaimer doctrine for holder if in interest is law licence license notice of on or
+    owner ownership permission protection resulting statement treaty
+""".split()
+
+# The words before and after each place where holders put their own name, and its most letters.
+AROUND_HOLDERS = [
+    ("neither the name of", "contributors may be used"),
+    ("this software is provided by", "as is and any"),
+    ("is provided as is and", "disclaims all warranties"),
+    ("in no event shall", "be liable"),
+]
+LONGEST_HOLDER = 80
+
 # Spellings that mean the same in a licence, and the one that stands for both.
 EQUIVALENT_SPELLINGS = {
     "licenc": "licens",

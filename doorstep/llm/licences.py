@@ -1,9 +1,9 @@
 """Recognising licences by the digest of their canonical wording, in DataFrame functions alone.
 
-A text is reduced to its letters and digits, without case, copyright lines, list markers and
-variant spellings. Its digest is then hash-joined to those of the known licences. A notice seldom
-has a document to itself, so each entire paragraph and line is looked up in the same way. Nothing
-is matched in part: a changed clause or a negated notice is no licence.
+A text is reduced to its letters and digits, without case, copyright lines, list markers, variant
+spellings and the names that holders fill in. Its digest is then hash-joined to those of the known
+licences. A notice seldom has a document to itself, so each entire paragraph and line is looked up
+in the same way. Nothing is matched in part: a changed clause or a negated notice is no licence.
 """
 
 from __future__ import annotations
@@ -16,28 +16,39 @@ from pyspark.sql import functions as F
 from doorstep.functions.columns import named, once
 from doorstep.llm import licence_texts as wording
 from doorstep.llm.corpus import read_documents, text_bytes
+from doorstep.llm.licence_digests import LONG_LICENCES
 from doorstep.operators.frames import lookup_join, repeat_rows, report_frame
 
 # A line of a wrapped licence may begin with "copyright notice" and the like, and has to stay.
-_COPYRIGHT = (
-    r"(?:copyright\b(?![ \t]*+(?:notice|holder|owner|law|and\b|$))|©|c\)[ \t]*+\d{4})"
-    r".*?(?=all rights reserved|$)"
+_IN_A_CLAUSE = rf"""[,.;"-]|[ \t]*+(?:$|(?:{"|".join(wording.AFTER_COPYRIGHT)})s?(?![\w-]))"""
+_COPYRIGHT = rf"(?:copyright\b(?!{_IN_A_CLAUSE})|©|c\)[ \t]*+\d{{4}}).*?(?=all rights reserved|$)"
+_ITEM = r"(?:\d{1,2}|[a-z])"
+_LINE_OPENING = rf"(?m)^[^\p{{L}}\p{{N}}©\r\n]*+(?:{_COPYRIGHT}|{_ITEM}[.)][ \t])"
+
+# A marker in brackets goes wherever it stands, since wrapping may move it to the start of a line.
+_PUNCTUATION = rf"[^\p{{L}}\p{{N}}\n]++(?:(?<=\(){_ITEM}\))?"
+
+_HOLDER = "|".join(
+    f"(?<={before}).{{1,{wording.LONGEST_HOLDER}}}?(?={after})".replace(" ", "")
+    for before, after in wording.AROUND_HOLDERS
 )
-_LIST_MARKER = r"(?:\d{1,2}|[a-z])[.)][ \t]"
-_LINE_OPENING = rf"(?m)^[^\p{{L}}\p{{N}}©\r\n]*+(?:{_COPYRIGHT}|{_LIST_MARKER})"
 
 
 def canonical_lines(text: Column) -> Column:
     """The canonical wording, still with its line breaks."""
     text = F.regexp_replace(F.lower(text), _LINE_OPENING, "")
-    text = F.regexp_replace(F.replace(text, F.lit(" & "), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
+    text = F.regexp_replace(F.replace(text, F.lit(" & "), F.lit("and")), _PUNCTUATION, "")
     for spellings in wording.EQUIVALENT_SPELLINGS.items():
-        text = F.replace(text, *[F.lit(spelling.replace(" ", "")) for spelling in spellings])
+        for gap in ("", "\n") if " " in spellings[0] else ("",):
+            text = F.replace(text, *[F.lit(spelling.replace(" ", gap)) for spelling in spellings])
     return text
 
 
 def _digest(lines: Column | str) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    """Only a text that disclaims liability is searched for holders, which spares nearly all."""
+    text = F.replace(lines, F.lit("\n"))
+    nameless = F.when(text.contains("beliable"), F.regexp_replace(text, _HOLDER, ""))
+    return F.sha2(nameless.otherwise(text), 256)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -61,6 +72,20 @@ def known_licences(spark: SparkSession) -> DataFrame:
     )
 
 
+def _digests_of(catalogue: DataFrame) -> DataFrame:
+    return (
+        catalogue.select("licence", once(canonical_lines(F.col("text"))).alias("lines"))
+        .where(F.col("lines").rlike("[^\n]") & F.col("licence").isNotNull())
+        .select("licence", _digest("lines").alias("unit"))
+    )
+
+
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    entries = [(licence, unit) for licence, units in LONG_LICENCES.items() for unit in units]
+    long_ones = report_frame(spark, entries, "licence string, unit string")
+    return _digests_of(known_licences(spark)).union(long_ones)
+
+
 def scan_licences(
     docs: DataFrame, known: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -73,13 +98,8 @@ def scan_licences(
     A null or empty text has the digest of nothing and no licence. Null and repeated ids and
     repeated rows each keep their row; other columns are left out. An empty table gives no rows.
     """
-    catalogue = known_licences(docs.sparkSession) if known is None else known
-    digests = (
-        catalogue.select("licence", once(canonical_lines(F.col("text"))).alias("lines"))
-        .where(F.col("lines").rlike("[^\n]") & F.col("licence").isNotNull())
-        .groupBy(_digest("lines").alias("unit"))
-        .agg(F.sort_array(F.collect_set("licence")).alias("names"))
-    )
+    catalogue = _built_in_digests(docs.sparkSession) if known is None else _digests_of(known)
+    digests = catalogue.groupBy("unit").agg(F.sort_array(F.collect_set("licence")).alias("names"))
     canonical = canonical_lines(text_bytes(text).cast("string"))
     texts = docs.select(named(doc_id).alias("doc_id"), once(canonical).alias("lines"))
     parts = F.concat(F.array("lines"), F.split("lines", "\n\n"), F.split("lines", "\n"))

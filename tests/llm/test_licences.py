@@ -5,12 +5,19 @@ from __future__ import annotations
 import re
 import textwrap
 from hashlib import sha256
+from pathlib import Path
 
+import pytest
+
+from doorstep.llm.licence_digests import LONG_LICENCES
 from doorstep.llm.licence_texts import RIGHTS_RESERVED, TEXTS
 from doorstep.llm.licences import licence_scan, scan_licences
 from tests.comparing import assert_same_rows, frame
 from tests.llm.samples import documents, odd_rows, prose, table_rows, with_extras
 
+# Where Debian and its relatives keep the published texts.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def assert_scan(spark, cases: list[tuple[str, list[str], bool]], known=None) -> None:
     docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
@@ -51,6 +58,33 @@ def test_each_licence_is_known_in_another_dress(spark):
     assert_scan(spark, cases)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system ships no licence texts")
+def test_published_texts_with_and_without_their_appendix(spark):
+    cases = []
+    for licence in LONG_LICENCES:
+        text = (PUBLISHED / re.sub(r"(\.0)?-only|-1\.0-Perl", "", licence)).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        cases += [(version, [licence], True) for version in (text, terms + end, terms)]
+    apache = (PUBLISHED / "Apache-2.0").read_text().replace("[name of copyright owner]", "Quill")
+    for width in range(40, 120, 7):
+        paragraphs = [textwrap.fill(" ".join(p.split()), width) for p in apache.split("\n\n")]
+        cases.append(("\n\n".join(paragraphs), ["Apache-2.0"], True))
+    cases.append((apache.replace("irrevocable", "revocable"), [], False))
+    cases.append(((PUBLISHED / "BSD").read_text(), ["BSD-3-Clause"], True))
+    assert_scan(spark, cases)
+
+
+def test_holders_may_fill_in_their_names_but_no_clause(spark):
+    def signed(licence: str, name: str) -> str:
+        return re.sub("(?i)the (authors?|copyright holders?)", name, TEXTS[licence])
+
+    signable = ["MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause"]
+    cases = [(signed(licence, "Quill &\nSons, Inc."), [licence], True) for licence in signable]
+    cases.append((signed("BSD-3-Clause", prose(2, 30)), [], False))
+    cases.append((TEXTS["BSD-3-Clause"].replace("Neither the name", "The name"), [], False))
+    assert_scan(spark, cases)
+
+
 def test_only_entire_texts_paragraphs_and_lines_match(spark):
     gpl = TEXTS["GPL-3.0-or-later"]
     cases = [
