@@ -50,7 +50,10 @@ Span = tuple[str, int, int, bool]
 
 
 class _Tokens:
-    """The words of some texts as sequences of sorts; a core is a word without outer punctuation."""
+    """The words of some texts as sequences of sorts; a core is a word without outer punctuation.
+
+    A setting such as ``password=value`` is one word, whose cue is the part before the sign.
+    """
 
     def __init__(self, texts: list[bytes]):
         self.words = words = Words(texts)
@@ -63,8 +66,11 @@ class _Tokens:
                 border[at] += step
                 at = at[_OUTER_PUNCTUATION[octets[border[at] + outermost]]]
 
-        cores = hash_slices(words.data.lower(), starts, ends)
-        cues = pd.Index(Words(CUES).hashes).get_indexer(cores)
+        signs, cue_ends = np.flatnonzero(octets == ord("=")), ends.copy()
+        settings = np.searchsorted(words.ends, signs, "right")
+        np.minimum.at(cue_ends, settings, np.maximum(signs, starts[settings] + 1))
+        names = hash_slices(words.data.lower(), starts, cue_ends)
+        cues = pd.Index(Words(CUES).hashes).get_indexer(names)
         shapes = words.data.translate(_SHAPES)
         examples, sorts = distinct(hash_slices(shapes, words.starts, words.ends).view(int) + cues)
         described = (column[examples].tolist() for column in (words.starts, words.ends, cues))

@@ -13,8 +13,8 @@ import string
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# In a form, # is a digit, ^ a capital, ~ a hex digit and * any letter or digit; {n} repeats one.
-# The letter w alone is a random word, and W one with a capital. Alternatives are split by |.
+# In a form, # is a digit, ^ a capital, ? either, ~ a hex digit and * any letter or digit; {n}
+# repeats one. The letter w alone is a random word, and W one with a capital. | parts alternatives.
 # For each kind: the words that may lead up to a value, and the forms of the value.
 FORMS = [
     ("name", "Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Mme|Señor|Señora", "W|W W|W ^. W|W W-W"),
@@ -29,6 +29,8 @@ FORMS = [
     ("account", "|IBAN|IBAN:", "^^## #### #### #### #### ##|^^#{20}|^^## ^{4} #### #### #### ##"),
     ("secret", "token =|api_key =|secret:|key =|Bearer|TOKEN:", "~{32}|~{40}|~{64}|*{24}|w_*{36}"),
     ("secret", "password:|password =|passwd:", "*{10}|W####|w##W|*{16}"),
+    ("secret", "|export", "password=*{12}|password=~{20}|PASSWD=w##|token=~{32}|API_KEY=*{24}"),
+    ("secret", "", "^{4}?{15}#|^{8}#^{11}|^{4}#^{7}?{8}|^^_*{36}"),
 ]
 
 # What looks a little like personal data and is not.
@@ -38,19 +40,30 @@ HARMLESS = (
     "commit ~{40}|sha ~{64}|~{8}-~{4}-~{4}-~{4}-~{12}|https://w.com/w|w.w|w_w = ##|w = \"w\"|"
     "W W|W W W|W ^. w|the W W, W #.#|^^ ^^-^^ #.#|^{3}|^{9}!! ^{4}!!|w&&& w%%%|w$$$|## W w|## w|"
     "the key w|a token w|secret w|password w|name w|name. W|call w|the street w|by W|w is W|at W|"
-    "W. W.|W. W w|w. ^. W|w. ^. W w|At W W W"
+    "W. W.|W. W w|w. ^. W|w. ^. W w|At W W W|w: (#) w|(a) w|w: (b) W|(iv) w|#) w|#. W|^. W w|"
+    "w # w # w|# W ####|W #, ####|W: W-W W|W W-W W|^^# #.#|^{5}#|^#, ^#,|[#, ##, ###]|(#, ##)|"
+    "# # ## ####|#.## ##. .###|### != ###|w=w|w=##|w_w=W|w=~{8}|key=w|token=W|written w \"W\"|"
+    "name [w]|@ (at) w|^{20}|http://w.w.org/w/^{7}-#.#|at https://w.org/^^^/#.#/|W = w#(w)(w#(W))|"
+    "w: \"w(w).__w__['w'].__w__(W,|w: \"__w__()\""
 )
 
 # What may stand right beside a value without being part of it; the patterns judge these.
 BYSTANDERS = "#{16}|#{13}|###.##.###.##|##.###.#.###|w.##@w#.w.com|w@w.org|w$$$|w%%%|^{5}!!|-|/"
 
+# Pieces of program text, which has many of the signs that addresses and secrets have.
+CODE = (
+    "w|w|w|#|##|=|>>>|...|>|==|w:|w()|w(w)|w(#)|w(w,|w)|#)|w#,|(w)|[w]|[w|w]|<w>|w_w|__w__|w.w()|"
+    "w.w(w).w|w.__w__(w)|w['w']|w[#]|w=#,|'{#}'.w(w)|\"w\"|\"w()\"|W.w_w(W,|w(w(#))|w.w(#)<w>()"
+)
+
 _ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
+    "?": string.ascii_uppercase + string.digits,
     "~": string.digits + "abcdef",
     "*": string.ascii_letters + string.digits,
 }
-_PLACEHOLDER = re.compile(r"([#^~*])(?:\{(\d+)\})?|(?<![^\W_])([wW])(?![^\W_])")
+_PLACEHOLDER = re.compile(r"([#^?~*])(?:\{(\d+)\})?|(?<![^\W_])([wW])(?![^\W_])")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -90,7 +103,9 @@ def _word(chance: random.Random, shortest: int) -> str:
 
 
 def _prose(chance: random.Random) -> str:
-    """A few words of running text or, less often, of a heading, a menu or decorated markup."""
+    """A few words of running text or, less often, of code, a heading, a menu or markup."""
+    if chance.random() < 0.15:
+        return " ".join(_filled(CODE, chance) for _ in range(chance.randint(1, 7)))
     style = chance.choice([str.title, str.title, str.upper, *[str.lower] * 7])
     decoration = chance.choice(["!!", "**", "##", *[""] * 20])
     words = []

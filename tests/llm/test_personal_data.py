@@ -102,6 +102,21 @@ def test_masking_written_sentences(spark, tagger):
     assert masked == {n: cases[text] or text for n, text in enumerate(cases)}
 
 
+def test_settings_and_access_keys_go_but_markers_and_code_stay(spark, tagger):
+    # The credentials are made up for the test.
+    cases = {
+        "Log in with password=0a1b2c3d4e5f6a7b8c and wait.": "Log in with [SECRET] and wait.",
+        "export API_KEY=q7Zk2Lm9Xw4Rt8Vb1Nc6Hd3J": "export [SECRET]",
+        "The job ran as QQQQ7MADE2UP4TEST5ID last night.": "The job ran as [SECRET] last night.",
+        "It has two steps: (1) read sections 2 and 3 above, and (b) sign.": None,
+        "Then call total = sorted(rows, key=len) with width=80 and x.__len__() = 3": None,
+        "= == =a b= (=)": None,
+        "A copy is at https://example.org/terms/TERMS-2.0 for everyone.": None,
+    }
+    masked = dict(tagger.mask(documents(spark, list(enumerate(cases)))).collect())
+    assert masked == {n: cases[text] or text for n, text in enumerate(cases)}
+
+
 def test_odd_rows_and_clashing_columns(awkward_session, tagger):
     late = "plain words " * 20_000
     rows = [row for row in odd_rows() if not (row[1] or "").startswith("w")] * 2
