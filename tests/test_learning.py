@@ -7,7 +7,9 @@ import math
 import random
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 from statistics import fmean
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from doorstep.learning import (
     streets,
 )
 from doorstep.learning.order_model import DEFAULT_CUTOFF
-from doorstep.session import cut_lineage
+from doorstep.session import cut_lineage, shared_folder
 from tests.comparing import assert_same_rows, assert_settled_clusters, exact, frame, rows_of, utc
 
 
@@ -250,6 +252,28 @@ def test_matches_do_not_depend_on_the_clock_hour(spark, fleet):
         assert row[-2] is None or row[-2] >= 0.999 * metres_apart(before[5:7], row[5:7])
 
 
+def test_matching_in_batches_changes_no_match(spark, fleet, monkeypatch):
+    """The fleet works in two towns, and one courier rides in both."""
+    points = [
+        (courier, at, lat, lon + int(courier[1:]) % 2)
+        for (courier, at), ((lat, lon), _, _) in fleet.items()
+    ]
+    points += [("C0", at + timedelta(hours=2), *seen) for who, at, *seen in points if who == "C1"]
+    legs = cut_lineage(streets.trace_legs(frame(spark, points, POINT_SCHEMA)))
+    network = streets.infer_streets(legs)
+    at_once = rows_of(streets.match_tracks(legs, network))
+
+    monkeypatch.setattr(streets, "BATCH_LEGS_PER_CORE", 1)
+    monkeypatch.setattr(streets, "MOST_BATCHES", 3)
+    shared = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(shared.iterdir())
+    in_batches = streets.match_tracks(legs, network)
+    assert sorted(rows_of(in_batches)) == sorted(at_once)
+    results = {Path(urlparse(file).path).parent for file in in_batches.inputFiles()}
+    assert len(results) == 3
+    assert set(shared.iterdir()) - earlier == results
+
+
 def test_two_long_rides_reveal_their_street_cell_by_cell(spark):
     """Both ride 200 cells due north in two legs. A third rides another street, but alone."""
     cell, start = 1 / streets.CELLS_PER_DEGREE, utc("2025-03-01 09:58")

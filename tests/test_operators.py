@@ -194,6 +194,14 @@ def test_route_costs_respect_their_limits_and_not_their_tiles(spark, grid, rng,
     assert_same_rows(found.select(*ends, "cost"), [r[:5] for r in costed if r[4] <= r[5]])
 
 
+def test_only_the_cells_in_and_next_to_a_tile_are_near_it(spark):
+    tiling, cell = Tiling(size=4, margin=1), cell_key("row", "column")
+    cells = frame(spark, list(product(range(-12, 12), repeat=2)), "row int, column int")
+    places = cells.where("row = 1 AND column = -1").select(tiling.home(cell).alias("tile"))
+    near = tiling.near(cells.withColumn("cell", cell), "cell", places)
+    assert_same_rows(near.drop("cell"), list(product(range(-4, 8), range(-8, 4))))
+
+
 @pytest.mark.parametrize("steps_per_part", [1, 2, 99])
 def test_cheapest_paths_do_not_depend_on_the_cuts(spark, rng, steps_per_part):
     moves, expected = [], []
