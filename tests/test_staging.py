@@ -2,12 +2,49 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.operators.staging import stored, temporary_store
+from doorstep.learning.streets import street_network
+from doorstep.operators import staging
+from doorstep.operators.staging import small_tasks, stored, temporary_store
+from doorstep.session import session_options
+from tests.comparing import assert_same_rows, rows_of
+
+
+@pytest.fixture
+def shrink_tasks(monkeypatch) -> Callable[[], None]:
+    """Make the few rows of a test count as many tasks' worth."""
+
+    def shrink() -> None:
+        monkeypatch.setattr(staging, "ROWS_PER_TASK", 200)
+        monkeypatch.setattr(staging, "BYTES_PER_TASK", 2**14)
+
+    return shrink
+
+
+def rows_and_widest_stage(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list, int]:
+    """The rows of a job in a session with two shuffle partitions, and the most tasks of a stage."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    coarse = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_options(spark, coarse):
+            rows = rows_of(job())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for info in jobs for stage in info.stageIds]
+    return rows, max(stage.numTasks for stage in stages if stage)
 
 
 def test_a_temporary_store_removes_only_its_own_tables_also_after_a_failure(spark):
@@ -20,3 +57,34 @@ def test_a_temporary_store_removes_only_its_own_tables_also_after_a_failure(spar
         assert not any(file.exists() for file in files)
         assert longer.count() == 4
     assert lasting.count() == 3
+
+
+@pytest.mark.parametrize(("rows", "partitions"), [(0, "20"), (10**8, "200"), (10**9, "2000")])
+def test_tasks_multiply_with_the_rows_and_finer_settings_stay(spark, rows, partitions):
+    given = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.files.maxPartitionBytes": "1g",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_options(spark, given):
+        with small_tasks(spark, rows):
+            inside = [spark.conf.get(name) for name in given]
+        assert inside == [partitions, str(staging.BYTES_PER_TASK), "1024"]
+        assert {name: spark.conf.get(name) for name in given} == given
+
+
+def test_the_street_network_takes_as_many_tasks_as_its_steps_need(spark, folder, shrink_tasks):
+    """Two couriers ride 2,000 cells due north in legs of 100."""
+    spark.range(42, numPartitions=1).selectExpr(
+        "concat('C', id % 2) AS courier_id",
+        "(id div 2 * 100 + 0.5D) / 4096 AS lat",
+        "0.5D / 4096 AS lon",
+        "format_string('2025-03-01T09:%02d:00Z', id div 2 * 2) AS ts",
+        "'gps_20250302_000000.csv' AS file_name",
+    ).write.parquet(f"{folder}/gps_landed.parquet")
+    expected, few = rows_and_widest_stage(spark, lambda: street_network(spark, folder))
+    shrink_tasks()
+    segments, many = rows_and_widest_stage(spark, lambda: street_network(spark, folder))
+    assert len(segments) == 1_999
+    assert_same_rows(segments, expected)
+    assert few < 20 <= many
