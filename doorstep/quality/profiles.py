@@ -22,6 +22,8 @@ from doorstep.functions.times import (
 )
 from doorstep.operators.frames import union_all
 from doorstep.operators.quantiles import percentile_summary
+from doorstep.operators.staging import small_tasks
+from doorstep.session import cut_lineage
 
 LATE_SECONDS = 10 * MINUTE
 
@@ -71,7 +73,15 @@ def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Rows, nulls and exactly counted distinct values per landed file and column, in one scan."""
+    """Rows, nulls and exactly counted distinct values per landed file and column.
+
+    A task holds the distinct values that it meets, so the rows are counted first to size the tasks.
+    """
+    with small_tasks(landed.sparkSession, landed.count() * len(feed.columns)):
+        return cut_lineage(_column_counts(landed, feed))
+
+
+def _column_counts(landed: DataFrame, feed: Feed) -> DataFrame:
     names = list(feed.columns)
     column_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
     filled = F.greatest(*[F.col(name).isNotNull() for name in names])

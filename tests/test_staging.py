@@ -10,9 +10,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.feeds import GPS
 from doorstep.learning.streets import street_network
 from doorstep.operators import staging
 from doorstep.operators.staging import small_tasks, stored, temporary_store
+from doorstep.quality.profiles import profile_columns
 from doorstep.session import session_options
 from tests.comparing import assert_same_rows, rows_of
 
@@ -88,3 +90,20 @@ def test_the_street_network_takes_as_many_tasks_as_its_steps_need(spark, folder,
     assert len(segments) == 1_999
     assert_same_rows(segments, expected)
     assert few < 20 <= many
+
+
+def test_a_column_profile_takes_as_many_tasks_as_its_values_need(spark, shrink_tasks):
+    name = "gps_20250302_000000.csv"
+    landed = spark.range(1_000, numPartitions=1).selectExpr(
+        "concat('C', id % 7) AS courier_id",
+        "double(id) AS lat",
+        "double(nullif(id % 4, 0)) AS lon",
+        "string(NULL) AS ts",
+        f"'{name}' AS file_name",
+    )
+    shrink_tasks()
+    profile, tasks = rows_and_widest_stage(spark, lambda: profile_columns(landed, GPS))
+    counts = {"courier_id": (0, 7), "lat": (0, 1_000), "lon": (250, 3), "ts": (1_000, 0)}
+    expected = [("gps", name, column, 1_000, *found, True) for column, found in counts.items()]
+    assert_same_rows(profile, expected)
+    assert tasks >= 20
