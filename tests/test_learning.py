@@ -28,7 +28,7 @@ from doorstep.learning import (
     streets,
 )
 from doorstep.learning.order_model import DEFAULT_CUTOFF
-from doorstep.session import cut_lineage, shared_folder
+from doorstep.session import cut_lineage
 from tests.comparing import assert_same_rows, assert_settled_clusters, exact, frame, rows_of, utc
 
 
@@ -252,7 +252,7 @@ def test_matches_do_not_depend_on_the_clock_hour(spark, fleet):
         assert row[-2] is None or row[-2] >= 0.999 * metres_apart(before[5:7], row[5:7])
 
 
-def test_matching_in_batches_changes_no_match(spark, fleet, monkeypatch):
+def test_matching_in_batches_changes_no_match(spark, fleet, monkeypatch, tmp_path):
     """The fleet works in two towns, and one courier rides in both."""
     points = [
         (courier, at, lat, lon + int(courier[1:]) % 2)
@@ -265,13 +265,12 @@ def test_matching_in_batches_changes_no_match(spark, fleet, monkeypatch):
 
     monkeypatch.setattr(streets, "BATCH_LEGS_PER_CORE", 1)
     monkeypatch.setattr(streets, "MOST_BATCHES", 3)
-    shared = Path(urlparse(shared_folder(spark)).path)
-    earlier = set(shared.iterdir())
+    monkeypatch.setattr("doorstep.session.shared_folder", lambda _: str(tmp_path))
     in_batches = streets.match_tracks(legs, network)
     assert sorted(rows_of(in_batches)) == sorted(at_once)
     results = {Path(urlparse(file).path).parent for file in in_batches.inputFiles()}
     assert len(results) == 3
-    assert set(shared.iterdir()) - earlier == results
+    assert set(tmp_path.iterdir()) == results
 
 
 def test_two_long_rides_reveal_their_street_cell_by_cell(spark):
